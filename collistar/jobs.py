@@ -22,8 +22,12 @@ from collistar.operators.dimensions import time_dimension as _time_dimension
 from collistar.operators.facts import fact_build as _fact_build
 from collistar.operators.facts import slot_lookup as _slot_lookup
 from collistar.operators.keys import consecutive_keys
-from collistar.plans.staging import stage_records
-from collistar.plans.star import Star, load_star
+from collistar.plans import sync, warehouse
+from collistar.plans.staging import read_staging, stage_records, write_staging
+from collistar.plans.star import Star, load_star, write_star
+from collistar.session import new_work_dir
+from collistar.sources import tables
+from collistar.sources.corrections_csv import read_correction_tables, write_correction_tables
 from collistar.sources.tables import materialize
 from collistar.sources.raw import read_raw_records, read_table
 
@@ -347,3 +351,92 @@ def approx_distinct_locations(spark, sf_dir):
 
 def approx_top_streets(spark, sf_dir, k: int = 20):
     return sketches.top_streets(staging(spark, sf_dir), k)
+
+
+# Jobs that write tables below the session's checkpoint folder.
+
+
+def stage_crash_records(spark, sf_dir):
+    """Stage the whole feed: staging and rejects tables, then staging read back."""
+    root = new_work_dir(spark, "stage")
+    staged = stage_records(raw_records(spark, sf_dir))
+    write_staging(staged, f"{root}/staging", f"{root}/rejects")
+    return read_staging(spark, f"{root}/staging")
+
+
+def load_star_schema(spark, sf_dir):
+    """Build and write the star (dimensions first); returns the fact read back."""
+    root = new_work_dir(spark, "star")
+    s = star(spark, sf_dir)
+    return write_star(spark, s, root)
+
+
+def rebuild_star(spark, sf_dir):
+    """Rebuild every derived table from staging as a new star version; returns its fact."""
+    root = new_work_dir(spark, "rebuild")
+    warehouse.rebuild_star(staged_table(spark, sf_dir), given_corrections(spark, sf_dir), root)
+    return warehouse.read_current_star_fact(spark, root)
+
+
+def corrections_write(spark, sf_dir):
+    """Write both given tables as sorted review CSVs and read them back."""
+    root = new_work_dir(spark, "corrections")
+    paths = write_correction_tables(given_corrections(spark, sf_dir), root)
+    return read_correction_tables(spark, paths)
+
+
+def refresh_corrections(spark, sf_dir):
+    """Merge staging labels into both tables, write a new reviewed version, read it back."""
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "refresh"))
+    tables.publish_batch(staged_table(spark, sf_dir), wh.path("staging"), "0")
+    return wh.refresh_corrections(given_corrections(spark, sf_dir))
+
+
+def run_warehouse(spark, sf_dir, stop_on_pending: bool = False):
+    """One warehouse run from an empty state folder; returns the row count per table."""
+    return warehouse.run_warehouse(
+        raw_records(spark, sf_dir),
+        given_corrections(spark, sf_dir),
+        given_label_dimensions(spark, sf_dir),
+        new_work_dir(spark, "warehouse"),
+        stop_on_pending=stop_on_pending,
+    )
+
+
+def incremental_star_load(spark, sf_dir):
+    """High-water-mark staging loaded in two steps onto the given label dimensions."""
+    staged_runs = materialize(sync.high_water_mark_staging(raw_records(spark, sf_dir)), "hwm")
+    return warehouse.incremental_star_load(
+        staged_runs,
+        given_corrections(spark, sf_dir),
+        given_label_dimensions(spark, sf_dir),
+        new_work_dir(spark, "incremental"),
+    )
+
+
+def dashboard_refresh(spark, sf_dir, grain: str = "month"):
+    """All eight dashboard panels for a grain, written as one snapshot, in long form."""
+    return warehouse.dashboard_refresh(
+        star(spark, sf_dir), new_work_dir(spark, "dashboard"), grain=grain, as_of=HEATMAP_AS_OF
+    )
+
+
+# Sync runs.
+
+
+def incremental_extract(spark, sf_dir):
+    """Replay every sync run with the high-water mark into a staging table."""
+    root = new_work_dir(spark, "extract")
+    return sync.replay_extract(raw_records(spark, sf_dir), f"{root}/staging", f"{root}/rejects")
+
+
+def staging_upsert(spark, sf_dir):
+    """Per run and id, the insert or update that merging the run made to staging."""
+    root = new_work_dir(spark, "upsert")
+    return sync.upsert_runs(raw_records(spark, sf_dir), f"{root}/staging", f"{root}/rejects")
+
+
+def missed_late_records(spark, sf_dir):
+    """Current records the high-water-mark staging never took or holds in an old version."""
+    raw = raw_records(spark, sf_dir)
+    return sync.missed_late_records(stage_records(raw), sync.high_water_mark_staging(raw))

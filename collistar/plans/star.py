@@ -107,11 +107,18 @@ STAR_TABLES = ("dim_labels", "dim_timestamps", "dim_addresses", "dim_coordinates
 
 
 def write_dimensions(star: Star, root: str, batch: str = "0") -> None:
-    """Publish the label, time, address and coordinate dimensions."""
-    tables.publish_batch(star.labels.select(GROUP, "label_id", "label"), f"{root}/dim_labels", batch)
-    tables.publish_batch(star.time, f"{root}/dim_timestamps", batch)
-    tables.publish_batch(star.address, f"{root}/dim_addresses", batch)
-    tables.publish_batch(star.coordinates, f"{root}/dim_coordinates", batch)
+    """Publish the rows of the label, time, address and coordinate dimensions not yet stored."""
+    spark = star.facts.sparkSession
+    for name, dim, key in (
+        ("dim_labels", star.labels.select(GROUP, "label_id", "label"), [GROUP, "label_id"]),
+        ("dim_timestamps", star.time, ["timestamp_id"]),
+        ("dim_addresses", star.address, ["address_id"]),
+        ("dim_coordinates", star.coordinates, ["coordinates_id"]),
+    ):
+        path = f"{root}/{name}"
+        stored = tables.read_batches(spark, path, dim.schema)
+        new = dim.join(stored.select(*key), key, "left_anti") if tables.batch_names(spark, path) else dim
+        tables.publish_batch(new, path, batch)
 
 
 def append_facts(spark: SparkSession, fact: DataFrame, root: str, batch: str) -> DataFrame:
