@@ -440,3 +440,221 @@ def missed_late_records(spark, sf_dir):
     """Current records the high-water-mark staging never took or holds in an old version."""
     raw = raw_records(spark, sf_dir)
     return sync.missed_late_records(stage_records(raw), sync.high_water_mark_staging(raw))
+
+
+# Reference SQL (DuckDB) for the jobs above, over the input tables as views.
+
+from collistar import spec as _spec  # noqa: E402
+from collistar.functions import duckdb_text as _d  # noqa: E402
+from collistar.plans.staging import STAGING_SQL as _STAGING  # noqa: E402
+from collistar.plans.star import STAR_SQL as _STAR  # noqa: E402
+
+_WITH_STAR = f"WITH {_STAGING}, {_STAR}"
+_STAGED = ", ".join(_spec.STAGING_COLUMNS)
+_RAW = ", ".join(_spec.RAW_COLUMNS)
+
+
+def _cube(select: str, dims: str, source: str) -> str:
+    return f"{_WITH_STAR} SELECT {select}, count(*)::BIGINT AS number_of_accidents FROM {source} GROUP BY CUBE ({dims})"
+
+
+SOURCE_PROJECTION_SQL = "SELECT " + ", ".join(
+    f"{_spec.RAW_NAME.get(c, c)} AS {c}" for c in _spec.STAGING_COLUMNS
+) + " FROM crash_records"
+
+INFORMATIVE_SLOT_FILTER_SQL = (
+    f"SELECT {_RAW} FROM crash_records WHERE ("
+    + " OR ".join(f"coalesce({c} <> 'Unspecified', false)" for c in _spec.FACTOR_SLOTS)
+    + ") AND ("
+    + " OR ".join(f"coalesce({_spec.RAW_NAME.get(c, c)} <> 'UNKNOWN', false)" for c in _spec.VEHICLE_SLOTS)
+    + ")"
+)
+
+VALID_COORDINATES_FILTER_SQL = (
+    f"SELECT {_RAW} FROM crash_records WHERE coalesce({_d.parse_double('latitude', None)} <> 0 "
+    f"AND {_d.parse_double('longitude', None)} <> 0, false)"
+)
+
+CLEAN_STRINGS_SQL = "SELECT " + ", ".join(
+    _d.clean(c) + f" AS {c}" if c in _spec.TEXT_COLUMNS_RAW else c for c in _spec.RAW_COLUMNS
+) + " FROM crash_records"
+
+COERCE_INT_SQL = (
+    "SELECT fetch_batch, fetched_at, collision_id, "
+    + f"{_d.parse_int('zip_code', '-1')} AS zip_code, "
+    + ", ".join(f"{_d.parse_int(c, '0')} AS {c}" for c in _spec.COUNTS)
+    + " FROM crash_records"
+)
+
+COERCE_FLOAT_SQL = (
+    "SELECT fetch_batch, fetched_at, collision_id, "
+    f"{_d.parse_double('latitude')} AS latitude, {_d.parse_double('longitude')} AS longitude FROM crash_records"
+)
+
+LATEST_VERSIONS_SQL = f"WITH {_STAGING} SELECT id, {_RAW} FROM chosen"
+
+STAGING_SQL_SELECT = f"WITH {_STAGING} SELECT {_STAGED} FROM staging"
+
+ZIP_PREFIX_FILTER_SQL = f"WITH {_STAGING} SELECT {_STAGED} FROM staging WHERE regexp_matches(CAST(zip_code AS VARCHAR), '^[0-9]')"
+
+MISSING_SLOT_ROWS_SQL = (
+    f"WITH {_STAGING} SELECT collision_id, {', '.join(_spec.FACTOR_SLOTS)} FROM staging "
+    "WHERE contributing_factor_vehicle_1 = ''"
+)
+
+VEHICLE_COUNT_SQL = f"{_WITH_STAR} SELECT collision_id, n_vehicles FROM fact"
+
+CASUALTY_TOTALS_SQL = f"{_WITH_STAR} SELECT collision_id, n_injured, n_killed, n_victims FROM fact"
+
+CASUALTY_TOTALS_PERSONS_SQL = (
+    f"WITH {_STAGING} SELECT collision_id, number_of_persons_injured AS n_injured, "
+    "number_of_persons_killed AS n_killed, "
+    "CAST(number_of_persons_injured + number_of_persons_killed AS INTEGER) AS n_victims FROM staging"
+)
+
+TABLE_STATS_SQL = (
+    f"WITH {_STAGING} SELECT count(*)::BIGINT AS row_count, count(collision_id)::BIGINT AS id_count, "
+    "max(collision_id) AS max_id FROM staging"
+)
+
+SURROGATE_KEYS_SQL = (
+    f"WITH {_STAGING} SELECT collision_id, row_number() OVER (ORDER BY collision_id) AS surrogate_key FROM staging"
+)
+
+TIME_DIMENSION_SQL = (
+    f"{_WITH_STAR} SELECT DISTINCT timestamp_id, hour, day, month, year, date_obj FROM fact"
+)
+
+SLOT_VOCABULARY_SQL = f"{_WITH_STAR} SELECT g AS slot_group, v AS value FROM vocab"
+
+SLOT_UNION_DISTINCT_SQL = f"{_WITH_STAR} SELECT DISTINCT g AS slot_group, v AS value FROM slots"
+
+PENDING_CORRECTIONS_SQL = (
+    f"{_WITH_STAR} SELECT g AS slot_group, v AS original FROM vocab "
+    "WHERE NOT EXISTS (SELECT 1 FROM corr WHERE corr.g = vocab.g AND corr.original = vocab.v)"
+)
+
+_GIVEN = """
+corr AS (SELECT 'factor' AS g, line_no, original, corrected FROM factor_corrections
+         UNION ALL SELECT 'vehicle' AS g, line_no, original, corrected FROM vehicle_corrections),
+firsts AS (SELECT g, original, corrected, line_no,
+           row_number() OVER (PARTITION BY g, original ORDER BY line_no) AS rn FROM corr),
+deciding AS (SELECT g, original, corrected, line_no,
+             CASE WHEN corrected IS NULL OR corrected = '' THEN original ELSE corrected END AS label
+             FROM firsts WHERE rn = 1),
+line_labels AS (SELECT g, line_no, CASE WHEN corrected IS NULL OR corrected = '' THEN original ELSE corrected END AS label
+                FROM corr),
+label_dim AS (SELECT g, label, row_number() OVER (PARTITION BY g ORDER BY min(line_no)) AS label_id
+              FROM line_labels GROUP BY g, label)"""
+
+APPLY_CORRECTIONS_SQL = f"WITH {_GIVEN} SELECT g AS slot_group, original, label FROM deciding"
+
+LABEL_DIMENSION_SQL = f"WITH {_GIVEN} SELECT g AS slot_group, label, label_id FROM label_dim"
+
+LABEL_KEY_MAP_SQL = (
+    f"WITH {_GIVEN} SELECT d.g AS slot_group, d.original, l.label_id FROM deciding d "
+    "JOIN label_dim l ON l.g = d.g AND l.label = d.label"
+)
+
+CORRECTION_CHAIN_REPORT_SQL = (
+    f"WITH {_GIVEN} SELECT a.g AS slot_group, a.line_no, a.original, a.corrected, b.corrected AS next_corrected "
+    "FROM deciding a JOIN deciding b ON a.g = b.g AND a.corrected = b.original "
+    "WHERE a.corrected IS NOT NULL AND a.corrected <> '' AND b.corrected IS NOT NULL AND b.corrected <> '' "
+    "AND b.corrected <> b.original"
+)
+
+CUBE_TIME_BOROUGH_SQL = _cube("year, month, borough", "year, month, borough", "fact")
+
+CUBE_VEHICLE_FACTOR_SQL = _cube(
+    "v.label AS vehicle_type, f.label AS contributing_factor",
+    "v.label, f.label",
+    "fact JOIN labels v ON v.g = 'vehicle' AND v.label_id = fact.vehicle1_id "
+    "JOIN labels f ON f.g = 'factor' AND f.label_id = fact.contributing_factor1_id",
+)
+
+CUBE_FACTOR_BOROUGH_SQL = _cube(
+    "f.label AS contributing_factor, borough",
+    "f.label, borough",
+    "fact JOIN labels f ON f.g = 'factor' AND f.label_id = fact.contributing_factor1_id",
+)
+
+CUBE_TIME_VEHICLE_SQL = _cube(
+    "year, month, day, hour, v.label AS vehicle_type",
+    "year, month, day, hour, v.label",
+    "fact JOIN labels v ON v.g = 'vehicle' AND v.label_id = fact.vehicle1_id",
+)
+
+CASUALTIES_OVER_TIME_SQL = (
+    f"{_WITH_STAR} SELECT make_timestamp(year, 1, 1, 0, 0, 0) AS time, sum(n_victims)::BIGINT AS victims, "
+    "sum(n_injured)::BIGINT AS injured, sum(n_killed)::BIGINT AS killed FROM fact GROUP BY 1"
+)
+
+ACCIDENTS_BY_TIME_UNIT_SQL = (
+    f"{_WITH_STAR} SELECT year AS time_unit, count(*)::BIGINT AS accidents_count FROM fact "
+    "WHERE date_obj BETWEEN TIMESTAMP '2011-04-30 00:00:00' AND TIMESTAMP '2026-04-28 00:00:00' GROUP BY 1"
+)
+
+_ANY_VEHICLE = (
+    "fact JOIN labels v ON v.g = 'vehicle' AND ("
+    + " OR ".join(f"v.label_id = fact.vehicle{i}_id" for i in range(1, 6))
+    + ")"
+)
+_ANY_FACTOR = (
+    "fact JOIN labels f ON f.g = 'factor' AND ("
+    + " OR ".join(f"f.label_id = fact.contributing_factor{i}_id" for i in range(1, 6))
+    + ")"
+)
+
+_SHARE = (
+    f"{_WITH_STAR}, pairs AS (SELECT v.label AS vehicle_type FROM {_ANY_VEHICLE}), "
+    "counted AS (SELECT vehicle_type, count(*)::BIGINT AS count FROM pairs GROUP BY 1) "
+    "SELECT vehicle_type, count, CAST(CAST((20000 * count + (SELECT count(*) FROM pairs)) "
+    "// (2 * (SELECT count(*) FROM pairs)) AS DECIMAL(18,0)) / 100 AS DECIMAL(5,2)) AS percent FROM counted"
+)
+
+VEHICLE_TYPE_SHARE_SQL = _SHARE
+
+TOP_VEHICLE_TYPES_SQL = f"SELECT * FROM ({_SHARE}) ORDER BY count DESC, vehicle_type LIMIT 10"
+
+ANY_SLOT_JOIN_SQL = f"{_WITH_STAR} SELECT accident_id, v.label_id AS vehicle_id, v.label AS vehicle_type FROM {_ANY_VEHICLE}"
+
+STAR_JOIN_SQL = (
+    f"{_WITH_STAR} SELECT accident_id, year, month, day, hour, borough, v.label AS vehicle_type FROM fact "
+    "JOIN labels v ON v.g = 'vehicle' AND v.label_id = fact.vehicle1_id"
+)
+
+CASUALTIES_BY_FACTOR_SQL = (
+    f"{_WITH_STAR} SELECT f.label AS contributing_factor, sum(n_injured)::BIGINT AS injured, "
+    f"sum(n_killed)::BIGINT AS killed FROM {_ANY_FACTOR} GROUP BY 1"
+)
+
+PRIMARY_FACTOR_FREQUENCY_SQL = (
+    f"{_WITH_STAR} SELECT f.label AS contributing_factor, count(*)::BIGINT AS frequency FROM fact "
+    "JOIN labels f ON f.g = 'factor' AND f.label_id = fact.contributing_factor1_id GROUP BY 1"
+)
+
+CASUALTIES_BY_STREET_SQL = (
+    f"{_WITH_STAR} SELECT on_street_name AS on_street, sum(n_injured)::BIGINT AS injured, "
+    "sum(n_killed)::BIGINT AS killed FROM fact WHERE on_street_name <> '' GROUP BY 1"
+)
+
+CASUALTIES_BY_BOROUGH_SQL = (
+    f"{_WITH_STAR} SELECT borough, sum(n_injured)::BIGINT AS injured, sum(n_killed)::BIGINT AS killed "
+    "FROM fact GROUP BY 1"
+)
+
+KILLED_PER_YEAR_SQL = (
+    f"{_WITH_STAR} SELECT year, sum(n_killed)::BIGINT AS killed FROM fact GROUP BY 1 ORDER BY year LIMIT 50"
+)
+
+FACT_PREVIEW_SQL = (
+    f"{_WITH_STAR} SELECT collision_id, n_vehicles, n_victims, n_injured, n_killed, timestamp_id, "
+    "hour, day, month, year FROM fact ORDER BY collision_id LIMIT 50"
+)
+
+
+
+APPROX_TOP_STREETS_SQL = (
+    f"WITH {_STAGING} SELECT on_street_name AS on_street, count(*)::DOUBLE AS collisions FROM staging "
+    "WHERE on_street_name <> '' GROUP BY 1 ORDER BY collisions DESC, on_street LIMIT 20"
+)

@@ -154,6 +154,53 @@ def read_rejects(spark, rejects_path: str) -> DataFrame:
     return tables.read_batches(spark, rejects_path, REJECT_SCHEMA)
 
 
+def _staging_sql() -> str:
+    """DuckDB CTEs ``chosen`` (newest version per id, no conflicts) and ``staging``."""
+    from collistar.functions import duckdb_text as d
+
+    fields = ", ".join(spec.SOURCE_FIELDS)
+    factor_ok = " OR ".join(f"coalesce({c} <> 'Unspecified', false)" for c in spec.FACTOR_SLOTS)
+    vehicle_ok = " OR ".join(f"coalesce({spec.RAW_NAME.get(c, c)} <> 'UNKNOWN', false)" for c in spec.VEHICLE_SLOTS)
+    coords_ok = (
+        f"coalesce({d.parse_double('latitude', None)} <> 0 AND {d.parse_double('longitude', None)} <> 0, false)"
+    )
+    typed = []
+    for c in spec.STAGING_COLUMNS:
+        raw = spec.RAW_NAME.get(c, c)
+        if c == "crash_date":
+            e = d.parse_date_prefix(raw)
+        elif c == "crash_time":
+            e = d.parse_clock_time(raw)
+        elif c == "collision_id":
+            e = "id"
+        elif c == "zip_code":
+            e = d.parse_int(raw, "-1")
+        elif c in spec.COUNTS:
+            e = d.parse_int(raw, "0")
+        elif c in ("latitude", "longitude"):
+            e = d.parse_double(raw, "0.0")
+        else:
+            e = d.clean(raw)
+        typed.append(f"{e} AS {c}")
+    return f"""
+raw AS (SELECT *, {d.parse_long('collision_id')} AS id FROM crash_records),
+newest AS (SELECT id, max(fetched_at) AS ts FROM raw WHERE id IS NOT NULL GROUP BY id),
+tied AS (SELECT DISTINCT raw.* FROM raw JOIN newest ON raw.id = newest.id AND raw.fetched_at = newest.ts),
+versions AS (SELECT id, count(*) AS n FROM (SELECT DISTINCT id, {fields} FROM tied) GROUP BY id),
+chosen AS (SELECT DISTINCT ON (tied.id) tied.* FROM tied JOIN versions USING (id) WHERE versions.n = 1
+           ORDER BY tied.id, tied.fetch_batch DESC),
+kept AS (SELECT * FROM chosen WHERE ({factor_ok}) AND ({vehicle_ok}) AND {coords_ok}),
+typed AS (SELECT fetch_batch, collision_id AS raw_id, crash_date AS raw_date, crash_time AS raw_time, fetched_at,
+          {", ".join(typed)} FROM kept),
+staging AS (SELECT * FROM typed WHERE crash_date IS NOT NULL AND crash_time IS NOT NULL)"""
+
+
+# DuckDB CTEs over ``crash_records``: ``chosen`` and ``staging`` (plus ``fetch_batch``).
+STAGING_SQL = _staging_sql()
+
+STAGE_CRASH_RECORDS_SQL = f"WITH {STAGING_SQL} SELECT {', '.join(spec.STAGING_COLUMNS)} FROM staging"
+
+
 __all__ = [
     "ID",
     "REJECT_COLUMNS",

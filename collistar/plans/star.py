@@ -138,3 +138,60 @@ def write_star(spark: SparkSession, star: Star, root: str, batch: str = "0") ->
 
 def read_star_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     return tables.read_batches(spark, f"{root}/{name}", schema)
+
+
+def _star_sql() -> str:
+    """DuckDB CTEs after ``staging``: ``corr``, ``slots``, ``vocab``, ``merged``,
+    ``labels`` (g, label, label_id), ``keymap`` (g, original, label_id) and a wide
+    ``fact`` carrying the fact columns plus its time parts and address fields."""
+    from collistar import spec
+
+    slot_selects = " UNION ALL ".join(
+        f"SELECT '{g}' AS g, {c} AS v FROM staging" for g, cols in spec.GROUPS.items() for c in cols
+    )
+    joins = []
+    keys = []
+    for g, cols, prefix in (("vehicle", spec.VEHICLE_SLOTS, "vehicle"), ("factor", spec.FACTOR_SLOTS, "contributing_factor")):
+        for i, c in enumerate(cols, 1):
+            a = f"k_{g[0]}{i}"
+            joins.append(f"LEFT JOIN keymap {a} ON {a}.g = '{g}' AND {a}.original = s.{c}")
+            keys.append(f"{a}.label_id AS {prefix}{i}_id")
+    injured = " + ".join(f"s.{c}" for c in spec.INJURED)
+    killed = " + ".join(f"s.{c}" for c in spec.KILLED)
+    filled = " + ".join(f"(CASE WHEN s.{c} <> '' THEN 1 ELSE 0 END)" for c in spec.VEHICLE_SLOTS)
+    copies = ", ".join(f"s.{c} AS n_{c[len('number_of_'):]}" for c in spec.COUNTS)
+    return f"""
+corr AS (SELECT 'factor' AS g, line_no, original, corrected FROM factor_corrections
+         UNION ALL SELECT 'vehicle' AS g, line_no, original, corrected FROM vehicle_corrections),
+slots AS ({slot_selects}),
+vocab AS (SELECT DISTINCT g, v FROM slots WHERE v <> ''),
+merged AS (SELECT g, line_no, original, corrected FROM corr
+           UNION ALL SELECT g, NULL, v, NULL FROM vocab
+           WHERE NOT EXISTS (SELECT 1 FROM corr WHERE corr.g = vocab.g AND corr.original = vocab.v)),
+line_label AS (SELECT g, line_no, original,
+               CASE WHEN corrected IS NULL OR corrected = '' THEN original ELSE corrected END AS label FROM merged),
+label_first AS (SELECT g, label, lower(original) AS lo, original AS o,
+                row_number() OVER (PARTITION BY g, label ORDER BY lower(original), original) AS rn FROM line_label),
+labels AS (SELECT g, label, row_number() OVER (PARTITION BY g ORDER BY lo, o) AS label_id FROM label_first WHERE rn = 1),
+first_line AS (SELECT g, original, label,
+               row_number() OVER (PARTITION BY g, original ORDER BY line_no NULLS LAST) AS rn FROM line_label),
+keymap AS (SELECT f.g, f.original, l.label_id FROM first_line f JOIN labels l ON l.g = f.g AND l.label = f.label
+           WHERE f.rn = 1 AND f.original <> ''),
+fact AS (SELECT row_number() OVER (ORDER BY s.collision_id) AS accident_id, s.collision_id,
+         year(s.crash_date)::BIGINT * 1000000 + month(s.crash_date) * 10000 + day(s.crash_date) * 100
+           + CAST(substr(s.crash_time, 1, 2) AS INTEGER) AS timestamp_id,
+         {", ".join(keys)},
+         CAST({filled} AS INTEGER) AS n_vehicles,
+         CAST({injured} + {killed} AS INTEGER) AS n_victims,
+         CAST({injured} AS INTEGER) AS n_injured, CAST({killed} AS INTEGER) AS n_killed, {copies},
+         CAST(year(s.crash_date) AS INTEGER) AS year, CAST(month(s.crash_date) AS INTEGER) AS month,
+         CAST(day(s.crash_date) AS INTEGER) AS day, CAST(substr(s.crash_time, 1, 2) AS INTEGER) AS hour,
+         make_timestamp(year(s.crash_date), month(s.crash_date), day(s.crash_date),
+                        CAST(substr(s.crash_time, 1, 2) AS INTEGER), 0, 0) AS date_obj,
+         s.borough, CAST(s.zip_code AS VARCHAR) AS zip_text, s.on_street_name, s.cross_street_name, s.off_street_name,
+         s.latitude, s.longitude
+         FROM staging s {" ".join(joins)})"""
+
+
+# DuckDB CTEs over the input tables: staging, then the star of the whole feed.
+STAR_SQL = _star_sql()
