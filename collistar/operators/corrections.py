@@ -64,6 +64,20 @@ def slot_union_distinct(staging: DataFrame) -> DataFrame:
     )
 
 
+def spelling_key() -> Column:
+    """Review order of a line: lower-cased original, original, then line number.
+
+    A null original or line number sorts last, as in the review file.
+    """
+    return F.struct(
+        F.col("original").isNull().alias("k0"),
+        F.lower("original").alias("k1"),
+        F.col("original").alias("k2"),
+        F.col("line_no").isNull().alias("k3"),
+        F.col("line_no").alias("k4"),
+    )
+
+
 def label_of(corrected: Column, original: Column) -> Column:
     """The canonical label: ``corrected`` if filled in, else ``original``."""
     return F.when(corrected.isNull() | (corrected == F.lit("")), original).otherwise(corrected)
@@ -127,7 +141,7 @@ def refresh_corrections(corrections: DataFrame, vocabulary: DataFrame) -> DataFr
     )
     renumbered = consecutive_keys(
         merged.withColumnRenamed("line_no", "_old"),
-        [F.lower("original"), F.col("original"), F.col("_old").asc_nulls_last()],
+        [F.lower("original").asc_nulls_last(), F.col("original").asc_nulls_last(), F.col("_old").asc_nulls_last()],
         "line_no",
         within=[GROUP],
     )
@@ -194,7 +208,7 @@ def label_dimension(corrections: DataFrame) -> DataFrame:
 def label_dimension_by_spelling(corrections: DataFrame) -> DataFrame:
     """Distinct labels per group, numbered from 1 by their smallest (lower(original), original)."""
     firsts = line_labels(corrections).groupBy(GROUP, "label").agg(
-        F.min(F.struct(F.lower("original").alias("k1"), F.col("original").alias("k2"))).alias("_first")
+        F.min(spelling_key()).alias("_first")
     )
     return consecutive_keys(firsts, ["_first"], "label_id", within=[GROUP]).select(GROUP, "label", "label_id")
 
@@ -223,7 +237,7 @@ def dimension_upsert(
         firsts = labels.groupBy(GROUP, "label").agg(F.min("line_no").alias("_first"))
     else:
         firsts = labels.groupBy(GROUP, "label").agg(
-            F.min(F.struct(F.lower("original").alias("k1"), F.col("original").alias("k2"))).alias("_first")
+            F.min(spelling_key()).alias("_first")
         )
     new = firsts.join(dimension.select(GROUP, "label"), [GROUP, "label"], "left_anti")
     current = dimension.groupBy(GROUP).agg(F.max("label_id").alias("_max"))

@@ -170,9 +170,11 @@ merged AS (SELECT g, line_no, original, corrected FROM corr
            WHERE NOT EXISTS (SELECT 1 FROM corr WHERE corr.g = vocab.g AND corr.original = vocab.v)),
 line_label AS (SELECT g, line_no, original,
                CASE WHEN corrected IS NULL OR corrected = '' THEN original ELSE corrected END AS label FROM merged),
-label_first AS (SELECT g, label, lower(original) AS lo, original AS o,
-                row_number() OVER (PARTITION BY g, label ORDER BY lower(original), original) AS rn FROM line_label),
-labels AS (SELECT g, label, row_number() OVER (PARTITION BY g ORDER BY lo, o) AS label_id FROM label_first WHERE rn = 1),
+label_first AS (SELECT g, label, lower(original) AS lo, original AS o, line_no AS ln,
+                row_number() OVER (PARTITION BY g, label ORDER BY lower(original), original, line_no) AS rn
+                FROM line_label),
+labels AS (SELECT g, label, row_number() OVER (PARTITION BY g ORDER BY lo, o, ln) AS label_id
+           FROM label_first WHERE rn = 1),
 first_line AS (SELECT g, original, label,
                row_number() OVER (PARTITION BY g, original ORDER BY line_no NULLS LAST) AS rn FROM line_label),
 keymap AS (SELECT f.g, f.original, l.label_id FROM first_line f JOIN labels l ON l.g = f.g AND l.label = f.label
