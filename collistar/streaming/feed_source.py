@@ -1,0 +1,81 @@
+"""A streaming source that delivers stored feed records in sync-run order.
+
+Offsets are run numbers: a micro-batch covers the runs after the last committed
+one up to the newest run present (optionally capped by ``max_run``, which models
+runs that have not arrived yet). Each run is read by its own task with the run
+filter pushed into the Parquet scan, so work is split by run on the executors.
+"""
+
+from __future__ import annotations
+
+import sys
+
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from collistar.sources.raw import RAW_SCHEMA
+
+
+class RunPartition(InputPartition):
+    def __init__(self, run: int):
+        self.run = run
+
+
+class FeedRunReader(DataSourceStreamReader):
+    def __init__(self, options, columns):
+        self.path = options["path"]
+        self.max_run = int(options["max_run"]) if options.get("max_run") else None
+        self.columns = columns
+
+    def initialOffset(self):
+        return {"run": 0}
+
+    def latestOffset(self):
+        import pyarrow.dataset as ds
+        import pyarrow.compute as pc
+
+        runs = ds.dataset(self.path, format="parquet").to_table(columns=["fetch_batch"]).column("fetch_batch")
+        newest = pc.max(runs).as_py() or 0
+        if self.max_run is not None:
+            newest = min(newest, self.max_run)
+        return {"run": int(newest)}
+
+    def partitions(self, start, end):
+        return [RunPartition(r) for r in range(int(start["run"]) + 1, int(end["run"]) + 1)]
+
+    def read(self, partition):
+        import pyarrow.dataset as ds
+
+        table = ds.dataset(self.path, format="parquet").to_table(
+            columns=self.columns, filter=ds.field("fetch_batch") == partition.run
+        )
+        yield from table.to_batches()
+
+    def commit(self, end):
+        pass
+
+
+class FeedRunSource(DataSource):
+    """``spark.readStream.format("collistar_feed_runs").option("path", ...)``."""
+
+    @classmethod
+    def name(cls):
+        return "collistar_feed_runs"
+
+    def schema(self):
+        return RAW_SCHEMA
+
+    def streamReader(self, schema):
+        return FeedRunReader(self.options, list(RAW_SCHEMA.fieldNames()))
+
+
+def read_feed_stream(spark: SparkSession, path: str, max_run: int | None = None):
+    """The stored feed at ``path`` as a stream of raw records in run order."""
+    # Ship this module's classes by value, so Python workers need not import the package.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    spark.dataSource.register(FeedRunSource)
+    reader = spark.readStream.format(FeedRunSource.name()).option("path", path)
+    if max_run is not None:
+        reader = reader.option("max_run", str(max_run))
+    return reader.load()
