@@ -677,3 +677,21 @@ def streaming_casualties_by_month(spark, sf_dir):
 
     sink = run_staging_stream(spark, f"{sf_dir.rstrip('/')}/crash_records.parquet", new_work_dir(spark, "stream"))
     return sink.totals(spark)
+
+
+def api_range_scan(spark, sf_dir, lower: int = 0):
+    """The feed read in collision_id ranges of 30,000 from ``lower``, filtered at the source."""
+    from collistar.sources.feed import api_range_scan as scan
+
+    return scan(spark, f"{sf_dir.rstrip('/')}/crash_records.parquet", lower)
+
+
+API_RANGE_SCAN_SQL = (
+    f"WITH {_STAGING} SELECT "
+    + ", ".join(f"{_spec.RAW_NAME.get(c, c)} AS {c}" for c in _spec.STAGING_COLUMNS)
+    + " FROM raw WHERE id >= 0 AND ("
+    + " OR ".join(f"coalesce({c} <> 'Unspecified', false)" for c in _spec.FACTOR_SLOTS)
+    + ") AND ("
+    + " OR ".join(f"coalesce({_spec.RAW_NAME.get(c, c)} <> 'UNKNOWN', false)" for c in _spec.VEHICLE_SLOTS)
+    + f") AND coalesce({_d.parse_double('latitude', None)} <> 0 AND {_d.parse_double('longitude', None)} <> 0, false)"
+)

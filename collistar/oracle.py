@@ -49,4 +49,5 @@ ORACLE_SQL: dict[str, str] = {
     "killed_per_year": jobs.KILLED_PER_YEAR_SQL,
     "fact_preview": jobs.FACT_PREVIEW_SQL,
     "approx_top_streets": jobs.APPROX_TOP_STREETS_SQL,
+    "api_range_scan": jobs.API_RANGE_SCAN_SQL,
 }
