@@ -359,7 +359,7 @@ def approx_top_streets(spark, sf_dir, k: int = 20):
 def stage_crash_records(spark, sf_dir):
     """Stage the whole feed: staging and rejects tables, then staging read back."""
     root = new_work_dir(spark, "stage")
-    staged = stage_records(raw_records(spark, sf_dir))
+    staged = stage_records(raw_records(spark, sf_dir), materialize_versions=True)
     write_staging(staged, f"{root}/staging", f"{root}/rejects")
     return read_staging(spark, f"{root}/staging")
 

@@ -41,7 +41,7 @@ class Staged:
         return self.rows.select(*spec.STAGING_COLUMNS)
 
 
-def stage_records(raw: DataFrame, by: Sequence[str] = ()) -> Staged:
+def stage_records(raw: DataFrame, by: Sequence[str] = (), materialize_versions: bool = False) -> Staged:
     """Choose versions, filter, clean and validate raw records.
 
     ``by`` adds grouping columns to the version choice (``fetch_batch`` chooses a
@@ -49,12 +49,16 @@ def stage_records(raw: DataFrame, by: Sequence[str] = ()) -> Staged:
     pass the filters, are refused as 'bad_id'. Of a chosen version that passes
     the filters, an invalid crash date is 'bad_date' and then an invalid time
     'bad_time'. Differing rows tied on the newest fetch of an id are all refused
-    as 'conflict', before any filter.
+    as 'conflict', before any filter. With ``materialize_versions`` the chosen
+    versions are written once, so writing staging, checking its key and
+    writing rejects do not repeat the version choice.
     """
     by = list(by)
     extra = [c for c in by if c != spec.FETCH_BATCH]
     keep = informative_slots_predicate() & valid_coordinates_predicate()
     chosen = choose_versions(raw, by)
+    if materialize_versions:
+        chosen = tables.materialize(chosen, "versions")
     passed = chosen.where(~F.col("conflict")).where(keep)
 
     typed = normalized_columns()
@@ -140,7 +144,7 @@ REJECT_SCHEMA = T.StructType(
 
 def write_staging(staged: Staged, staging_path: str, rejects_path: str, batch: str = "0") -> None:
     """Check the key, then publish the rejects and the staging rows as one batch each."""
-    rows = staged.staging
+    rows = tables.materialize(staged.staging, "staging_rows")
     assert_unique(rows)
     tables.publish_batch(staged.rejects.select(*REJECT_COLUMNS), rejects_path, batch)
     tables.publish_batch(rows, staging_path, batch)

@@ -77,7 +77,7 @@ class Warehouse:
 
     def extract(self, raw: DataFrame, batch: str) -> None:
         """Stage the records of ``raw`` whose id is not staged yet (atomic, repeatable)."""
-        staged = stage_records(raw)
+        staged = stage_records(raw, materialize_versions=True)
         existing = self.staging()
         new_rows = staged.staging.join(existing.select("collision_id"), "collision_id", "left_anti")
         new_rows = tables.materialize(new_rows, "extract")
