@@ -444,10 +444,10 @@ def missed_late_records(spark, sf_dir):
 
 # Reference SQL (DuckDB) for the jobs above, over the input tables as views.
 
-from collistar import spec as _spec  # noqa: E402
-from collistar.functions import duckdb_text as _d  # noqa: E402
-from collistar.plans.staging import STAGING_SQL as _STAGING  # noqa: E402
-from collistar.plans.star import STAR_SQL as _STAR  # noqa: E402
+from collistar import spec as _spec
+from collistar.functions import duckdb_text as _d
+from collistar.plans.staging import STAGING_SQL as _STAGING
+from collistar.plans.star import STAR_SQL as _STAR
 
 _WITH_STAR = f"WITH {_STAGING}, {_STAR}"
 _STAGED = ", ".join(_spec.STAGING_COLUMNS)
@@ -695,3 +695,190 @@ API_RANGE_SCAN_SQL = (
     + " OR ".join(f"coalesce({_spec.RAW_NAME.get(c, c)} <> 'UNKNOWN', false)" for c in _spec.VEHICLE_SLOTS)
     + f") AND coalesce({_d.parse_double('latitude', None)} <> 0 AND {_d.parse_double('longitude', None)} <> 0, false)"
 )
+
+
+# Reference SQL for the remaining jobs.
+
+from collistar.plans.staging import RUN_STAGING_SQL as _RUN_STAGING
+from collistar.plans.staging import source_filter_sql as _source_filter
+from collistar.plans.staging import typed_sql as _typed
+
+_FACT_SELECT = ", ".join(_spec.FACT_COLUMNS)
+
+NORMALIZE_RECORDS_SQL = (
+    f"SELECT fetch_batch, fetched_at, {_typed(_d.parse_long('collision_id'))} FROM crash_records"
+)
+
+REJECT_QUARANTINE_SQL = f"""WITH {_STAGING},
+no_id AS (SELECT DISTINCT {_RAW} FROM raw WHERE id IS NULL AND {_source_filter()}),
+conflicts AS (SELECT DISTINCT {_RAW} FROM tied JOIN versions USING (id) WHERE versions.n > 1)
+SELECT collision_id, fetched_at, crash_date, crash_time, 'bad_id' AS reason FROM no_id
+UNION ALL SELECT collision_id, fetched_at, crash_date, crash_time, 'conflict' FROM conflicts
+UNION ALL SELECT raw_id, fetched_at, raw_date, raw_time,
+  CASE WHEN crash_date IS NULL THEN 'bad_date' ELSE 'bad_time' END FROM typed
+  WHERE crash_date IS NULL OR crash_time IS NULL"""
+
+_CHANGED = ", ".join(
+    f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END"
+    for c in _spec.SOURCE_FIELDS
+)
+
+RECORD_EDIT_HISTORY_SQL = f"""WITH raw AS (SELECT *, {_d.parse_long('collision_id')} AS id FROM crash_records),
+batches AS (SELECT id, min(fetch_batch) AS first_batch, max(fetch_batch) AS last_batch FROM raw
+            WHERE id IS NOT NULL GROUP BY id),
+versions AS (SELECT DISTINCT id, {', '.join(_spec.SOURCE_FIELDS)} FROM raw WHERE id IS NOT NULL)
+SELECT v.id AS collision_id, CAST(count(*) AS INTEGER) AS versions, any_value(b.first_batch) AS first_batch,
+       any_value(b.last_batch) AS last_batch,
+       list_sort(list_filter([{_CHANGED}], lambda x: x IS NOT NULL)) AS changed_fields
+FROM versions v JOIN batches b USING (id) GROUP BY v.id HAVING count(*) >= 2"""
+
+CASE_VARIANT_LABELS_SQL = f"""{_WITH_STAR},
+uses AS (SELECT g, v, count(*)::BIGINT AS uses FROM slots WHERE v <> '' GROUP BY g, v),
+folded AS (SELECT g, v, lower(v) AS f, uses, count(*) OVER (PARTITION BY g, lower(v)) AS variants FROM uses)
+SELECT g AS slot_group, v AS value, f AS folded, uses FROM folded WHERE variants > 1"""
+
+APPLY_CORRECTIONS_DEFAULT_SQL = f"""{_WITH_STAR},
+deciding AS (SELECT g, original, corrected FROM (SELECT g, original, corrected,
+             row_number() OVER (PARTITION BY g, original ORDER BY line_no) AS rn FROM corr) WHERE rn = 1)
+SELECT vocab.g AS slot_group, vocab.v AS original, deciding.original IS NOT NULL AS found,
+  CASE WHEN deciding.original IS NULL THEN NULL
+       WHEN deciding.corrected IS NULL OR deciding.corrected = ''
+       THEN CASE vocab.g WHEN 'factor' THEN 'Unspecified' ELSE 'Unknown' END
+       ELSE deciding.corrected END AS label
+FROM vocab LEFT JOIN deciding ON deciding.g = vocab.g AND deciding.original = vocab.v"""
+
+_MERGED_LINES = """
+new_lines AS (SELECT g, v AS original FROM vocab
+              WHERE NOT EXISTS (SELECT 1 FROM corr WHERE corr.g = vocab.g AND corr.original = vocab.v)),
+line_max AS (SELECT g, max(line_no) AS m FROM corr GROUP BY g),
+merged_lines AS (SELECT g, line_no, original, corrected FROM corr
+                 UNION ALL SELECT n.g, coalesce(line_max.m, 0)
+                   + row_number() OVER (PARTITION BY n.g ORDER BY lower(n.original), n.original),
+                   n.original, NULL FROM new_lines n LEFT JOIN line_max USING (g))"""
+
+CORRECTIONS_MERGE_SQL = (
+    f"{_WITH_STAR}, {_MERGED_LINES} SELECT g AS slot_group, line_no, original, corrected FROM merged_lines"
+)
+
+DIMENSION_UPSERT_SQL = f"""{_WITH_STAR}, {_MERGED_LINES},
+given AS (SELECT 'factor' AS g, contributing_factor_id AS label_id, contributing_factor AS label FROM dim_contributing_factors
+          UNION ALL SELECT 'vehicle', vehicle_id, vehicle_type FROM dim_vehicles),
+merged_labels AS (SELECT g, CASE WHEN corrected IS NULL OR corrected = '' THEN original ELSE corrected END AS label,
+                  min(line_no) AS first_line FROM merged_lines GROUP BY 1, 2),
+new_labels AS (SELECT * FROM merged_labels m
+               WHERE NOT EXISTS (SELECT 1 FROM given WHERE given.g = m.g AND given.label = m.label)),
+maxes AS (SELECT g, max(label_id) AS m FROM given GROUP BY g)
+SELECT g AS slot_group, label_id, label FROM given
+UNION ALL SELECT n.g, coalesce(maxes.m + 1, 0) + row_number() OVER (PARTITION BY n.g ORDER BY n.first_line) - 1, n.label
+FROM new_labels n LEFT JOIN maxes USING (g)"""
+
+_GIVEN_KEYS = """
+gcorr AS (SELECT 'factor' AS g, line_no, original, corrected FROM factor_corrections
+          UNION ALL SELECT 'vehicle' AS g, line_no, original, corrected FROM vehicle_corrections),
+gline AS (SELECT g, line_no, original,
+          CASE WHEN corrected IS NULL OR corrected = '' THEN original ELSE corrected END AS label FROM gcorr),
+gdim AS (SELECT g, label, row_number() OVER (PARTITION BY g ORDER BY min(line_no)) AS label_id FROM gline GROUP BY g, label),
+gfirst AS (SELECT g, original, label, row_number() OVER (PARTITION BY g, original ORDER BY line_no) AS rn FROM gline),
+gkeys AS (SELECT f.g, f.original, d.label_id FROM gfirst f JOIN gdim d USING (g, label) WHERE f.rn = 1 AND f.original <> '')"""
+
+
+def _given_key_joins() -> tuple[str, str]:
+    joins, keys = [], []
+    for g, cols, prefix in (("factor", _spec.FACTOR_SLOTS, "contributing_factor"), ("vehicle", _spec.VEHICLE_SLOTS, "vehicle")):
+        for i, c in enumerate(cols, 1):
+            a = f"gk_{g[0]}{i}"
+            joins.append(f"LEFT JOIN gkeys {a} ON {a}.g = '{g}' AND {a}.original = fact.{c}")
+            keys.append(f"{a}.label_id AS {prefix}{i}_id")
+    return " ".join(joins), ", ".join(keys)
+
+
+_GJOINS, _GKEYS = _given_key_joins()
+_NON_KEY = [c for c in _spec.FACT_COLUMNS if not (c.endswith("_id") and c[:-3][-1].isdigit())]
+
+SLOT_LOOKUP_SQL = (
+    f"{_WITH_STAR}, {_GIVEN_KEYS}, gfact AS (SELECT fact.collision_id, {_GKEYS} FROM staging fact {_GJOINS}) "
+    "SELECT collision_id, " + ", ".join(f"contributing_factor{i}_id" for i in range(1, 6)) + ", "
+    + ", ".join(f"vehicle{i}_id" for i in range(1, 6)) + " FROM gfact"
+)
+
+FACT_BUILD_SQL = (
+    f"{_WITH_STAR}, {_GIVEN_KEYS}, "
+    f"gkeyed AS (SELECT fact.collision_id, {_GKEYS} FROM staging fact {_GJOINS}) "
+    f"SELECT {', '.join(c if c in _NON_KEY else 'gkeyed.' + c for c in _spec.FACT_COLUMNS)} "
+    "FROM fact JOIN gkeyed USING (collision_id)"
+).replace("SELECT accident_id, gkeyed.collision_id", "SELECT accident_id, collision_id")
+
+LOAD_STAR_SCHEMA_SQL = f"{_WITH_STAR} SELECT {_FACT_SELECT} FROM fact"
+
+REBUILD_STAR_SQL = LOAD_STAR_SCHEMA_SQL
+
+
+ADDRESS_DIMENSION_SQL = (
+    f"{_WITH_STAR} SELECT DISTINCT address_id, borough, zip_text AS zip_code, on_street_name, "
+    "cross_street_name, off_street_name FROM fact"
+)
+
+COORDINATE_DIMENSION_SQL = (
+    f"{_WITH_STAR} SELECT DISTINCT coordinate_id AS coordinates_id, "
+    "CAST(CAST(latitude AS VARCHAR) AS DECIMAL(9,6)) AS latitude, "
+    "CAST(CAST(longitude AS VARCHAR) AS DECIMAL(9,6)) AS longitude FROM fact WHERE coordinate_id IS NOT NULL"
+)
+
+LOCATION_HEATMAP_SQL = (
+    f"{_WITH_STAR} SELECT CAST(CAST(latitude AS VARCHAR) AS DECIMAL(9,6)) AS latitude, "
+    "CAST(CAST(longitude AS VARCHAR) AS DECIMAL(9,6)) AS longitude, count(*)::BIGINT AS number_of_accidents "
+    "FROM fact WHERE coordinate_id IS NOT NULL AND date_obj >= TIMESTAMP '2020-02-01 00:00:00' "
+    "AND date_obj <= TIMESTAMP '2020-02-29 00:00:00' GROUP BY 1, 2"
+)
+
+STREAMING_STAGING_SQL = STAGING_SQL_SELECT
+
+_MONTHS = (
+    "SELECT CAST(date_trunc('month', crash_date) AS DATE) AS month, count(*)::BIGINT AS collisions, "
+    "sum(n_victims)::BIGINT AS victims, sum(n_injured)::BIGINT AS injured, sum(n_killed)::BIGINT AS killed "
+    "FROM fact JOIN staging USING (collision_id) GROUP BY 1"
+)
+
+STREAMING_CASUALTIES_BY_MONTH_SQL = f"{_WITH_STAR} {_MONTHS}"
+
+CONSTRAINT_CHECK_SQL = f"""WITH rows AS (SELECT DISTINCT {_typed(_d.parse_long('collision_id'))}
+  FROM (SELECT DISTINCT * FROM crash_records) WHERE {_source_filter()}),
+valid AS (SELECT * FROM rows WHERE collision_id IS NOT NULL AND crash_date IS NOT NULL AND crash_time IS NOT NULL),
+lengths AS ({" UNION ALL ".join(f"SELECT collision_id, '{c}' AS column_name, length({c}) AS len FROM valid" for c in _spec.TEXT_COLUMNS)})
+SELECT 'duplicate_key' AS rule, collision_id, NULL AS column_name, count(*)::BIGINT AS amount FROM valid
+  GROUP BY collision_id HAVING count(*) > 1
+UNION ALL SELECT 'too_long', collision_id, column_name, max(len)::BIGINT FROM lengths WHERE len > 255
+  GROUP BY collision_id, column_name"""
+
+_HWM = f"""{_RUN_STAGING},
+run_max AS (SELECT fetch_batch, max(collision_id) AS m FROM run_staging GROUP BY fetch_batch),
+marks AS (SELECT fetch_batch, max(m) OVER (ORDER BY fetch_batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+          FROM run_max),
+hwm AS (SELECT run_staging.* FROM run_staging JOIN marks USING (fetch_batch)
+        WHERE marks.mark IS NULL OR run_staging.collision_id > marks.mark)"""
+
+INCREMENTAL_EXTRACT_SQL = f"WITH {_HWM} SELECT {_STAGED} FROM hwm"
+
+MISSED_LATE_RECORDS_SQL = f"""WITH {_STAGING}, {_HWM}
+SELECT s.collision_id, CASE WHEN h.collision_id IS NULL THEN 'missed' ELSE 'stale' END AS reason,
+       CAST(s.fetch_batch AS INTEGER) AS fetch_batch
+FROM staging s LEFT JOIN hwm h ON h.collision_id = s.collision_id
+WHERE h.collision_id IS NULL OR row({", ".join("s." + c for c in _spec.STAGING_COLUMNS)})
+      IS DISTINCT FROM row({", ".join("h." + c for c in _spec.STAGING_COLUMNS)})"""
+
+STAGING_UPSERT_SQL = f"""WITH {_RUN_STAGING},
+ordered AS (SELECT fetch_batch, collision_id, row({_STAGED}) AS cur,
+            lag(row({_STAGED})) OVER (PARTITION BY collision_id ORDER BY fetch_batch) AS prev FROM run_staging)
+SELECT CAST(fetch_batch AS INTEGER) AS fetch_batch, collision_id,
+       CASE WHEN prev IS NULL THEN 'insert' ELSE 'update' END AS action
+FROM ordered WHERE prev IS NULL OR prev IS DISTINCT FROM cur"""
+
+_REVIEW = "row_number() OVER (PARTITION BY g ORDER BY lower(original), original, line_no)"
+
+CORRECTIONS_WRITE_SQL = f"""WITH {_GIVEN_KEYS}
+SELECT g AS slot_group, {_REVIEW} AS line_no, original, nullif(corrected, '') AS corrected FROM gcorr"""
+
+
+REFRESH_CORRECTIONS_SQL = f"""{_WITH_STAR}
+SELECT g AS slot_group, row_number() OVER (PARTITION BY g ORDER BY lower(original), original, line_no NULLS LAST)
+       AS line_no, original, corrected FROM merged"""

@@ -50,4 +50,26 @@ ORACLE_SQL: dict[str, str] = {
     "fact_preview": jobs.FACT_PREVIEW_SQL,
     "approx_top_streets": jobs.APPROX_TOP_STREETS_SQL,
     "api_range_scan": jobs.API_RANGE_SCAN_SQL,
+    "normalize_records": jobs.NORMALIZE_RECORDS_SQL,
+    "reject_quarantine": jobs.REJECT_QUARANTINE_SQL,
+    "record_edit_history": jobs.RECORD_EDIT_HISTORY_SQL,
+    "case_variant_labels": jobs.CASE_VARIANT_LABELS_SQL,
+    "apply_corrections_default": jobs.APPLY_CORRECTIONS_DEFAULT_SQL,
+    "corrections_merge": jobs.CORRECTIONS_MERGE_SQL,
+    "dimension_upsert": jobs.DIMENSION_UPSERT_SQL,
+    "slot_lookup": jobs.SLOT_LOOKUP_SQL,
+    "fact_build": jobs.FACT_BUILD_SQL,
+    "load_star_schema": jobs.LOAD_STAR_SCHEMA_SQL,
+    "rebuild_star": jobs.REBUILD_STAR_SQL,
+    "address_dimension": jobs.ADDRESS_DIMENSION_SQL,
+    "coordinate_dimension": jobs.COORDINATE_DIMENSION_SQL,
+    "location_heatmap": jobs.LOCATION_HEATMAP_SQL,
+    "streaming_staging": jobs.STREAMING_STAGING_SQL,
+    "streaming_casualties_by_month": jobs.STREAMING_CASUALTIES_BY_MONTH_SQL,
+    "constraint_check": jobs.CONSTRAINT_CHECK_SQL,
+    "incremental_extract": jobs.INCREMENTAL_EXTRACT_SQL,
+    "missed_late_records": jobs.MISSED_LATE_RECORDS_SQL,
+    "staging_upsert": jobs.STAGING_UPSERT_SQL,
+    "corrections_write": jobs.CORRECTIONS_WRITE_SQL,
+    "refresh_corrections": jobs.REFRESH_CORRECTIONS_SQL,
 }

@@ -158,16 +158,10 @@ def read_rejects(spark, rejects_path: str) -> DataFrame:
     return tables.read_batches(spark, rejects_path, REJECT_SCHEMA)
 
 
-def _staging_sql() -> str:
-    """DuckDB CTEs ``chosen`` (newest version per id, no conflicts) and ``staging``."""
+def typed_sql(id_expr: str = "id") -> str:
+    """DuckDB select list typing raw fields into the staging columns."""
     from collistar.functions import duckdb_text as d
 
-    fields = ", ".join(spec.SOURCE_FIELDS)
-    factor_ok = " OR ".join(f"coalesce({c} <> 'Unspecified', false)" for c in spec.FACTOR_SLOTS)
-    vehicle_ok = " OR ".join(f"coalesce({spec.RAW_NAME.get(c, c)} <> 'UNKNOWN', false)" for c in spec.VEHICLE_SLOTS)
-    coords_ok = (
-        f"coalesce({d.parse_double('latitude', None)} <> 0 AND {d.parse_double('longitude', None)} <> 0, false)"
-    )
     typed = []
     for c in spec.STAGING_COLUMNS:
         raw = spec.RAW_NAME.get(c, c)
@@ -176,7 +170,7 @@ def _staging_sql() -> str:
         elif c == "crash_time":
             e = d.parse_clock_time(raw)
         elif c == "collision_id":
-            e = "id"
+            e = id_expr
         elif c == "zip_code":
             e = d.parse_int(raw, "-1")
         elif c in spec.COUNTS:
@@ -186,22 +180,54 @@ def _staging_sql() -> str:
         else:
             e = d.clean(raw)
         typed.append(f"{e} AS {c}")
+    return ", ".join(typed)
+
+
+def source_filter_sql() -> str:
+    """DuckDB predicate of the two source-side filters on raw fields."""
+    from collistar.functions import duckdb_text as d
+
+    factor_ok = " OR ".join(f"coalesce({c} <> 'Unspecified', false)" for c in spec.FACTOR_SLOTS)
+    vehicle_ok = " OR ".join(f"coalesce({spec.RAW_NAME.get(c, c)} <> 'UNKNOWN', false)" for c in spec.VEHICLE_SLOTS)
+    coords_ok = (
+        f"coalesce({d.parse_double('latitude', None)} <> 0 AND {d.parse_double('longitude', None)} <> 0, false)"
+    )
+    return f"({factor_ok}) AND ({vehicle_ok}) AND {coords_ok}"
+
+
+def _staging_sql(prefix: str = "", per_run: bool = False) -> str:
+    """DuckDB CTEs ``chosen`` (newest version per id, no conflicts) and ``staging``.
+
+    With ``per_run`` the version is chosen per id and sync run; CTE names get ``prefix``.
+    """
+    from collistar.functions import duckdb_text as d
+
+    p = prefix
+    key = "id, fetch_batch" if per_run else "id"
+    on = f"{p}raw.id = {p}newest.id AND {p}raw.fetched_at = {p}newest.ts" + (
+        f" AND {p}raw.fetch_batch = {p}newest.fetch_batch" if per_run else ""
+    )
+    fields = ", ".join(spec.SOURCE_FIELDS)
+    distinct_on = f"{p}tied.id, {p}tied.fetch_batch" if per_run else f"{p}tied.id"
     return f"""
-raw AS (SELECT *, {d.parse_long('collision_id')} AS id FROM crash_records),
-newest AS (SELECT id, max(fetched_at) AS ts FROM raw WHERE id IS NOT NULL GROUP BY id),
-tied AS (SELECT DISTINCT raw.* FROM raw JOIN newest ON raw.id = newest.id AND raw.fetched_at = newest.ts),
-versions AS (SELECT id, count(*) AS n FROM (SELECT DISTINCT id, {fields} FROM tied) GROUP BY id),
-chosen AS (SELECT DISTINCT ON (tied.id) tied.* FROM tied JOIN versions USING (id) WHERE versions.n = 1
-           ORDER BY tied.id, tied.fetch_batch DESC),
-kept AS (SELECT * FROM chosen WHERE ({factor_ok}) AND ({vehicle_ok}) AND {coords_ok}),
-typed AS (SELECT fetch_batch, collision_id AS raw_id, crash_date AS raw_date, crash_time AS raw_time, fetched_at,
-          {", ".join(typed)} FROM kept),
-staging AS (SELECT * FROM typed WHERE crash_date IS NOT NULL AND crash_time IS NOT NULL)"""
+{p}raw AS (SELECT *, {d.parse_long('collision_id')} AS id FROM crash_records),
+{p}newest AS (SELECT {key}, max(fetched_at) AS ts FROM {p}raw WHERE id IS NOT NULL GROUP BY {key}),
+{p}tied AS (SELECT DISTINCT {p}raw.* FROM {p}raw JOIN {p}newest ON {on}),
+{p}versions AS (SELECT {key}, count(*) AS n FROM (SELECT DISTINCT {key}, {fields} FROM {p}tied) GROUP BY {key}),
+{p}chosen AS (SELECT DISTINCT ON ({distinct_on}) {p}tied.* FROM {p}tied JOIN {p}versions USING ({key})
+           WHERE {p}versions.n = 1 ORDER BY {distinct_on}, {p}tied.fetch_batch DESC),
+{p}kept AS (SELECT * FROM {p}chosen WHERE {source_filter_sql()}),
+{p}typed AS (SELECT fetch_batch, collision_id AS raw_id, crash_date AS raw_date, crash_time AS raw_time, fetched_at,
+          {typed_sql()} FROM {p}kept),
+{p}staging AS (SELECT * FROM {p}typed WHERE crash_date IS NOT NULL AND crash_time IS NOT NULL)"""
 
 
 # DuckDB CTEs over ``crash_records``: ``chosen`` and ``staging`` (plus ``fetch_batch``).
 STAGING_SQL = _staging_sql()
 
+# The same CTEs with the version chosen per sync run, named ``run_*``.
+RUN_STAGING_SQL = _staging_sql("run_", per_run=True)
+
 STAGE_CRASH_RECORDS_SQL = f"WITH {STAGING_SQL} SELECT {', '.join(spec.STAGING_COLUMNS)} FROM staging"
 
 

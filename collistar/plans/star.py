@@ -100,7 +100,9 @@ def load_star(staging: DataFrame, corrections: DataFrame) -> Star:
         F.lit(None).cast("string").alias("corrected"),
     )
     merged = corrections.select(GROUP, "line_no", "original", "corrected").unionByName(pending)
-    return build_star(staging, merged)
+    # Written once (a correction table is small): label numbering and the key map
+    # then read it instead of each re-deriving the staging vocabulary.
+    return build_star(staging, tables.materialize(merged, "merged_corrections"))
 
 
 STAR_TABLES = ("dim_labels", "dim_timestamps", "dim_addresses", "dim_coordinates", "fact_accidents")
@@ -160,6 +162,10 @@ def _star_sql() -> str:
     killed = " + ".join(f"s.{c}" for c in spec.KILLED)
     filled = " + ".join(f"(CASE WHEN s.{c} <> '' THEN 1 ELSE 0 END)" for c in spec.VEHICLE_SLOTS)
     copies = ", ".join(f"s.{c} AS n_{c[len('number_of_'):]}" for c in spec.COUNTS)
+    address = " || ".join(
+        f"CAST(length({e}) AS VARCHAR) || ':' || {e}"
+        for e in ["s.borough", "CAST(s.zip_code AS VARCHAR)", "s.on_street_name", "s.cross_street_name", "s.off_street_name"]
+    )
     return f"""
 corr AS (SELECT 'factor' AS g, line_no, original, corrected FROM factor_corrections
          UNION ALL SELECT 'vehicle' AS g, line_no, original, corrected FROM vehicle_corrections),
@@ -191,7 +197,12 @@ fact AS (SELECT row_number() OVER (ORDER BY s.collision_id) AS accident_id, s.co
          make_timestamp(year(s.crash_date), month(s.crash_date), day(s.crash_date),
                         CAST(substr(s.crash_time, 1, 2) AS INTEGER), 0, 0) AS date_obj,
          s.borough, CAST(s.zip_code AS VARCHAR) AS zip_text, s.on_street_name, s.cross_street_name, s.off_street_name,
-         s.latitude, s.longitude
+         s.latitude, s.longitude,
+         sha256({address}) AS address_id,
+         CASE WHEN NOT isnan(s.latitude) AND NOT isnan(s.longitude) AND abs(s.latitude) < 1000 AND abs(s.longitude) < 1000
+              THEN (CAST(CAST(CAST(s.latitude AS VARCHAR) AS DECIMAL(9,6)) * 1000000 AS BIGINT) + 1000000000) * 2000000000
+                   + (CAST(CAST(CAST(s.longitude AS VARCHAR) AS DECIMAL(9,6)) * 1000000 AS BIGINT) + 1000000000) END
+           AS coordinate_id
          FROM staging s {" ".join(joins)})"""
 
 

@@ -102,7 +102,9 @@ class Warehouse:
                 raise ValueError("no correction tables yet")
             return given
         base = self.path(f"corrections/batch={versions[-1]}")
-        return read_correction_tables(self.spark, {"factor": f"{base}/factor", "vehicle": f"{base}/vehicle"})
+        return read_correction_tables(
+            self.spark, {"factor": f"{base}/factor", "vehicle": f"{base}/vehicle"}, blank_as_null=False
+        )
 
     def refresh_corrections(self, given: DataFrame) -> DataFrame:
         """Merge unseen staging labels and write the result as a new reviewed version."""

@@ -2,9 +2,11 @@
 
 Labels are join keys, so a write followed by a read must return every value
 byte for byte: surrounding spaces, quotes, commas, backslashes, newlines,
-control characters and spellings such as ``N/A``, ``NA`` and ``000``. Values are
-always quoted, quotes are doubled, and no white space is trimmed on either
-side. An empty ``corrected`` field reads back as null.
+control characters and spellings such as ``N/A``, ``NA`` and ``000``. Quotes
+are doubled, values holding a quote, separator or line break are quoted, no
+white space is trimmed, a null is an empty field and an empty string is ``""``,
+so nulls and empty strings read back apart. Readers for review may fold an
+empty ``corrected`` value into null, since both mean "keep the original".
 """
 
 from __future__ import annotations
@@ -18,19 +20,19 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
-    "nullValue": "",
 }
 
-READ_OPTIONS = {**{k: v for k, v in CSV_OPTIONS.items() if k != "quoteAll"}, "multiLine": "true", "mode": "FAILFAST"}
+# On reading, only an unquoted empty field is null: the null marker is set to a
+# text no label holds, so a quoted "" stays an empty string.
+READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000", "multiLine": "true", "mode": "FAILFAST"}
 
 
 def review_order() -> list[Column]:
-    """Lower-cased original, then original by code points, then line number."""
-    return [F.lower("original"), F.col("original"), F.col("line_no")]
+    """Lower-cased original, then original by code points, then line number; nulls last."""
+    return [F.lower("original").asc_nulls_last(), F.col("original").asc_nulls_last(), F.col("line_no").asc_nulls_last()]
 
 
 def write_corrections_csv(table: DataFrame, path: str, order: list[Column] | None = None) -> None:
@@ -49,8 +51,12 @@ def write_corrections_csv(table: DataFrame, path: str, order: list[Column] | Non
     )
 
 
-def read_corrections_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a correction CSV: ``line_no`` (position from 1), ``original``, ``corrected``."""
+def read_corrections_csv(spark: SparkSession, path: str, blank_as_null: bool = True) -> DataFrame:
+    """Read a correction CSV: ``line_no`` (position from 1), ``original``, ``corrected``.
+
+    With ``blank_as_null`` an empty ``corrected`` reads as null; otherwise every
+    value reads back exactly as written.
+    """
     rows = (
         spark.read.options(**READ_OPTIONS)
         .schema("original string, corrected string")
@@ -59,11 +65,11 @@ def read_corrections_csv(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_path").alias("_file"),
             F.monotonically_increasing_id().alias("_pos"),
             "original",
-            F.nullif(F.col("corrected"), F.lit("")).alias("corrected"),
+            F.nullif(F.col("corrected"), F.lit("")).alias("corrected") if blank_as_null else F.col("corrected"),
         )
     )
     numbered = consecutive_keys(rows, ["_file", "_pos"], "line_no")
-    return numbered.select("line_no", F.coalesce("original", F.lit("")).alias("original"), "corrected")
+    return numbered.select("line_no", "original", "corrected")
 
 
 def write_correction_tables(corrections: DataFrame, version_dir: str, order: list[Column] | None = None) -> dict[str, str]:
@@ -76,9 +82,12 @@ def write_correction_tables(corrections: DataFrame, version_dir: str, order: lis
     return paths
 
 
-def read_correction_tables(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
+def read_correction_tables(spark: SparkSession, paths: dict[str, str], blank_as_null: bool = True) -> DataFrame:
     """Read the files of :func:`write_correction_tables` back into long form."""
-    parts = [read_corrections_csv(spark, p).select(F.lit(g).alias("slot_group"), "*") for g, p in sorted(paths.items())]
+    parts = [
+        read_corrections_csv(spark, p, blank_as_null).select(F.lit(g).alias("slot_group"), "*")
+        for g, p in sorted(paths.items())
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

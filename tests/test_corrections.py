@@ -7,7 +7,7 @@ from collistar.sources.corrections_csv import read_corrections_csv, write_correc
 
 ODD = [
     "Sedan", "sedan", " Sedan ", "A,n", 'say "hi"', "back\\slash", "two\nlines", "bell\x07", "�",
-    "N/A", "NA", "000", "ＴＡＸＩ", "Driver's Van", "tab\there", "",
+    "N/A", "NA", "000", "ＴＡＸＩ", "Driver's Van", "tab\there", "", "cr\rhere", "crlf\r\n", " ",
 ]
 
 
@@ -55,11 +55,13 @@ def test_dimension_upsert_appends_only(spark):
 
 
 def test_csv_round_trip_keeps_every_value(spark):
-    rows = [(i + 1, v, (None if i % 3 else v + " ")) for i, v in enumerate(ODD)]
+    rows = [(i + 1, v, [None, "", v + " "][i % 3]) for i, v in enumerate(ODD)]
     table = spark.createDataFrame(rows, "line_no bigint, original string, corrected string")
     path = tempfile.mkdtemp(prefix="corrections-") + "/table"
     from pyspark.sql import functions as F
 
     write_corrections_csv(table, path, order=[F.col("line_no")])
-    back = [(r["line_no"], r["original"], r["corrected"]) for r in read_corrections_csv(spark, path).orderBy("line_no").collect()]
-    assert back == [(n, o, c) for n, o, c in rows]
+    exact = read_corrections_csv(spark, path, blank_as_null=False).orderBy("line_no").collect()
+    assert [(r["line_no"], r["original"], r["corrected"]) for r in exact] == rows
+    folded = read_corrections_csv(spark, path).orderBy("line_no").collect()
+    assert [(r["line_no"], r["original"], r["corrected"]) for r in folded] == [(n, o, c or None) for n, o, c in rows]
