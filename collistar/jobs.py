@@ -882,3 +882,21 @@ SELECT g AS slot_group, {_REVIEW} AS line_no, original, nullif(corrected, '') AS
 REFRESH_CORRECTIONS_SQL = f"""{_WITH_STAR}
 SELECT g AS slot_group, row_number() OVER (PARTITION BY g ORDER BY lower(original), original, line_no NULLS LAST)
        AS line_no, original, corrected FROM merged"""
+
+RUN_WAREHOUSE_SQL = f"""{_WITH_STAR},
+given AS (SELECT 'factor' AS g, contributing_factor AS label FROM dim_contributing_factors
+          UNION ALL SELECT 'vehicle', vehicle_type FROM dim_vehicles),
+new_labels AS (SELECT DISTINCT g, label FROM line_label l
+               WHERE NOT EXISTS (SELECT 1 FROM given WHERE given.g = l.g AND given.label = l.label)),
+rejects AS ({REJECT_QUARANTINE_SQL.replace(f"WITH {_STAGING},", "WITH ", 1)})
+SELECT 'staging' AS table_name, count(*)::BIGINT AS row_count FROM staging
+UNION ALL SELECT 'rejects', (SELECT count(*) FROM rejects)
+UNION ALL SELECT 'factor_corrections', count(*) FROM merged WHERE g = 'factor'
+UNION ALL SELECT 'vehicle_corrections', count(*) FROM merged WHERE g = 'vehicle'
+UNION ALL SELECT 'dim_contributing_factors',
+  (SELECT count(*) FROM dim_contributing_factors) + (SELECT count(*) FROM new_labels WHERE g = 'factor')
+UNION ALL SELECT 'dim_vehicles', (SELECT count(*) FROM dim_vehicles) + (SELECT count(*) FROM new_labels WHERE g = 'vehicle')
+UNION ALL SELECT 'dim_timestamps', count(DISTINCT timestamp_id) FROM fact
+UNION ALL SELECT 'dim_addresses', count(DISTINCT address_id) FROM fact
+UNION ALL SELECT 'dim_coordinates', count(DISTINCT coordinate_id) FROM fact
+UNION ALL SELECT 'fact_accidents', count(*) FROM fact"""

@@ -72,4 +72,5 @@ ORACLE_SQL: dict[str, str] = {
     "staging_upsert": jobs.STAGING_UPSERT_SQL,
     "corrections_write": jobs.CORRECTIONS_WRITE_SQL,
     "refresh_corrections": jobs.REFRESH_CORRECTIONS_SQL,
+    "run_warehouse": jobs.RUN_WAREHOUSE_SQL,
 }
