@@ -57,11 +57,20 @@ def slot_lookup(
     # re-deriving the map from the correction tables and staging.
     key_map = materialize(key_map, "key_map")
     if key_map.count() <= broadcast_limit:
+        # One build side per group, identical for its five slots, so the plan
+        # broadcasts each group's map once and reuses it for every slot.
+        maps = {
+            g: key_map.where(F.col(GROUP) == g).select(F.col("original").alias("_o"), F.col("label_id").alias("_k"))
+            for g in spec.GROUPS
+        }
         for g, slot, key in _slot_pairs():
-            m = key_map.where(F.col(GROUP) == g).select(
-                F.col("original").alias(f"_v_{key}"), F.col("label_id").alias(key)
+            m = F.broadcast(maps[g]).alias(key)
+            out = (
+                out.join(m, out[slot] == F.col(f"{key}._o"), "left")
+                .withColumn(key, F.col(f"{key}._k"))
+                .drop(F.col(f"{key}._o"))
+                .drop(F.col(f"{key}._k"))
             )
-            out = out.join(F.broadcast(m), out[slot] == m[f"_v_{key}"], "left").drop(f"_v_{key}")
         return out.select(*keep, *FACTOR_KEYS, *VEHICLE_KEYS)
     return _slot_lookup_shuffled(out, key_map, list(keep))
 
