@@ -58,9 +58,13 @@ def slot_lookup(
     key_map = materialize(key_map, "key_map")
     if key_map.count() <= broadcast_limit:
         # One build side per group, identical for its five slots, so the plan
-        # broadcasts each group's map once and reuses it for every slot.
+        # broadcasts each group's map once and reuses it for every slot. Grouping
+        # by the original (one row each already) tells the optimizer the side is
+        # unique on the join key, so a lookup whose key is never used is dropped.
         maps = {
-            g: key_map.where(F.col(GROUP) == g).select(F.col("original").alias("_o"), F.col("label_id").alias("_k"))
+            g: key_map.where(F.col(GROUP) == g)
+            .groupBy(F.col("original").alias("_o"))
+            .agg(F.min("label_id").alias("_k"))
             for g in spec.GROUPS
         }
         for g, slot, key in _slot_pairs():
