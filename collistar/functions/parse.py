@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing characters with the Unicode White_Space property
-# (Java's \s under UNICODE_CHARACTER_CLASS).
-EDGE_SPACE = r"(?U)\A\s+|\s+\z"
+# The characters with the Unicode White_Space property: U+0009-U+000D, U+0020,
+# U+0085, U+00A0, U+1680, U+2000-U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITE_SPACE = "".join(
+    chr(c)
+    for c in [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+)
 
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -32,8 +35,12 @@ def _col(c) -> Column:
 
 
 def strip_space(c) -> Column:
-    """Remove leading and trailing Unicode white space; null stays null."""
-    return F.regexp_replace(_col(c), EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space; null stays null.
+
+    A character-set trim, not a regular expression: it runs on every text field
+    of every record, and the set trim is about twice as fast.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE))
 
 
 def clean_text(c, default: str | None = "") -> Column:

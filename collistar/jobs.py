@@ -338,8 +338,13 @@ def constraint_check(spark, sf_dir):
 
 
 def unversioned_clean_rows(raw: DataFrame) -> DataFrame:
-    """Distinct raw rows passing the source filters and checks, cleaned, every version kept."""
-    kept = cleaning.source_filters(raw.distinct())
+    """Raw rows passing the source filters and checks, cleaned, every version kept.
+
+    Repeated raw rows are left in: the filters and cleaning work row by row, the
+    key rule counts distinct cleaned rows and the length rule keeps a maximum, so
+    removing them first would only add a shuffle of every raw column.
+    """
+    kept = cleaning.source_filters(raw)
     return cleaning.normalize_records(kept).where(
         F.col("collision_id").isNotNull() & F.col("crash_date").isNotNull() & F.col("crash_time").isNotNull()
     )
