@@ -5,10 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collistar.llm import byte_pair, decontamination, line_alignment, quality, simhash
+from collistar.llm import byte_pair, chunk_dedup, decontamination, language, line_alignment, neighbours, quality, simhash, surrogates, web_text
 from collistar.sources.raw import read_table
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    pages = web_text.main_text(read_table(spark, root, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     """Per document how many of its words lie in benchmark passages, and whose they are."""
     hits = decontamination.benchmark_hits(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
@@ -28,6 +34,11 @@ def good_documents(spark: SparkSession, root: str) -> DataFrame:
     return quality.select_good(docs, read_table(spark, root, "labels")).select("doc_id", "expected_grade", "p_top")
 
 
+def documents_without_personal_data(spark: SparkSession, root: str, key: str = "change me") -> DataFrame:
+    """Documents with made-up values in place of personal data; real use sets a secret ``key``."""
+    return surrogates.replace_personal_data(read_table(spark, root, "documents"), key).select("doc_id", "text")
+
+
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Per document its fingerprint and the smallest document that links of close fingerprints reach."""
     found = simhash.near_duplicates(read_table(spark, root, "documents"))
@@ -39,6 +50,26 @@ def documents_without_repeated_lines(spark: SparkSession, root: str) -> DataFram
     return line_alignment.drop_repeated_lines(read_table(spark, root, "documents")).select("doc_id", "text")
 
 
+def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Documents less the passages that earlier ones have, and which those are."""
+    found = chunk_dedup.drop_repeated_passages(read_table(spark, root, "documents"))
+    return found.select("doc_id", "text", "n_repeated", "repeats_of")
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest_neighbours(read_table(spark, root, "embeddings"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = language.fit_language(docs.where(~held_out))
+    found = language.identify_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
     """Per document the number of its tokens and digests of the ids and of the text that they decode to."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
