@@ -68,10 +68,11 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     is a repetition elsewhere. Neighbouring repetitions are joined; passages of
     fewer than ``least`` words don't count. ``sources`` are the first documents.
     """
-    pieces = chunks(docs, id, text, words).distinct()  # rows that repeat a document add nothing
-    first = pieces.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"), F.max(F.struct("doc", "start")).alias("last"))
-    again = pieces.join(first.where("first < last").drop("last"), "digest").where("struct(doc, start) > first")
-    found = again.groupBy("doc").agg(F.collect_list(F.struct("start", "stop", "n_words", F.col("first.doc").alias("source"))).alias("pieces"))
+    pieces = chunks(docs, id, text, words)
+    first = pieces.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
+    again = pieces.join(first.where("n > 1").drop("n"), "digest").where("struct(doc, start) > first")
+    # As a set, since rows that repeat a document have the same chunks.
+    found = again.groupBy("doc").agg(F.collect_set(F.struct("start", "stop", "n_words", F.col("first.doc").alias("source"))).alias("pieces"))
     kind = docs.schema[id].dataType.simpleString()
 
     def run(batches):

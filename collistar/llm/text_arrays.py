@@ -79,17 +79,22 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-_powers = {"up": np.ones(1, np.uint64), "down": np.ones(1, np.uint64)}
+class _PowerTables:
+    """The first powers of the base and of its inverse, as many as any call has needed; they don't travel with a task."""
 
+    def __init__(self):
+        self.up = self.down = np.ones(1, np.uint64)
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first n + 1 powers of the base and of its inverse, kept for the next call."""
-    if len(_powers["up"]) <= n:
-        for name, base in (("up", _BASE), ("down", _BASE_INVERSE)):
-            table = np.full(n + 1, base)
-            table[0] = 1
-            _powers[name] = np.cumprod(table, out=table)
-    return _powers["up"], _powers["down"]
+    def __reduce__(self):
+        return _PowerTables, ()
+
+    def first(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.up) <= n:
+            self.up, self.down = (np.cumprod(np.append(np.uint64(1), np.full(n, base))) for base in (_BASE, _BASE_INVERSE))
+        return self.up, self.down
+
+
+_powers = _PowerTables()
 
 
 class SpanHasher:
@@ -97,7 +102,7 @@ class SpanHasher:
 
     def __init__(self, data: np.ndarray):
         n = len(data)
-        up, self.down = _power_tables(n)
+        up, self.down = _powers.first(n)
         self.sums = np.zeros(n + 1, np.uint64)
         np.cumsum((data + np.uint64(1)) * up[:n], out=self.sums[1:])
 
