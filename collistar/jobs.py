@@ -26,7 +26,7 @@ from collistar.plans import sync, warehouse
 from collistar.plans.staging import read_staging, stage_records, write_staging
 from collistar.plans.star import Star, load_star, write_star
 from collistar.session import new_work_dir
-from collistar.sources import tables
+from collistar.sources import feed, tables
 from collistar.sources.corrections_csv import read_correction_tables, write_correction_tables
 from collistar.sources.tables import materialize
 from collistar.sources.raw import read_raw_records, read_table
@@ -250,7 +250,7 @@ def any_slot_join(spark, sf_dir):
 
 def cube_time_borough(spark, sf_dir):
     s = star(spark, sf_dir)
-    return olap.cube_time_borough(s.facts, s.time, s.address)
+    return olap.cube_time_borough(s.measures, s.time, s.address)
 
 
 def cube_vehicle_factor(spark, sf_dir):
@@ -273,12 +273,12 @@ def cube_time_vehicle(spark, sf_dir):
 
 def casualties_over_time(spark, sf_dir, grain: str = "year"):
     s = star(spark, sf_dir)
-    return reports.casualties_over_time(s.facts, s.time, grain)
+    return reports.casualties_over_time(s.measures, s.time, grain)
 
 
 def accidents_by_time_unit(spark, sf_dir, grain: str = "year"):
     s = star(spark, sf_dir)
-    return reports.accidents_by_time_unit(s.facts, s.time, grain)
+    return reports.accidents_by_time_unit(s.measures, s.time, grain)
 
 
 def vehicle_type_share(spark, sf_dir):
@@ -303,27 +303,27 @@ def primary_factor_frequency(spark, sf_dir):
 
 def location_heatmap(spark, sf_dir, as_of: dt.date = HEATMAP_AS_OF, full_month: bool = False):
     s = star(spark, sf_dir)
-    return reports.location_heatmap(s.facts, s.time, s.coordinates, as_of, full_month)
+    return reports.location_heatmap(s.measures, s.time, s.coordinates, as_of, full_month)
 
 
 def casualties_by_street(spark, sf_dir):
     s = star(spark, sf_dir)
-    return reports.casualties_by_street(s.facts, s.address)
+    return reports.casualties_by_street(s.measures, s.address)
 
 
 def casualties_by_borough(spark, sf_dir):
     s = star(spark, sf_dir)
-    return reports.casualties_by_borough(s.facts, s.address)
+    return reports.casualties_by_borough(s.measures, s.address)
 
 
 def killed_per_year(spark, sf_dir):
     s = star(spark, sf_dir)
-    return reports.killed_per_year(s.facts, s.time)
+    return reports.killed_per_year(s.measures, s.time)
 
 
 def fact_preview(spark, sf_dir, n: int = 50):
     s = star(spark, sf_dir)
-    return reports.fact_preview(s.facts, s.time, n)
+    return reports.fact_preview(s.measures, s.time, n)
 
 
 # Quality and estimates.
@@ -686,9 +686,9 @@ def streaming_casualties_by_month(spark, sf_dir):
 
 def api_range_scan(spark, sf_dir, lower: int = 0):
     """The feed read in collision_id ranges of 30,000 from ``lower``, filtered at the source."""
-    from collistar.sources.feed import api_range_scan as scan
-
-    return scan(spark, f"{sf_dir.rstrip('/')}/crash_records.parquet", lower)
+    pages = new_work_dir(spark, "pages")
+    feed.write_pages(raw_records(spark, sf_dir), pages)
+    return feed.read_ranges(spark, pages, lower)
 
 
 API_RANGE_SCAN_SQL = (

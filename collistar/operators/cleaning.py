@@ -151,18 +151,19 @@ def casualty_columns(injured: Sequence[str] = spec.INJURED, killed: Sequence[str
     """n_injured, n_killed and n_victims as sums of the given count columns.
 
     By default the persons count is added to its three parts, as the warehouse's
-    formula does, so totals are about twice the number of people.
+    formula does, so totals are about twice the number of people. A total that
+    exceeds 32 bits comes from counts that cannot be true, and is null.
     """
 
     def total(cols):
-        out = F.lit(0)
+        out = F.lit(0).cast("bigint")
         for c in cols:
             out = out + F.coalesce(F.col(c), F.lit(0))
-        return out.cast("int")
+        return out
 
-    n_injured = total(injured)
-    n_killed = total(killed)
-    return {"n_injured": n_injured, "n_killed": n_killed, "n_victims": (n_injured + n_killed).cast("int")}
+    totals = {"n_injured": total(injured), "n_killed": total(killed)}
+    totals["n_victims"] = totals["n_injured"] + totals["n_killed"]
+    return {name: column.try_cast("int") for name, column in totals.items()}
 
 
 def casualty_totals(staging: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def slot_lookup(
     ``key_map`` has one row per ``(slot_group, original)`` with its ``label_id``.
     A blank or unlisted value gives null. The map is broadcast when its row count
     is within ``broadcast_limit``; otherwise slots are exploded, joined with a
-    shuffle and folded back per row.
+    shuffle and folded back by ``collision_id``, which is unique in staging.
     """
     key_map = key_map.where(F.col("original") != F.lit("")).select(GROUP, "original", "label_id")
     out = staging.select(*keep, *spec.FACTOR_SLOTS, *spec.VEHICLE_SLOTS)
@@ -84,18 +84,24 @@ def _slot_lookup_shuffled(rows: DataFrame, key_map: DataFrame, keep: list[str])
         F.struct(F.lit(g).alias(GROUP), F.lit(key).alias("_key"), F.col(slot).alias("original"))
         for g, slot, key in _slot_pairs()
     ]
-    exploded = rows.select(*keep, F.explode(F.array(*entries)).alias("e")).select(*keep, "e.*")
-    looked = exploded.join(key_map.select(GROUP, "original", "label_id"), [GROUP, "original"], "left")
-    keyed = looked.groupBy(*keep).pivot("_key", FACTOR_KEYS + VEHICLE_KEYS).agg(F.first("label_id"))
-    return rows.select(*keep).join(keyed, keep, "left").select(*keep, *FACTOR_KEYS, *VEHICLE_KEYS)
+    # Only filled slots are dealt out: blanks have no key and would all meet in one task.
+    filled = F.filter(F.array(*entries), lambda e: e["original"] != F.lit(""))
+    exploded = rows.select("collision_id", F.explode(filled).alias("e")).select("collision_id", "e.*")
+    looked = exploded.join(key_map, [GROUP, "original"])
+    keyed = looked.groupBy("collision_id").pivot("_key", FACTOR_KEYS + VEHICLE_KEYS).agg(F.first("label_id"))
+    return rows.select(*keep).join(keyed, "collision_id", "left").select(*keep, *FACTOR_KEYS, *VEHICLE_KEYS)
 
 
-def fact_rows(staging: DataFrame, key_map: DataFrame) -> DataFrame:
-    """Fact rows without accident_id: keys, label keys and measures per staged row."""
+MEASURES = ["n_vehicles", "n_victims", "n_injured", "n_killed"] + ["n_" + c[len("number_of_"):] for c in spec.COUNTS]
+UNLABELLED = ["collision_id", "timestamp_id", "address_id", "coordinate_id", *MEASURES]
+
+
+def _unlabelled(staging: DataFrame) -> DataFrame:
+    """Keys, measures and the raw slots of every staged row."""
     positioned = with_rounded_position(staging)
     fields = address_columns()
     casualties = casualty_columns()
-    base = positioned.select(
+    return positioned.select(
         "collision_id",
         timestamp_key().alias("timestamp_id"),
         address_key(fields).alias("address_id"),
@@ -108,9 +114,16 @@ def fact_rows(staging: DataFrame, key_map: DataFrame) -> DataFrame:
         *spec.FACTOR_SLOTS,
         *spec.VEHICLE_SLOTS,
     )
-    measures = ["n_vehicles", "n_victims", "n_injured", "n_killed"] + ["n_" + c[len("number_of_"):] for c in spec.COUNTS]
-    keep = ["collision_id", "timestamp_id", "address_id", "coordinate_id", *measures]
-    return slot_lookup(base, key_map, keep=keep)
+
+
+def fact_measures(staging: DataFrame) -> DataFrame:
+    """Fact rows without accident_id and label keys, for reports that name no label."""
+    return _unlabelled(staging).select(*UNLABELLED)
+
+
+def fact_rows(staging: DataFrame, key_map: DataFrame, broadcast_limit: int = BROADCAST_KEY_MAP_ROWS) -> DataFrame:
+    """Fact rows without accident_id: keys, label keys and measures per staged row."""
+    return slot_lookup(_unlabelled(staging), key_map, keep=UNLABELLED, broadcast_limit=broadcast_limit)
 
 
 def number_facts(facts: DataFrame, start: int | str = 0) -> DataFrame:
@@ -130,6 +143,7 @@ __all__ = [
     "SLOT_KEYS",
     "VEHICLE_KEYS",
     "fact_build",
+    "fact_measures",
     "fact_rows",
     "number_facts",
     "slot_lookup",

@@ -5,16 +5,16 @@ edited values. The newest fetch is the current version. Two differing rows with
 the same newest ``fetched_at`` are a conflict that no version choice resolves.
 
 All of this is one aggregation keyed by the parsed id, with map-side partial
-aggregation, so a hot id never lands whole in one task: per id we keep the
-largest and the smallest (fetched_at, row) pair at the newest fetch time, and the
-id is in conflict exactly when those two rows differ.
+aggregation, so a hot id never lands whole in one task: per id we keep the newest
+row and the smallest digest of the newest rows, and the id is in conflict exactly
+when that is not the digest of the row kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from collistar import spec
@@ -28,6 +28,28 @@ def with_parsed_id(raw: DataFrame, name: str = ID) -> DataFrame:
     return raw.withColumn(name, parse_long("collision_id"))
 
 
+def zoneless_micros(name: str) -> Column:
+    """A zoneless timestamp as microseconds since 1970, whatever the session's time zone."""
+    days = F.unix_date(F.col(name).cast("date")).cast("bigint")
+    seconds = days * 86_400 + F.hour(name) * 3_600 + F.minute(name) * 60
+    return seconds * 1_000_000 + (F.expr(f"extract(SECOND FROM {name})") * 1_000_000).cast("bigint")
+
+
+def version_extremes() -> list[Column]:
+    """Aggregates per id: the newest row (``hi``), and the smallest digest among the newest (``lo``).
+
+    The id is in conflict exactly when the two digests differ. Only ``hi`` carries
+    the row itself through the shuffle.
+    """
+    fields = [F.coalesce(F.concat(F.lit("="), F.col(c)), F.lit("")) for c in spec.SOURCE_FIELDS]
+    digest = F.struct(F.xxhash64(*fields), F.xxhash64(F.lit("again"), *fields))
+    row = F.struct(*[F.col(c) for c in spec.SOURCE_FIELDS])
+    return [
+        F.max(F.struct(F.col(spec.FETCHED_AT).alias("ts"), digest.alias("digest"), F.col(spec.FETCH_BATCH).alias("batch"), row.alias("row"))).alias("hi"),
+        F.min(F.struct((-zoneless_micros(spec.FETCHED_AT)).alias("ts"), digest.alias("digest"))).alias("lo"),
+    ]
+
+
 def choose_versions(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per parsed id (and ``by`` columns): the newest version and a conflict flag.
 
@@ -35,16 +57,11 @@ def choose_versions(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     standing alone. Output columns: ``by``, id, fetch_batch, fetched_at, the 28
     source fields of the chosen row, and ``conflict``.
     """
-    row = F.struct(*[F.col(c) for c in spec.SOURCE_FIELDS])
-    newest_desc = -F.unix_micros(F.col(spec.FETCHED_AT).cast("timestamp"))
     chosen = (
         with_parsed_id(raw)
         .where(F.col(ID).isNotNull())
         .groupBy(*by, ID)
-        .agg(
-            F.max(F.struct(F.col(spec.FETCHED_AT).alias("ts"), row.alias("row"), F.col(spec.FETCH_BATCH).alias("batch"))).alias("hi"),
-            F.min(F.struct(newest_desc.alias("ts"), row.alias("row"))).alias("lo"),
-        )
+        .agg(*version_extremes())
     )
     extra = [c for c in by if c != spec.FETCH_BATCH]
     return chosen.select(
@@ -53,7 +70,7 @@ def choose_versions(raw: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.col("hi.batch").alias(spec.FETCH_BATCH),
         F.col("hi.ts").alias(spec.FETCHED_AT),
         *[F.col(f"hi.row.{c}").alias(c) for c in spec.SOURCE_FIELDS],
-        (F.col("hi.row") != F.col("lo.row")).alias("conflict"),
+        (F.col("hi.digest") != F.col("lo.digest")).alias("conflict"),
     )
 
 

@@ -1,14 +1,14 @@
 """The star schema: label, time, address and coordinate dimensions and the fact.
 
-``build_star`` is lazy except for the accident numbering, which runs when the
-numbered fact is first used. ``write_star`` publishes the dimensions before the
+Every part of a star is worked out when it is first used. ``write_star`` publishes the dimensions before the
 fact, each through an atomic rename, and the fact append skips facts already
 present, so a load that stopped part way can simply be run again.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,29 +22,62 @@ from collistar.operators.corrections import (
     slot_vocabulary,
 )
 from collistar.operators.dimensions import address_dimension, coordinate_dimension, time_dimension
-from collistar.operators.facts import fact_rows, number_facts
+from collistar.operators.facts import fact_measures, fact_rows, number_facts
 from collistar.sources import tables
 
 
-@dataclass
 class Star:
-    """Dimensions and fact of one load."""
-
-    labels: DataFrame  # slot_group, label, label_id
-    key_map: DataFrame  # slot_group, original, label_id
-    time: DataFrame
-    address: DataFrame
-    coordinates: DataFrame
-    facts: DataFrame  # fact rows without accident_id
-    accident_start: int | str = 0
-    _fact: DataFrame | None = field(default=None, repr=False)
-
-    @property
+    """Dimensions and fact of one load, each worked out when it is first asked for.
+
+    So a report that names no label pays for no label numbering and no lookup.
+    ``corrections`` is the merged long-form table or a function that makes it.
+    """
+
+    def __init__(self, staging: DataFrame, corrections: DataFrame | Callable[[], DataFrame], labels: DataFrame | None = None):
+        self.staging = staging
+        self._corrections = corrections
+        self._labels = labels
+
+    @cached_property
+    def corrections(self) -> DataFrame:
+        return self._corrections() if callable(self._corrections) else self._corrections
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        """``slot_group``, ``label`` and ``label_id``; numbered from 1 by smallest spelling unless given."""
+        return self._labels if self._labels is not None else label_dimension_by_spelling(self.corrections)
+
+    @cached_property
+    def key_map(self) -> DataFrame:
+        """``slot_group``, ``original`` and ``label_id``."""
+        return keys_from_labels(self.corrections, self.labels)
+
+    @cached_property
+    def time(self) -> DataFrame:
+        return time_dimension(self.staging)
+
+    @cached_property
+    def address(self) -> DataFrame:
+        return address_dimension(self.staging)
+
+    @cached_property
+    def coordinates(self) -> DataFrame:
+        return coordinate_dimension(self.staging)
+
+    @cached_property
+    def measures(self) -> DataFrame:
+        """Fact rows without accident_id and label keys."""
+        return fact_measures(self.staging)
+
+    @cached_property
+    def facts(self) -> DataFrame:
+        """Fact rows without accident_id."""
+        return fact_rows(self.staging, self.key_map)
+
+    @cached_property
     def fact(self) -> DataFrame:
         """The numbered fact (accident_id in collision_id order)."""
-        if self._fact is None:
-            self._fact = number_facts(self.facts, self.accident_start)
-        return self._fact
+        return number_facts(self.facts)
 
     def factor_dimension(self) -> DataFrame:
         return self.labels.where(F.col(GROUP) == "factor").select(
@@ -70,16 +103,7 @@ def build_star(staging: DataFrame, corrections: DataFrame, labels: DataFrame | N
     Labels are numbered per group from 1 by their smallest (lower-cased
     original, original) unless a label dimension is given.
     """
-    labels = labels if labels is not None else label_dimension_by_spelling(corrections)
-    key_map = keys_from_labels(corrections, labels)
-    return Star(
-        labels=labels,
-        key_map=key_map,
-        time=time_dimension(staging),
-        address=address_dimension(staging),
-        coordinates=coordinate_dimension(staging),
-        facts=fact_rows(staging, key_map),
-    )
+    return Star(staging, corrections, labels)
 
 
 def merged_corrections(staging: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -93,16 +117,19 @@ def load_star(staging: DataFrame, corrections: DataFrame) -> Star:
     Label keys depend only on which lines exist, not on their line numbers, so
     the unseen labels are appended without renumbering the table.
     """
-    pending = pending_corrections(corrections, slot_vocabulary(staging)).select(
-        GROUP,
-        F.lit(None).cast("bigint").alias("line_no"),
-        "original",
-        F.lit(None).cast("string").alias("corrected"),
-    )
-    merged = corrections.select(GROUP, "line_no", "original", "corrected").unionByName(pending)
-    # Written once (a correction table is small): label numbering and the key map
-    # then read it instead of each re-deriving the staging vocabulary.
-    return build_star(staging, tables.materialize(merged, "merged_corrections"))
+
+    def merged() -> DataFrame:
+        pending = pending_corrections(corrections, slot_vocabulary(staging)).select(
+            GROUP,
+            F.lit(None).cast("bigint").alias("line_no"),
+            "original",
+            F.lit(None).cast("string").alias("corrected"),
+        )
+        # Written once (a correction table is small): label numbering and the key map
+        # then read it instead of each re-deriving the staging vocabulary.
+        return tables.materialize(corrections.select(GROUP, "line_no", "original", "corrected").unionByName(pending), "merged_corrections")
+
+    return Star(staging, merged)
 
 
 STAR_TABLES = ("dim_labels", "dim_timestamps", "dim_addresses", "dim_coordinates", "fact_accidents")

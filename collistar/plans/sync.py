@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from collistar import spec
 from collistar.functions import parse_long
 from collistar.operators.quality import table_stats
 from collistar.plans.staging import (
+    REJECT_COLUMNS,
+    STAGING_SCHEMA,
     Staged,
     assert_unique,
     read_rejects,
@@ -38,7 +41,7 @@ def extract_run(raw: DataFrame, run: int, staging_path: str, rejects_path: str)
 
     Reads the staged maximum, keeps the run's rows with an integer id above it,
     chooses versions, filters, cleans and validates them, checks the key
-    against staging and publishes rejects and rows as batch ``run``. A run that
+    and publishes rejects and rows as batch ``run``. A run that
     was already published is skipped, so a stopped replay can simply restart.
     """
     spark = raw.sparkSession
@@ -50,9 +53,8 @@ def extract_run(raw: DataFrame, run: int, staging_path: str, rejects_path: str)
     rows = rows.where(new_id.isNotNull() if mark is None else new_id > F.lit(mark))
     staged = stage_records(rows)
     batch = tables.materialize(staged.staging, "run")
-    existing = read_staging(spark, staging_path)
-    assert_unique(batch, existing=existing)
-    tables.publish_batch(staged.rejects.select("collision_id", "fetched_at", "crash_date", "crash_time", "reason"), rejects_path, str(run))
+    assert_unique(batch)  # all ids are above the mark, so none is staged yet
+    tables.publish_batch(staged.rejects.select(*REJECT_COLUMNS), rejects_path, str(run))
     tables.publish_batch(batch, staging_path, str(run))
     return batch.count()
 
@@ -60,7 +62,6 @@ def extract_run(raw: DataFrame, run: int, staging_path: str, rejects_path: str)
 def replay_extract(raw: DataFrame, staging_path: str, rejects_path: str) -> DataFrame:
     """Replay every sync run in order with the high-water mark; returns staging."""
     spark = raw.sparkSession
-    spark.conf.set("spark.sql.parquet.aggregatePushdown", "true")
     for run in run_numbers(raw):
         extract_run(raw, run, staging_path, rejects_path)
     return read_staging(spark, staging_path)
@@ -86,57 +87,66 @@ def high_water_mark_staging(raw: DataFrame) -> DataFrame:
     )
 
 
-def staging_changes(raw: DataFrame) -> DataFrame:
-    """Per sync run and id, whether the run inserted or updated staging.
+VERSIONED_STAGING = T.StructType([T.StructField(spec.FETCH_BATCH, T.IntegerType()), *STAGING_SCHEMA.fields])
 
-    Each run's version of an id is chosen, filtered, cleaned and validated as in
-    staging; a failing version changes nothing. Per id the passing versions are
-    compared in run order — after the per-run choice an id has at most one row
-    per run, so each window partition is bounded by the number of runs.
-    """
-    per_run = stage_records(raw, by=[spec.FETCH_BATCH]).rows
+
+def read_upserted(spark: SparkSession, staging_path: str) -> DataFrame:
+    """The merged staging table: one row per id with the run that delivered it."""
+    return tables.read_newest_version(spark, staging_path, VERSIONED_STAGING)
+
+
+def fresh_versions(per_run: DataFrame, stored: DataFrame) -> DataFrame:
+    """Staged rows per run that ``stored`` lacks: new ids, later runs, and other values of the same run."""
     row = F.struct(*[F.col(c) for c in spec.STAGING_COLUMNS])
-    by_id = Window.partitionBy("collision_id").orderBy(spec.FETCH_BATCH)
-    return (
-        per_run.select(spec.FETCH_BATCH, "collision_id", row.alias("_row"))
-        .withColumn("_prev", F.lag("_row").over(by_id))
-        .select(
-            spec.FETCH_BATCH,
-            "collision_id",
-            F.when(F.col("_prev").isNull(), F.lit("insert"))
-            .when(F.col("_prev") != F.col("_row"), F.lit("update"))
-            .alias("action"),
-        )
-        .where(F.col("action").isNotNull())
-    )
+    known = stored.select("collision_id", F.col(spec.FETCH_BATCH).alias("_run"), row.alias("_row"))
+    joined = per_run.select(spec.FETCH_BATCH, *spec.STAGING_COLUMNS).join(known, "collision_id", "left")
+    later = (F.col(spec.FETCH_BATCH) > F.col("_run")) | ((F.col(spec.FETCH_BATCH) == F.col("_run")) & (F.col("_row") != row))
+    return joined.where(F.col("_run").isNull() | later).select(spec.FETCH_BATCH, *spec.STAGING_COLUMNS)
+
 
+def staging_changes(fresh: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """Per sync run and id, whether the run inserted or updated staging.
 
-def upserted_staging(raw: DataFrame) -> DataFrame:
-    """Staging after all runs were upserted: each id's newest passing version."""
-    per_run = stage_records(raw, by=[spec.FETCH_BATCH]).rows
+    ``fresh`` has the passing version of each id and run, ``stored`` what staging
+    held before. Per id the versions are compared in run order; an id has at most
+    one row per run, so each window partition is bounded by the number of runs.
+    """
+    row = F.struct(*[F.col(c) for c in spec.STAGING_COLUMNS]).alias("_row")
+    versions = fresh.select(spec.FETCH_BATCH, "collision_id", row, F.lit(True).alias("_new"))
+    if stored is not None:
+        before = stored.join(fresh.select("collision_id").distinct(), "collision_id", "left_semi")
+        versions = versions.unionByName(before.select(spec.FETCH_BATCH, "collision_id", row, F.lit(False).alias("_new")))
+    by_id = Window.partitionBy("collision_id").orderBy("_new", spec.FETCH_BATCH)
+    action = F.when(F.col("_prev").isNull(), F.lit("insert")).when(F.col("_prev") != F.col("_row"), F.lit("update"))
+    changed = versions.withColumn("_prev", F.lag("_row").over(by_id)).where("_new")
+    return changed.select(spec.FETCH_BATCH, "collision_id", action.alias("action")).where(F.col("action").isNotNull())
+
+
+def newest_versions(per_run: DataFrame) -> DataFrame:
+    """Each id's row of its highest run."""
     newest = per_run.groupBy("collision_id").agg(F.max(spec.FETCH_BATCH).alias("_last"))
-    return (
-        per_run.join(newest, "collision_id")
-        .where(F.col(spec.FETCH_BATCH) == F.col("_last"))
-        .select(*spec.STAGING_COLUMNS)
-    )
+    return per_run.join(newest, "collision_id").where(F.col(spec.FETCH_BATCH) == F.col("_last")).drop("_last")
 
 
 def upsert_runs(raw: DataFrame, staging_path: str, rejects_path: str) -> DataFrame:
-    """Merge the runs into a stored staging table; returns the change log.
+    """Merge the runs in ``raw`` into the stored staging table; returns the change log.
 
-    Plain Parquet has no row-level MERGE, so the merged staging is published as
-    one new batch per replay (rows whose newest passing version wins) next to
-    the per-run rejects; a table format with MERGE would apply each run's
-    changes in place.
+    Runs may come in several calls, and a run may be delivered again with more
+    rows or other values; rows older than what staging holds change nothing.
+    Plain Parquet has no row-level MERGE, so the merged table is published as its
+    next version (:func:`read_upserted` reads the newest). Rejects are appended
+    once each.
     """
     spark = raw.sparkSession
-    staged = stage_records(raw, by=[spec.FETCH_BATCH])
-    changes = tables.materialize(staging_changes(raw), "changes")
-    merged = upserted_staging(raw)
-    assert_unique(merged)
-    tables.publish_batch(staged.rejects.select("collision_id", "fetched_at", "crash_date", "crash_time", "reason"), rejects_path, "upsert")
-    tables.publish_batch(merged, staging_path, "upsert")
+    staged = stage_records(raw, by=[spec.FETCH_BATCH], materialize_versions=True)
+    stored = read_upserted(spark, staging_path)
+    fresh = tables.materialize(fresh_versions(staged.rows, stored), "fresh")
+    changes = tables.materialize(staging_changes(fresh, stored), "changes")
+    merged = newest_versions(fresh).select(stored.columns)
+    merged = merged.unionByName(stored.join(fresh.select("collision_id"), "collision_id", "left_anti").select(stored.columns))
+    tables.append_new_rows(staged.rejects.select(*REJECT_COLUMNS), rejects_path, "upsert")
+    if not fresh.isEmpty():
+        tables.publish_version(merged, staging_path)
     return changes
 
 
@@ -168,7 +178,7 @@ __all__ = [
     "replay_extract",
     "run_numbers",
     "staged_mark",
+    "read_upserted",
     "staging_changes",
     "upsert_runs",
-    "upserted_staging",
 ]

@@ -43,6 +43,7 @@ from collistar.operators.reports import (
     vehicle_type_share,
 )
 from collistar.plans.staging import (
+    REJECT_COLUMNS,
     assert_unique,
     read_rejects,
     read_staging,
@@ -76,18 +77,18 @@ class Warehouse:
         return read_rejects(self.spark, self.path("rejects"))
 
     def extract(self, raw: DataFrame, batch: str) -> None:
-        """Stage the records of ``raw`` whose id is not staged yet (atomic, repeatable)."""
+        """Stage the records of ``raw`` whose id is not staged yet (atomic, repeatable).
+
+        ``batch`` labels the delivery; each call publishes under a name of its own,
+        so later rows of the same run are appended too, and each reject once.
+        """
         staged = stage_records(raw, materialize_versions=True)
         existing = self.staging()
         new_rows = staged.staging.join(existing.select("collision_id"), "collision_id", "left_anti")
         new_rows = tables.materialize(new_rows, "extract")
         assert_unique(new_rows, existing=existing)
-        tables.publish_batch(
-            staged.rejects.select("collision_id", "fetched_at", "crash_date", "crash_time", "reason"),
-            self.path("rejects"),
-            batch,
-        )
-        tables.publish_batch(new_rows, self.path("staging"), batch)
+        tables.append_new_rows(staged.rejects.select(*REJECT_COLUMNS), self.path("rejects"), batch)
+        tables.publish_batch(new_rows, self.path("staging"), tables.new_batch_name(batch))
 
     # Corrections -----------------------------------------------------------
 
@@ -143,6 +144,7 @@ class Warehouse:
         accident_id in collision_id order. Dimensions are appended first.
         """
         spark = self.spark
+        batch = tables.new_batch_name(batch)  # what an earlier call left out is appended now
         stored = self.labels()
         if given_labels is not None and not tables.batch_names(spark, self.path("dim_labels")):
             tables.publish_batch(given_labels.select(GROUP, "label_id", "label"), self.path("dim_labels"), "given")
@@ -301,14 +303,14 @@ def dashboard_panels(star: Star, grain: str = "year", start=DEFAULT_FROM, end=DE
     as_of = as_of or dt.date.today()
     facts, time = star.facts, star.time
     return {
-        "casualties_over_time": casualties_over_time(facts, time, grain),
-        "accidents_by_time_unit": accidents_by_time_unit(facts, time, grain, start, end),
+        "casualties_over_time": casualties_over_time(star.measures, time, grain),
+        "accidents_by_time_unit": accidents_by_time_unit(star.measures, time, grain, start, end),
         "vehicle_type_share": vehicle_type_share(facts, star.vehicle_dimension()),
         "casualties_by_factor": casualties_by_factor(facts, star.factor_dimension()),
         "primary_factor_frequency": primary_factor_frequency(facts, star.factor_dimension()),
-        "location_heatmap": location_heatmap(facts, time, star.coordinates, as_of),
-        "casualties_by_street": casualties_by_street(facts, star.address),
-        "casualties_by_borough": casualties_by_borough(facts, star.address),
+        "location_heatmap": location_heatmap(star.measures, time, star.coordinates, as_of),
+        "casualties_by_street": casualties_by_street(star.measures, star.address),
+        "casualties_by_borough": casualties_by_borough(star.measures, star.address),
     }
 
 

@@ -22,6 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor reaches")
         root = tempfile.mkdtemp(prefix="collistar-")
         spark.conf.set("spark.checkpoint.dir", root)
     sc.setCheckpointDir(root)

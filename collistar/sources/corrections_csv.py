@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collistar import spec
 from collistar.operators.keys import consecutive_keys
 
 CSV_OPTIONS = {
@@ -74,9 +75,8 @@ def read_corrections_csv(spark: SparkSession, path: str, blank_as_null: bool = T
 
 def write_correction_tables(corrections: DataFrame, version_dir: str, order: list[Column] | None = None) -> dict[str, str]:
     """Write each slot group of long-form ``corrections`` to ``version_dir/<group>``."""
-    groups = [r[0] for r in corrections.select("slot_group").distinct().collect()]
     paths = {}
-    for g in sorted(groups):
+    for g in sorted(spec.GROUPS):  # a group without lines has a file too
         paths[g] = f"{version_dir.rstrip('/')}/{g}"
         write_corrections_csv(corrections.where(F.col("slot_group") == g), paths[g], order)
     return paths

@@ -1,159 +1,34 @@
-"""Id-range reader for the collision feed.
+"""Collision records read in ranges of their id.
 
-The feed is read in half-open collision_id ranges ``[b, b + width)`` from a
-lower bound, one Spark partition (one request) per range, with the column list
-and the source-side filter sent along with each request, as an open-data API is
-queried. The transport that answers a request is injectable; the one here
-serves stored feed pages (Parquet) and evaluates the request on the executor
-with Arrow, so no row passes through the driver.
-
-The planning step needs only the set of non-empty ranges, which Spark computes
-as a small distributed aggregate (one row per range) before the read.
+The feed is stored once as pages, a folder per half-open id range
+``[b, b + width)``. A read names a lower bound; Spark then lists only the folders
+of the ranges from there on, and pushes the column list and the source-side
+filter into each of them.
 """
 
 from __future__ import annotations
 
-import json
-import sys
-
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from collistar import spec
 from collistar.functions import parse_long
+from collistar.operators.cleaning import informative_slots_predicate, source_projection, valid_coordinates_predicate
+from collistar.sources.raw import RAW_SCHEMA
 
 RANGE_WIDTH = 30_000
+RANGE = "id_range"
 
-# The source's "no information" markers, compared exactly.
-FILTER = {
-    "factor_slots": spec.FACTOR_SLOTS,
-    "factor_sentinel": spec.FACTOR_SENTINEL,
-    "vehicle_slots": [spec.RAW_NAME.get(c, c) for c in spec.VEHICLE_SLOTS],
-    "vehicle_sentinel": spec.VEHICLE_SENTINEL,
-    "coordinates": ["latitude", "longitude"],
-}
-
-WHITE_SPACE = "\t\n\x0b\x0c\r \x85\xa0                　"
-
-
-class IdRange(InputPartition):
-    def __init__(self, low: int, high: int):
-        self.low = low
-        self.high = high
-
-
-def _strip(arr):
-    import pyarrow.compute as pc
-
-    return pc.utf8_trim(arr, characters=WHITE_SPACE)
-
-
-def _parse_id(arr):
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    text = _strip(arr)
-    ok = pc.fill_null(pc.match_substring_regex(text, r"^[+-]?[0-9]{1,18}$"), False)
-    return pc.if_else(ok, pc.cast(pc.if_else(ok, text, pa.scalar("0")), pa.int64()), pa.scalar(None, pa.int64()))
-
-
-def _nonzero_number(arr):
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    text = _strip(arr)
-    decimal = pc.fill_null(pc.match_substring_regex(text, r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"), False)
-    special = pc.fill_null(pc.match_substring_regex(text, r"^[+-]?(nan|inf|infinity)$", ignore_case=True), False)
-    zero = pc.equal(pc.cast(pc.if_else(decimal, text, pa.scalar("1")), pa.float64()), 0.0)
-    return pc.or_(special, pc.and_(decimal, pc.invert(zero)))
-
-
-def _informative(table, slots, sentinel):
-    import pyarrow.compute as pc
-
-    out = None
-    for s in slots:
-        hit = pc.fill_null(pc.not_equal(table[s], sentinel), False)
-        out = hit if out is None else pc.or_(out, hit)
-    return out
-
-
-def serve_stored_pages(path: str, low: int, high: int, columns: list[str], where: dict):
-    """Answer one range request from stored pages: rows with low <= id < high."""
-    import pyarrow.compute as pc
-    import pyarrow.dataset as ds
-
-    needed = sorted(set(columns) | {"collision_id"} | set(where["factor_slots"]) | set(where["vehicle_slots"]) | set(where["coordinates"]))
-    table = ds.dataset(path, format="parquet").to_table(columns=needed)
-    ids = _parse_id(table["collision_id"])
-    keep = pc.fill_null(pc.and_(pc.greater_equal(ids, low), pc.less(ids, high)), False)
-    keep = pc.and_(keep, _informative(table, where["factor_slots"], where["factor_sentinel"]))
-    keep = pc.and_(keep, _informative(table, where["vehicle_slots"], where["vehicle_sentinel"]))
-    for c in where["coordinates"]:
-        keep = pc.and_(keep, _nonzero_number(table[c]))
-    return table.filter(keep).select(columns)
-
-
-class FeedRangeReader(DataSourceReader):
-    def __init__(self, options):
-        self.path = options["path"]
-        self.ranges = json.loads(options["ranges"])
-        self.columns = json.loads(options["columns"])
-        self.names = json.loads(options["names"])
-        self.where = json.loads(options["where"])
-
-    def partitions(self):
-        return [IdRange(low, high) for low, high in self.ranges]
-
-    def read(self, partition):
-        table = serve_stored_pages(self.path, partition.low, partition.high, self.columns, self.where)
-        yield from table.rename_columns(self.names).to_batches()
-
-
-class FeedRangeSource(DataSource):
-    """``spark.read.format("collistar_feed_ranges")`` over stored feed pages."""
-
-    @classmethod
-    def name(cls):
-        return "collistar_feed_ranges"
-
-    def schema(self):
-        names = json.loads(self.options["names"])
-        return ", ".join(f"`{n}` string" for n in names)
-
-    def reader(self, schema):
-        return FeedRangeReader(self.options)
-
-
-def planned_ranges(raw: DataFrame, lower: int, width: int) -> list[tuple[int, int]]:
-    """Non-empty ranges ``[b, b + width)`` at or above ``lower`` (one row per range)."""
-    ids = raw.select(parse_long("collision_id").alias("id")).where(F.col("id") >= lower)
-    starts = ids.select((F.lit(lower) + F.floor((F.col("id") - lower) / width) * width).cast("bigint").alias("b")).distinct()
-    return sorted((int(r["b"]), int(r["b"]) + width) for r in starts.collect())
 
+def write_pages(raw: DataFrame, path: str, width: int = RANGE_WIDTH) -> None:
+    """Store the records that have an integer id; ``id_range`` is the range's number, from the ids' zero."""
+    number = F.floor(parse_long("collision_id").cast("decimal(20,0)") / F.lit(width))  # exact for ids of any size
+    paged = raw.withColumn(RANGE, number.cast("bigint")).where(F.col(RANGE).isNotNull())
+    paged.repartition(RANGE).write.partitionBy(RANGE).parquet(path)
 
-def api_range_scan(spark: SparkSession, path: str, lower: int = 0, width: int = RANGE_WIDTH) -> DataFrame:
-    """Feed records with an integer id at or above ``lower`` passing the source filter.
 
-    One read per id range; each read gets the column list (the 28 source fields)
-    and the filter. The two odd vehicle slot names become the staging names.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(FeedRangeSource)
-    raw = spark.read.parquet(path)
-    ranges = planned_ranges(raw, lower, width)
-    columns = spec.SOURCE_FIELDS
-    names = spec.STAGING_COLUMNS
-    if not ranges:
-        return spark.createDataFrame([], ", ".join(f"`{n}` string" for n in names))
-    return (
-        spark.read.format(FeedRangeSource.name())
-        .option("path", path)
-        .option("ranges", json.dumps(ranges))
-        .option("columns", json.dumps(columns))
-        .option("names", json.dumps(names))
-        .option("where", json.dumps(FILTER))
-        .load()
-    )
+def read_ranges(spark: SparkSession, path: str, lower: int = 0, width: int = RANGE_WIDTH) -> DataFrame:
+    """Stored records with an id of at least ``lower`` that pass the source filter, under the staging names."""
+    pages = spark.read.schema(f"{RAW_SCHEMA.toDDL()}, {RANGE} BIGINT").parquet(path)
+    wanted = (F.col(RANGE) >= lower // width) & (parse_long("collision_id") >= lower)
+    return source_projection(pages.where(wanted & informative_slots_predicate() & valid_coordinates_predicate()))

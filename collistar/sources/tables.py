@@ -67,6 +67,33 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     )
 
 
+def new_batch_name(label: str) -> str:
+    """A batch name that no earlier delivery has used."""
+    return f"{label}-{uuid.uuid4().hex[:12]}"
+
+
+def append_new_rows(df: DataFrame, table: str, label: str) -> None:
+    """Append the distinct rows of ``df`` that ``table`` doesn't hold yet; nulls compare as equal."""
+    stored = read_batches(df.sparkSession, table, df.schema)
+    publish_batch(df.distinct().subtract(stored.select(df.columns)), table, new_batch_name(label))
+
+
+def version_numbers(spark: SparkSession, table: str) -> list[int]:
+    return sorted(int(name) for name in batch_names(spark, table) if name.isdigit())
+
+
+def publish_version(df: DataFrame, table: str) -> None:
+    """Write ``df`` as the next whole version of ``table``; earlier versions stay for their readers."""
+    publish_batch(df, table, str(max(version_numbers(df.sparkSession, table), default=0) + 1))
+
+
+def read_newest_version(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    versions = version_numbers(spark, table)
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/batch={versions[-1]}")
+
+
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as a whole new table at ``path`` and return it read back."""
     publish_batch(df, path, "0")

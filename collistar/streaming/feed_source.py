@@ -28,15 +28,24 @@ class FeedRunReader(DataSourceStreamReader):
         self.max_run = int(options["max_run"]) if options.get("max_run") else None
         self.columns = columns
 
+    def _run_numbers(self) -> list[int]:
+        """The smallest and largest run of every row group, from the files' statistics alone."""
+        import pyarrow.dataset as ds
+
+        found = []
+        for fragment in ds.dataset(self.path, format="parquet").get_fragments():
+            for i in range(fragment.metadata.num_row_groups):
+                group = fragment.metadata.row_group(i)
+                column = next(c for c in map(group.column, range(group.num_columns)) if c.path_in_schema == "fetch_batch")
+                found += [column.statistics.min, column.statistics.max] if column.statistics else []
+        return found
+
     def initialOffset(self):
-        return {"run": 0}
+        runs = self._run_numbers()
+        return {"run": min(runs, default=1) - 1}
 
     def latestOffset(self):
-        import pyarrow.dataset as ds
-        import pyarrow.compute as pc
-
-        runs = ds.dataset(self.path, format="parquet").to_table(columns=["fetch_batch"]).column("fetch_batch")
-        newest = pc.max(runs).as_py() or 0
+        newest = max(self._run_numbers(), default=0)
         if self.max_run is not None:
             newest = min(newest, self.max_run)
         return {"run": int(newest)}

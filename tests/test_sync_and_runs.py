@@ -44,7 +44,7 @@ def test_replay_loop_equals_one_pass(spark):
 
 def test_upsert_changes_and_reconciliation(spark):
     raw = runs(spark)
-    changes = sorted((r["fetch_batch"], r["collision_id"], r["action"]) for r in sync.staging_changes(raw).collect())
+    changes = sorted((r["fetch_batch"], r["collision_id"], r["action"]) for r in sync.staging_changes(stage_records(raw, by=[spec.FETCH_BATCH]).rows).collect())
     assert changes == [(1, 10, "insert"), (1, 20, "insert"), (2, 15, "insert"), (2, 25, "insert"), (3, 20, "update"), (4, 35, "insert")]
     missed = sorted(
         (r["collision_id"], r["reason"], r["fetch_batch"])
@@ -53,6 +53,41 @@ def test_upsert_changes_and_reconciliation(spark):
     assert missed == [(15, "missed", 2), (20, "stale", 3)]
 
 
+def log(changes):
+    return sorted((r["fetch_batch"], r["collision_id"], r["action"]) for r in changes.collect())
+
+
+def test_upserts_in_several_calls_equal_one(spark):
+    raw = runs(spark)
+    late = raw_frame(spark, [raw_row(collision_id="36", fetch_batch=4), raw_row(collision_id="10", fetch_batch=0, number_of_persons_injured="9")])
+    root = tempfile.mkdtemp(prefix="upsert-")
+    paths = f"{root}/staging", f"{root}/rejects"
+    assert log(sync.upsert_runs(raw.where("fetch_batch <= 2"), *paths)) == [(1, 10, "insert"), (1, 20, "insert"), (2, 15, "insert"), (2, 25, "insert")]
+    assert log(sync.upsert_runs(raw, *paths)) == [(3, 20, "update"), (4, 35, "insert")]
+    assert log(sync.upsert_runs(raw, *paths)) == []
+    assert log(sync.upsert_runs(late, *paths)) == [(4, 36, "insert")]
+    merged = {r.collision_id: (r.fetch_batch, r.number_of_persons_injured) for r in sync.read_upserted(spark, paths[0]).collect()}
+    assert merged == {10: (1, 0), 15: (2, 0), 20: (3, 3), 25: (2, 0), 35: (4, 0), 36: (4, 0)}
+    assert [r.collision_id for r in sync.read_rejects(spark, paths[1]).collect()] == ["40"]
+
+
+def test_warehouse_takes_new_runs_late_rows_and_edited_corrections(spark, small):
+    raw, root = runs(spark), tempfile.mkdtemp(prefix="warehouse-")
+    given = jobs.given_corrections(spark, small), jobs.given_label_dimensions(spark, small)
+    run = lambda rows, **options: dict(warehouse.run_warehouse(rows, *given, root, **options).collect())
+    first = run(raw.where("fetch_batch <= 3"))
+    assert (first["staging"], first["rejects"], first["fact_accidents"]) == (4, 1, 4)
+    second = run(raw)
+    assert (second["staging"], second["rejects"], second["fact_accidents"]) == (5, 1, 5)
+    more = raw.union(raw_frame(spark, [raw_row(collision_id="50", fetch_batch=4, contributing_factor_vehicle_1="Made-up cause")]))
+    stopped = run(more, stop_on_pending=True)
+    assert (stopped["staging"], stopped["fact_accidents"]) == (6, 5)
+    done = run(more)
+    assert (done["staging"], done["rejects"], done["fact_accidents"]) == (6, 1, 6)
+    fact = warehouse.Warehouse(spark, root).fact()
+    assert fact.where("collision_id = 50 AND contributing_factor1_id IS NOT NULL").count() == 1
+
+
 def test_warehouse_rerun_changes_no_count(spark, small):
     root = tempfile.mkdtemp(prefix="warehouse-")
     args = (jobs.raw_records(spark, small), jobs.given_corrections(spark, small), jobs.given_label_dimensions(spark, small), root)
