@@ -73,9 +73,9 @@ def new_batch_name(label: str) -> str:
 
 
 def append_new_rows(df: DataFrame, table: str, label: str) -> None:
-    """Append the distinct rows of ``df`` that ``table`` doesn't hold yet; nulls compare as equal."""
+    """Append the rows of ``df`` that ``table`` doesn't hold yet, as often as ``df`` has them more; nulls compare as equal."""
     stored = read_batches(df.sparkSession, table, df.schema)
-    publish_batch(df.distinct().subtract(stored.select(df.columns)), table, new_batch_name(label))
+    publish_batch(df.exceptAll(stored.select(df.columns)), table, new_batch_name(label))
 
 
 def version_numbers(spark: SparkSession, table: str) -> list[int]:
