@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from collistar.llm.text_arrays import SpanHasher, bounded_slices, raw_text
 
-PART_BYTES = 6 << 20
+PART_BYTES = 3 << 20
 DEFAULT_FILE = "byte_bpe_50k.json"
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
@@ -38,12 +38,12 @@ def vocabulary_text(path: str | None) -> str:
 def character_kinds() -> np.ndarray:
     """For each code point whether it is white space, a letter, a number or something else."""
     kinds = np.full(0x110000, OTHER, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
-        for run in regex.finditer(pattern, every):
-            a, b = ord(run[0][0]), ord(run[0][-1])
-            kinds[a : b + 1] = kind
-    kinds[0xD800:0xE000] = OTHER
+    for start in range(0, 0x110000, 0x800):  # in small parts, of which one is the surrogates
+        if start != 0xD800:
+            part = np.arange(start, start + 0x800, dtype=np.uint32).tobytes().decode("utf-32-le")
+            for kind, pattern in ((SPACE, r"\s+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+                for run in regex.finditer(pattern, part):
+                    kinds[start + run.start() : start + run.end()] = kind
     return kinds
 
 
@@ -195,10 +195,9 @@ def encode(docs: DataFrame, vocabulary: str | None = None, text: str = "text", i
     they are; a column that is called ``ids`` already is replaced.
     ``vocabulary`` is a path on the driver.
     """
-    content, docs = vocabulary_text(vocabulary), docs.drop(ids)
+    words, kinds, docs = Vocabulary(vocabulary_text(vocabulary)), character_kinds(), docs.drop(ids)
 
     def run(batches):
-        words, kinds = Vocabulary(content), character_kinds()
         for batch in bounded_slices(batches, text, PART_BYTES):
             yield pa.RecordBatch.from_arrays([*batch.columns, words.encode(batch[text], kinds)], [*batch.schema.names, ids])
 
@@ -211,10 +210,9 @@ def decode(docs: DataFrame, vocabulary: str | None = None, ids: str = "ids", tex
     Null and empty lists give an empty text, null ids and ids that the vocabulary
     lacks give nothing, and bytes that are no UTF-8 give the replacement character.
     """
-    content, docs = vocabulary_text(vocabulary), docs.drop(text)
+    token, docs = Vocabulary(vocabulary_text(vocabulary)).bytes, docs.drop(text)
 
     def run(batches):
-        token = Vocabulary(content).bytes
         size = np.zeros(max(token) + 2, np.int64)  # the last is that of unknown ids
         for i, x in token.items():
             size[i] = len(x)
