@@ -152,15 +152,18 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text",
     taken as one document and lose the same lines.
     """
 
-    @F.pandas_udf("string")
-    def without(texts: pd.Series, places: pd.Series) -> pd.Series:
-        def one(x, drop):
-            drop = set(drop.tolist())
-            return "\n".join(line for i, line in enumerate(x.split("\n")) if i not in drop)
+    def without(x: str | None, places: list[int] | None) -> str | None:
+        if x is None or not places:
+            return x
+        drop = set(places)
+        return "\n".join(line for i, line in enumerate(x.split("\n")) if i not in drop)
 
-        return pd.Series([x if x is None or drop is None else one(x, drop) for x, drop in zip(texts, places)], dtype=object)
+    def run(batches):
+        for batch in bounded_slices(batches, text):
+            kept = pa.array([without(x.as_py(), y.as_py()) for x, y in zip(batch[text], batch["_places"])], pa.string())
+            yield batch.set_column(batch.schema.get_field_index(text), text, kept)
 
     found = repeated_lines(docs, id, text, min_words).select(F.col(id).alias("_id"), F.col("places").alias("_places"))
-    joined = docs.join(found, F.col(id) == F.col("_id"), "left")
-    changed = joined.withColumn(text, F.when(F.col("_places").isNull(), F.col(text)).otherwise(without(text, "_places")))
+    joined = docs.join(found, F.col(id) == F.col("_id"), "left").drop("_id")
+    changed = joined.mapInArrow(run, joined.schema)
     return changed.where(F.col("_places").isNull() | F.col(text).rlike(r"[^\x00-\x20]")).select(docs.columns)

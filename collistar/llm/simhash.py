@@ -6,12 +6,13 @@ from functools import reduce
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from collistar.llm.components import connected_components
+from collistar.llm.text_arrays import bounded_slices
 from collistar.sources.tables import materialize
 
 SEED = 42
@@ -40,23 +41,24 @@ def _fingerprint(text: str | None, size: int) -> int:
     return int(np.packbits(2 * ones > len(hashes)).view(">i8")[0])
 
 
-def fingerprint(text, shingle: int = 3):
-    """The 64-bit SimHash of a text column, as a long.
+def fingerprints(docs: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3) -> DataFrame:
+    """``id`` and ``fingerprint``, the 64-bit SimHash of ``text`` as a long, of every row.
 
     Words are runs without ASCII white space, A-Z lowered. Each run of ``shingle``
     words, repeats included, votes with its XXH64 hash; a text of fewer words
     votes as a whole, and one without words (or null) has fingerprint 0.
     """
 
-    @F.pandas_udf("long")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([_fingerprint(x, shingle) for x in texts], dtype="int64")
+    def run(batches):
+        for batch in bounded_slices(batches, text):
+            found = [_fingerprint(x.as_py(), shingle) for x in batch[text]]
+            yield pa.RecordBatch.from_arrays([batch[id], pa.array(found, pa.int64())], [id, "fingerprint"])
 
-    return of(text)
+    return docs.select(id, text).mapInArrow(run, f"`{id}` {docs.schema[id].dataType.simpleString()}, fingerprint long")
 
 
-def as_hex(fingerprints):
-    return F.lpad(F.lower(F.hex(fingerprints)), 16, "0")
+def as_hex(column):
+    return F.lpad(F.lower(F.hex(column)), 16, "0")
 
 
 def _pivots() -> list[int]:
@@ -104,7 +106,7 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", shi
     Rows with a null id take part; only a group without any other id has a null
     ``component_id``.
     """
-    prints = materialize(docs.select(F.col(id), fingerprint(F.col(text), shingle).alias("fingerprint")), "fingerprints")
+    prints = materialize(fingerprints(docs, id, text, shingle), "fingerprints")
     own = prints.groupBy("fingerprint").agg(F.min(id).alias("least"))
     linked = connected_components(close_pairs(prints, bits)).withColumnRenamed("node", "fingerprint")
     classes = own.join(linked, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
