@@ -144,11 +144,16 @@ def grade_documents(docs: DataFrame, model: GradeModel | None, text: str = "text
     return docs.mapInArrow(run, ", ".join([*fields, "expected_grade double", "p_top double"]))
 
 
-def graded(docs: DataFrame, labels: DataFrame, id: str = "doc_id") -> DataFrame:
-    """Rated documents: grade 0 for toxic ones, 1 for others of poor quality, 2 for good ones."""
+def graded(docs: DataFrame, labels: DataFrame, id: str = "doc_id", max_rows: int = 8_000) -> DataFrame:
+    """Rated documents: grade 0 for toxic ones, 1 for others of poor quality, 2 for good ones.
+
+    Takes the ``max_rows`` ratings whose ids have the smallest hashes. As they are
+    few, they go to the documents, whose texts stay where they are.
+    """
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
     rated = labels.select(F.col(id).alias("_id"), grade.alias("grade")).where("grade IS NOT NULL")
-    return docs.join(rated, F.col(id) == F.col("_id")).select("text", "grade")
+    rated = rated.orderBy(F.xxhash64("_id"), "_id", "grade").limit(max_rows)
+    return docs.join(F.broadcast(rated), F.col(id) == F.col("_id")).select("text", "grade")
 
 
 def select_good(docs: DataFrame, labels: DataFrame, id: str = "doc_id", least: float = 0.5, **options) -> DataFrame:
