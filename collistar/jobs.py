@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collistar.operators import cleaning, corrections, joins, olap, quality, reports, sketches, versions
+from collistar.operators import cleaning, corrections, joins, olap, places, quality, reports, review, sketches, versions
 from collistar.operators.corrections import GROUP, long_form
 from collistar.operators.dimensions import address_dimension as _address_dimension
 from collistar.operators.dimensions import coordinate_dimension as _coordinate_dimension
@@ -29,6 +29,7 @@ from collistar.session import new_work_dir
 from collistar.sources import feed, tables
 from collistar.sources.corrections_csv import read_correction_tables, write_correction_tables
 from collistar.sources.tables import materialize
+from collistar.sources.typed_csv import unemployment_by_region as _unemployment_by_region
 from collistar.sources.raw import read_raw_records, read_table
 
 # The heatmap panel shows the month before this date (February 2020, a leap month).
@@ -205,6 +206,34 @@ def pending_corrections(spark, sf_dir):
     return corrections.pending_corrections(given_corrections(spark, sf_dir), vocab)
 
 
+def corrections_history(spark, sf_dir):
+    return review.corrections_history(read_table(spark, sf_dir, "correction_versions"))
+
+
+def correction_impact(spark, sf_dir):
+    saved = read_table(spark, sf_dir, "correction_versions")
+    return review.correction_impact(staging(spark, sf_dir), given_corrections(spark, sf_dir), saved)
+
+
+def suggest_corrections(spark, sf_dir):
+    return review.suggest_corrections(staging(spark, sf_dir), given_corrections(spark, sf_dir))
+
+
+# Places and regions.
+
+
+def crash_hotspots(spark, sf_dir):
+    return places.crash_hotspots(staged_table(spark, sf_dir))
+
+
+def infer_missing_boroughs(spark, sf_dir):
+    return places.infer_missing_boroughs(staged_table(spark, sf_dir))
+
+
+def unemployment_by_region(spark, sf_dir):
+    return _unemployment_by_region(read_table(spark, sf_dir, "unemployment_counts"))
+
+
 # Dimensions, keys and the fact.
 
 
@@ -905,3 +934,76 @@ UNION ALL SELECT 'dim_timestamps', count(DISTINCT timestamp_id) FROM fact
 UNION ALL SELECT 'dim_addresses', count(DISTINCT address_id) FROM fact
 UNION ALL SELECT 'dim_coordinates', count(DISTINCT coordinate_id) FROM fact
 UNION ALL SELECT 'fact_accidents', count(*) FROM fact"""
+
+CORRECTIONS_HISTORY_SQL = """WITH lines AS (
+  SELECT slot_group AS g, version AS v, original AS o, nullif(corrected, '') AS c,
+         row_number() OVER (PARTITION BY slot_group, version, original ORDER BY entry_id) AS n FROM correction_versions),
+steps AS (SELECT g, v, lag(v) OVER (PARTITION BY g ORDER BY v) AS before FROM (SELECT DISTINCT g, v FROM lines)),
+new AS (SELECT g, v, o, n, c FROM lines),
+old AS (SELECT g, steps.v, o, n, c FROM steps JOIN (SELECT g, v AS before, o, n, c FROM lines) USING (g, before)),
+changes AS (
+  SELECT new.g, new.v, new.o, new.n, 'added' AS change, NULL AS oc, new.c AS nc FROM new
+  WHERE NOT EXISTS (SELECT 1 FROM old WHERE old.g = new.g AND old.v = new.v AND old.n = new.n AND old.o IS NOT DISTINCT FROM new.o)
+  UNION ALL SELECT old.g, old.v, old.o, old.n, 'removed', old.c, NULL FROM old
+  WHERE NOT EXISTS (SELECT 1 FROM new WHERE old.g = new.g AND old.v = new.v AND old.n = new.n AND old.o IS NOT DISTINCT FROM new.o)
+  UNION ALL SELECT old.g, old.v, old.o, old.n, 'changed', old.c, new.c FROM old JOIN new
+    ON old.g = new.g AND old.v = new.v AND old.n = new.n AND old.o IS NOT DISTINCT FROM new.o
+  WHERE old.c IS DISTINCT FROM new.c)
+SELECT * FROM changes
+UNION ALL SELECT g, v, NULL, 0, 'none', NULL, NULL FROM steps
+WHERE NOT EXISTS (SELECT 1 FROM changes WHERE changes.g = steps.g AND changes.v = steps.v)"""
+
+_SLOTS_BY_ACCIDENT = " UNION ALL ".join(
+    f"SELECT collision_id, '{g}' AS g, {c} AS v FROM staging WHERE {c} <> ''" for g, cols in _spec.GROUPS.items() for c in cols
+)
+
+CORRECTION_IMPACT_SQL = f"""WITH {_STAGING}, {_GIVEN},
+reviewed AS (SELECT slot_group AS g, entry_id, original, corrected FROM correction_versions c
+           WHERE version = (SELECT max(version) FROM correction_versions m WHERE m.slot_group = c.slot_group)),
+new_labels AS (SELECT g, original, coalesce(nullif(corrected, ''), original) AS label FROM
+               (SELECT *, row_number() OVER (PARTITION BY g, original ORDER BY entry_id) AS rn FROM reviewed) WHERE rn = 1),
+used AS ({_SLOTS_BY_ACCIDENT}),
+both_labels AS (SELECT u.collision_id, u.g, coalesce(d.label, u.v) AS old_label, coalesce(n.label, u.v) AS new_label
+                FROM used u LEFT JOIN deciding d ON d.g = u.g AND d.original = u.v
+                LEFT JOIN new_labels n ON n.g = u.g AND n.original = u.v WHERE u.g IN (SELECT g FROM reviewed))
+SELECT g AS slot_group, old_label, new_label, count(*)::BIGINT AS slots, count(DISTINCT collision_id)::BIGINT AS accidents
+FROM both_labels WHERE old_label <> new_label GROUP BY ALL"""
+
+_LAT = "(coordinate_id // 2000000000 - 1000000000)"
+_LON = "(coordinate_id % 2000000000 - 1000000000)"
+
+CRASH_HOTSPOTS_SQL = f"""{_WITH_STAR.replace("WITH", "WITH RECURSIVE", 1)},
+cells AS (SELECT floor({_LAT} / 10000)::BIGINT AS s, floor({_LON} / 10000)::BIGINT AS w, count(*) AS n,
+                 sum(n_injured) AS injured, sum(n_killed) AS killed FROM fact WHERE coordinate_id IS NOT NULL GROUP BY 1, 2),
+hot AS (SELECT * FROM cells WHERE n * (SELECT count(*) FROM cells) >= 2 * (SELECT sum(n) FROM cells)),
+reach AS (SELECT s, w, s AS rs, w AS rw FROM hot
+          UNION SELECT h.s, h.w, r.rs, r.rw FROM reach r JOIN hot h ON abs(h.s - r.s) <= 1 AND abs(h.w - r.w) <= 1),
+areas AS (SELECT s, w, min(row(rs, rw)) AS area FROM reach GROUP BY s, w)
+SELECT CAST(area[1] / 100 AS DECIMAL(6,2)) AS south, CAST(area[2] / 100 AS DECIMAL(6,2)) AS west, count(*)::BIGINT AS cells,
+       sum(n)::BIGINT AS accidents, sum(injured)::BIGINT AS injured, sum(killed)::BIGINT AS killed
+FROM hot JOIN areas USING (s, w) GROUP BY area"""
+
+
+def _votes(key: str) -> str:
+    return (
+        f"(SELECT {key}, b FROM places WHERE b <> '' AND {key} IS NOT NULL GROUP BY {key}, b "
+        f"QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY count(*) DESC, b) = 1)"
+    )
+
+
+INFER_MISSING_BOROUGHS_SQL = f"""{_WITH_STAR},
+places AS (SELECT collision_id, upper(borough) AS b, nullif(zip_text, '-1') AS z,
+                  CASE WHEN coordinate_id IS NOT NULL THEN floor({_LAT} / 1000) || '/' || floor({_LON} / 1000) END AS c FROM fact)
+SELECT p.collision_id, coalesce(vz.b, vc.b) AS borough,
+       CASE WHEN vz.b IS NOT NULL THEN 'zip' WHEN vc.b IS NOT NULL THEN 'position' ELSE 'none' END AS source
+FROM places p LEFT JOIN {_votes("z")} vz ON vz.z = p.z LEFT JOIN {_votes("c")} vc ON vc.c = p.c WHERE p.b = ''"""
+
+UNEMPLOYMENT_BY_REGION_SQL = f"""WITH typed AS (
+  SELECT CASE WHEN regexp_full_match(month, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(month AS DATE) END AS day, rgs_code,
+         {", ".join(f"{_d.parse_int(c, None)} AS {c}" for c in ("stock_at_date", "entry_in_month", "exit_in_month"))}
+  FROM (SELECT DISTINCT * FROM unemployment_counts)),
+months AS (SELECT CAST(date_trunc('month', day) AS DATE) AS month, rgs_code, sum(stock_at_date)::BIGINT AS stock,
+                  sum(entry_in_month)::BIGINT AS entries, sum(exit_in_month)::BIGINT AS exits
+           FROM typed WHERE day IS NOT NULL GROUP BY 1, 2)
+SELECT m.*, m.stock - b.stock AS stock_change FROM months m
+LEFT JOIN months b ON b.rgs_code IS NOT DISTINCT FROM m.rgs_code AND b.month + INTERVAL 1 YEAR = m.month"""

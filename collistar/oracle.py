@@ -73,4 +73,9 @@ ORACLE_SQL: dict[str, str] = {
     "corrections_write": jobs.CORRECTIONS_WRITE_SQL,
     "refresh_corrections": jobs.REFRESH_CORRECTIONS_SQL,
     "run_warehouse": jobs.RUN_WAREHOUSE_SQL,
+    "corrections_history": jobs.CORRECTIONS_HISTORY_SQL,
+    "correction_impact": jobs.CORRECTION_IMPACT_SQL,
+    "crash_hotspots": jobs.CRASH_HOTSPOTS_SQL,
+    "infer_missing_boroughs": jobs.INFER_MISSING_BOROUGHS_SQL,
+    "unemployment_by_region": jobs.UNEMPLOYMENT_BY_REGION_SQL,
 }

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from collistar.functions import parse_bool, parse_int, parse_iso_date
@@ -65,18 +65,34 @@ def type_unemployment(rows: DataFrame) -> DataFrame:
     """
     order = [F.col(c).asc_nulls_first() for c in UNEMPLOYMENT_COLUMNS]
     numbered = consecutive_keys(rows, order, "id")
-    return numbered.select(
-        "id",
+    return numbered.select("id", *_typed_columns())
+
+
+def _typed_columns() -> list[Column]:
+    return [
         parse_iso_date("month").alias("month"),
-        "rgs_code",
-        "rgs_name",
-        "gender",
-        "age_group",
-        "nationality",
+        *[F.col(c) for c in ("rgs_code", "rgs_name", "gender", "age_group", "nationality")],
         parse_bool("employment_promise").alias("employment_promise"),
         parse_bool("health_restrictions").alias("health_restrictions"),
         *[parse_int(c, None).alias(c) for c in ("stock_at_date", "entry_in_month", "exit_in_month")],
+    ]
+
+
+def unemployment_by_region(rows: DataFrame) -> DataFrame:
+    """Registered unemployed, entries and exits per month and regional office.
+
+    ``rows`` are the untyped lines; repeated lines count once, lines without a
+    valid month not at all. A sum without any count is null. ``stock_change`` is
+    the change of ``stock`` over twelve months, null where either is missing.
+    """
+    typed = rows.select(*UNEMPLOYMENT_COLUMNS).distinct().select(*_typed_columns()).where(F.col("month").isNotNull())
+    months = typed.groupBy(F.trunc("month", "month").alias("month"), "rgs_code").agg(
+        F.sum("stock_at_date").alias("stock"),
+        F.sum("entry_in_month").alias("entries"),
+        F.sum("exit_in_month").alias("exits"),
     )
+    year_before = Window.partitionBy("rgs_code").orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-12, -12)
+    return months.withColumn("stock_change", F.col("stock") - F.max("stock").over(year_before))
 
 
 def load_unemployment_csv(
