@@ -1,4 +1,4 @@
-"""Repeated lines: documents that share lines are aligned, and the later one loses the common blocks."""
+"""Repeated lines: documents that share lines are aligned, and the later one loses what they share."""
 
 from __future__ import annotations
 
@@ -14,12 +14,18 @@ from pyspark.sql import functions as F
 from collistar.llm.text_arrays import SpanHasher, bounded_slices, raw_text
 
 
-def line_places(docs: DataFrame, id: str, text: str) -> DataFrame:
-    """One row per document and distinct line that has a visible character.
+#: Characters that don't show; a line of nothing else is blank.
+BLANK = "".join(map(chr, range(33)))
 
-    ``line`` is the hash of the line without white space at its ends, ``places``
-    the numbers of the lines that read so (from 0, blank lines included) and
-    ``n_words`` its words.
+
+def line_runs(docs: DataFrame, id: str, text: str, min_words: int) -> DataFrame:
+    """One row per document and distinct shortest run of neighbouring lines that has ``min_words`` words.
+
+    From each line such a run goes forward, and another one back, so that any
+    longer stretch of lines is made up of them. Blank lines, and white space at
+    the ends of lines, are passed over. ``run`` is the hash of the lines, ``n_lines``
+    their number, and ``places`` has the number of the first one (from 0, blank
+    lines not counted) wherever the document has the run.
     """
 
     def run(batches):
@@ -32,25 +38,34 @@ def line_places(docs: DataFrame, id: str, text: str) -> DataFrame:
             start = np.union1d(offsets[:-1][offsets[:-1] < offsets[1:]], np.flatnonzero(data == 10) + 1)
             start = start[(start < n)]
             end = np.append(start[1:], n)
-            doc = np.searchsorted(offsets, start, "right") - 1
-            place = np.arange(len(start)) - np.searchsorted(start, offsets[:-1])[doc]
             seen = np.flatnonzero(~blank[:n])
             first, last = np.searchsorted(seen, start), np.searchsorted(seen, end)
             full = first < last
-            doc, place, first, last = doc[full], place[full], seen[first[full]], seen[last[full] - 1] + 1
+            begin, first, last = start[full], seen[first[full]], seen[last[full] - 1] + 1
+            line = SpanHasher(data)(first, last)
             words = np.concatenate([[0], np.cumsum(~blank[:n] & (blank[1:] | edge[1:]))])
-            line = SpanHasher(data)(first, last).view(np.int64)
-            order = np.lexsort((place, line, doc))
-            doc, line, place, count = doc[order], line[order], place[order], (words[last] - words[first])[order]
-            new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (line[1:] != line[:-1]))[: len(doc)])
+            words = np.concatenate([[0], np.cumsum(words[last] - words[first])])
+            begins = np.searchsorted(begin, offsets)  # the lines of text r are begins[r]:begins[r + 1]
+            at = np.arange(len(line) + 1)
+            ahead = np.stack([at, np.searchsorted(words, words + min_words)], axis=1)
+            back = np.stack([np.searchsorted(words, words - min_words, "right") - 1, at], axis=1)
+            runs = np.concatenate([ahead, back])
+            runs = np.unique(runs[(runs[:, 0] >= 0) & (runs[:, 0] < runs[:, 1]) & (runs[:, 1] <= len(line))], axis=0)
+            doc = np.searchsorted(begins, runs[:, 0], "right") - 1
+            inside = runs[:, 1] <= begins[doc + 1]
+            (a, z), doc = runs[inside].T, doc[inside]
+            key = SpanHasher(line)(a, z).view(np.int64)
+            order = np.lexsort((a, key, doc))
+            doc, key, place, count = doc[order], key[order], (a - begins[doc])[order], (z - a)[order]
+            new = np.flatnonzero(np.append(True, (doc[1:] != doc[:-1]) | (key[1:] != key[:-1]))[: len(doc)])
             places = pa.ListArray.from_arrays(pa.array(np.append(new, len(doc)).astype(np.int32)), pa.array(place.astype(np.int32)))
             yield pa.RecordBatch.from_arrays(
-                [batch[id].take(pa.array(doc[new])), pa.array(line[new]), places, pa.array(count[new].astype(np.int32))],
-                ["doc", "line", "places", "n_words"],
+                [batch[id].take(pa.array(doc[new])), pa.array(key[new]), places, pa.array(count[new].astype(np.int32))],
+                ["doc", "run", "places", "n_lines"],
             )
 
     kind = docs.schema[id].dataType.simpleString()
-    return docs.where(F.col(id).isNotNull()).select(id, text).mapInArrow(run, f"doc {kind}, line long, places array<int>, n_words int")
+    return docs.where(F.col(id).isNotNull()).select(id, text).mapInArrow(run, f"doc {kind}, run long, places array<int>, n_lines int")
 
 
 def _longest_rising(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -96,49 +111,52 @@ def patience_matches(a: list[tuple[int, int]], b: list[tuple[int, int]]) -> list
     return sorted(out)
 
 
-def _common_blocks(shared, min_words: int) -> list[int]:
-    """Places in the later document of the aligned blocks that have ``min_words`` words."""
+def _repeated_places(shared) -> list[int]:
+    """Places in the later document of the lines that the runs shared by a pair cover.
+
+    Runs that keep their order are aligned; those that cross are then paired one
+    by one, so that a run stays only as often as the later document has it more.
+    """
     earlier = sorted((int(p), i) for i, x in enumerate(shared) for p in x["before"])
     later = sorted((int(p), i) for i, x in enumerate(shared) for p in x["places"])
-    words = {p: shared[i]["n_words"] for p, i in later}
-    out, block, last = [], [], None
-    for p, q in [*patience_matches(earlier, later), (None, None)]:
-        if block and (p is None or (p - 1, q - 1) != last):
-            if sum(words[x] for x in block) >= min_words:
-                out += block
-            block = []
-        block.append(q)
-        last = (p, q)
-    return out
+    matches = patience_matches([(n, i) for n, (_, i) in enumerate(earlier)], [(n, i) for n, (_, i) in enumerate(later)])
+    found = {n for _, n in matches}
+    left = Counter(i for _, i in earlier)
+    left.subtract(later[n][1] for n in found)
+    for n, (_, i) in enumerate(later):
+        if n not in found and left[i] > 0:
+            left[i] -= 1
+            found.add(n)
+    return sorted({later[n][0] + k for n in found for k in range(shared[later[n][1]]["n_lines"])})
 
 
 def repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text", min_words: int = 5) -> DataFrame:
     """The lines that a document repeats from earlier ones (those of smaller id).
 
-    Returns ``id``, ``places`` (numbers of the lines to delete, from 0) and
-    ``sources`` (ids of the documents that keep them), for documents that have
-    such lines.
-
-    Every line that several documents hold proposes to align each of them with
-    the earliest holder. So a document has at most as many partners as lines,
-    however common a line is, and no line is too frequent to count. The lines
-    that a document shares with one partner are aligned by patience diff, whose
-    anchors are the lines that are rare in the pair: they occur once in either
-    document. Of what is aligned, runs of neighbouring lines that have
-    ``min_words`` words together count.
+    Returns ``id``, ``places`` (numbers of the lines to delete, from 0, blank lines
+    not counted) and ``sources`` (ids of the documents that have them), for
+    documents that have such lines.
+
+    Lines count if they stand in a run of neighbouring lines that has ``min_words``
+    words together and that an earlier document has as well. Every shortest run of
+    that kind proposes to align each of its holders with the earliest one. So a
+    document has at most two partners a line, however common a line is, no run is
+    too frequent to count, and none is missed because its lines have different
+    earliest holders. What a document shares with one partner is aligned by
+    patience diff, whose anchors are the runs that occur once in either document.
     """
-    lines = line_places(docs, id, text)
-    holders = lines.groupBy("line").agg(F.min(F.struct("doc", "places")).alias("first"), F.max("doc").alias("last"))
-    holders = holders.where("first.doc < last").select("line", F.col("first.doc").alias("source"), F.col("first.places").alias("before"))
-    pairs = lines.join(holders, "line").where("doc > source").groupBy("doc", "source").agg(
-        F.collect_list(F.struct("before", "places", "n_words")).alias("shared")
+    runs = line_runs(docs, id, text, min_words)
+    holders = runs.groupBy("run").agg(F.min(F.struct("doc", "places")).alias("first"), F.max("doc").alias("last"))
+    holders = holders.where("first.doc < last").select("run", F.col("first.doc").alias("source"), F.col("first.places").alias("before"))
+    pairs = runs.join(holders, "run").where("doc > source").groupBy("doc", "source").agg(
+        F.collect_list(F.struct("before", "places", "n_lines")).alias("shared")
     )
 
     @F.pandas_udf("array<int>")
-    def blocks(shared: pd.Series) -> pd.Series:
-        return shared.map(lambda x: _common_blocks(x, min_words))
+    def repeated(shared: pd.Series) -> pd.Series:
+        return shared.map(_repeated_places)
 
-    found = pairs.select("doc", "source", blocks("shared").alias("places")).where(F.size("places") > 0)
+    found = pairs.select("doc", "source", repeated("shared").alias("places"))
     return found.groupBy(F.col("doc").alias(id)).agg(
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"), F.array_sort(F.collect_set("source")).alias("sources")
     )
@@ -155,8 +173,13 @@ def drop_repeated_lines(docs: DataFrame, id: str = "doc_id", text: str = "text",
     def without(x: str | None, places: list[int] | None) -> str | None:
         if x is None or not places:
             return x
-        drop = set(places)
-        return "\n".join(line for i, line in enumerate(x.split("\n")) if i not in drop)
+        drop, seen, kept = set(places), -1, []
+        for line in x.split("\n"):
+            full = bool(line.strip(BLANK))
+            seen += full
+            if not full or seen not in drop:
+                kept.append(line)
+        return "\n".join(kept)
 
     def run(batches):
         for batch in bounded_slices(batches, text):

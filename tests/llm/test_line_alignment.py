@@ -32,6 +32,19 @@ def test_very_common_line_stays_in_the_first_document_alone(spark):
     assert got == {1: texts[0], **{i + 1: f"own words of document number {i}" for i in range(1, 300)}}
 
 
+def test_lines_in_another_order_than_in_their_first_document_go(spark):
+    rng = random.Random(2)
+    a, b, c, d = (sentence(rng, 12) for _ in range(4))
+    assert kept(documents(spark, [f"{a}\n{b}\n{c}", f"{c}\n{b}\n{d}\n{a}", f"{b}\n{a}"])) == {1: f"{a}\n{b}\n{c}", 2: d}
+
+
+def test_copy_goes_though_its_short_lines_have_other_first_documents(spark):
+    copy = "one two\n\nthree four\nfive six\na line that is long enough alone\nseven"
+    others = ["five six\nwords of the first text alone", "three four\nother words of the second text", "seven\none two\nmore in the third one"]
+    got = kept(documents(spark, [*others, copy, f"own words at the start here\n{copy}", copy]))
+    assert got == {**dict(enumerate([*others, copy], 1)), 5: "own words at the start here\n"}
+
+
 def test_crossing_lines_are_not_aligned():
     a = [(i, x) for i, x in enumerate("pqrst")]
     assert line_alignment.patience_matches(a, [(0, "t"), (1, "q"), (2, "r"), (3, "s"), (4, "p")]) == [(1, 1), (2, 2), (3, 3)]
