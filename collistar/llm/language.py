@@ -74,19 +74,28 @@ def forward_backward(emissions: np.ndarray, length: np.ndarray, changes: np.ndar
     return found * inside[:, :, None], (pair * inside[:, 1:, None, None]).sum(axis=(0, 1))
 
 
-def fit_language(known: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 3_000, max_chars: int = 4_000, epochs: int = 6, seed: int = 5) -> LanguageModel | None:
-    """Learns from up to ``max_chars`` characters of at most ``max_rows`` rows, those with the smallest text hashes of their language.
+def _different_texts(rows: DataFrame, n: int) -> DataFrame:
+    """The ``n`` different texts with the smallest hashes; only hashes are compared among all rows."""
+    smallest = rows.select("hash").distinct().orderBy("hash").limit(n)
+    return rows.join(F.broadcast(smallest), "hash").groupBy("hash").agg(F.min("text").alias("text")).orderBy("hash").select("text")
+
+
+def fit_language(known: DataFrame, text: str = "text", lang: str = "lang", max_rows: int = 3_000, epochs: int = 6, seed: int = 5) -> LanguageModel | None:
+    """Learns from at most ``max_rows`` different texts, those with the smallest hashes of their language.
+
+    Copies count once, so that the words of a text with many copies don't pass as
+    words of many texts, nor keep other texts out.
 
     A row's language is taken as that of its words. So that changes of language
     are learned as well, half of the chains are put together from two texts.
     Rows with a null text or language are left out; without any there is no model.
     """
-    rows = known.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
+    rows = known.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL").withColumn("hash", F.xxhash64("text"))
     languages = [r.lang for r in rows.select("lang").distinct().orderBy("lang").collect()]
     if not languages:
         return None
     share = max(1, max_rows // len(languages))
-    held = [rows.where(F.col("lang") == x).orderBy(F.xxhash64("text")).limit(share).select(F.substring("text", 1, max_chars).alias("text")).toArrow() for x in languages]
+    held = [_different_texts(rows.where(F.col("lang") == x), share).toArrow() for x in languages]
     truth = np.repeat(np.arange(len(languages)), [t.num_rows for t in held])
     words = split_words(pa.concat_tables(held)["text"].combine_chunks())
     own = SpanHasher(words.data)(words.start, words.end)

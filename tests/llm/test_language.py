@@ -47,6 +47,13 @@ def test_held_out_documents_and_mixed_text(spark, data_root):
     assert language.identify_language(odd.limit(0), model).count() == 0
 
 
+def test_copies_count_once_and_long_texts_are_learned_whole(spark):
+    copies = documents(spark, [f"common own{i}" for i in range(10) for _ in range(10)])
+    assert len(language.fit_language(copies, max_rows=10).lexicon) == 1
+    long = documents(spark, ["a " * 3_000 + f"later own{i}" for i in range(5)])
+    assert len(language.fit_language(long).lexicon) == 2
+
+
 def test_nothing_to_learn_from(spark):
     docs = documents(spark, ["text"]).withColumn("lang", F.lit(None).cast("string"))
     assert language.fit_language(docs) is None
