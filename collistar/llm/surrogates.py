@@ -32,7 +32,9 @@ _group = lambda names: "|".join(map(re.escape, names))
 ENTITIES = re.compile(
     rf"""
     (?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
-    |(?P<secret>(?<=password=)[^\s"']+|(?<=password:)[^\s"']+|\bAKIA[0-9A-Z]{{16}}\b|\b[0-9a-f]{{32,}}\b|(?<=token\ =\ ")[^"]+)
+    |(?i:password)["']?\ *[=:]{{1,2}}\ *["']?(?P<password>[^\s"']*[^\W_][^\s"']*)
+    |(?i:token)["']?\ *[=:]{{1,2}}\ *"(?P<token>[^"]*[^\W_][^"]*)
+    |(?P<secret>\bAKIA[0-9A-Z]{{16}}\b|\b[0-9a-fA-F]{{32,}}\b)
     |(?P<ip>(?<![\d.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\d.]*\d))
     |(?P<account>\b[A-Z]{{2}}\d{{2}}(?:\ ?[0-9A-Z]{{4}}){{3,7}}(?:\ ?[0-9A-Z]{{1,3}})?\b)
     |(?P<number>(?<![\w+])(?<!\d[.,])\d(?:[ -]?\d){{12,18}}(?!\w|[.,]\d))
@@ -43,7 +45,7 @@ ENTITIES = re.compile(
 )
 
 #: What every entity has within its first run of characters without white space.
-ANCHOR = re.compile(rf"[0-9]+|@|password|AKIA|(?:{_group(sum([*TITLES.values(), *GIVEN.values()], []))})(?=[. ])")
+ANCHOR = re.compile(rf"[0-9]+|@|(?i:password|token)|AKIA|(?:{_group(sum([*TITLES.values(), *GIVEN.values()], []))})(?=[. ])")
 RUN_START = re.compile(r"\s")
 
 
@@ -54,18 +56,22 @@ def _entity_matches(text: str) -> Iterator[re.Match]:
             continue
         for blank in RUN_START.finditer(text, run, anchor.start()):
             run = blank.end()
-        starts = range(max(at, run), anchor.end()) if not anchor[0][0].isalpha() or anchor[0] == "password" else [anchor.start()]
+        word = anchor[0][0].isalpha()
+        starts = [anchor.start()] if word else range(max(at, run), anchor.end())
         found = next(filter(None, (ENTITIES.match(text, i) for i in starts)), None)
-        at = found.end() if found else anchor.end()
         if found:
+            at = found.end()
             yield found
+        elif not word:
+            at = anchor.end()
 
 
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """Start, end, kind and value of the personal data in a text; of a name, its parts."""
     for m in _entity_matches(text):
         if m.lastgroup != "last" and m["name"] is None:
-            yield m.start(), m.end(), m.lastgroup, m[0]
+            kind = "secret" if m.lastgroup in ("password", "token") else m.lastgroup
+            yield *m.span(m.lastgroup), kind, m[m.lastgroup]
             continue
         if not m["last"][0].isupper():
             continue
@@ -95,9 +101,12 @@ def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
         return name + next((x for x in ("ова", "ов", "ина", "ин") if script == "cyrillic" and value.endswith(x)), "")
     if kind == "ip":
         return ".".join(str(pick(range(1, 255))) for _ in range(4))
-    keep = value.rfind(".") if kind == "email" else len(re.match(r"\+\d{1,3}(?=\D)|AKIA|[A-Z]{2}(?=\d)|", value)[0])
+    if kind == "secret":  # a short one has few others of its length
+        value += "0" * (attempt // 8)
+    prefix = "AKIA|" if kind == "secret" else r"\+\d{1,3}(?=\D)|[A-Z]{2}(?=\d)|"
+    keep = value.rfind(".") if kind == "email" else len(re.match(prefix, value)[0])
     fixed = range(keep, len(value)) if kind == "email" else range(keep)
-    hexadecimal = re.fullmatch("[0-9a-f]+", value) and kind == "secret"
+    hexadecimal = re.fullmatch("[0-9a-fA-F]+", value) and kind == "secret"
     out = []
     for i, x in enumerate(value):
         if i % 100 == 99:
@@ -105,7 +114,7 @@ def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
         if i in fixed or not x.isalnum():
             out.append(x)
         elif hexadecimal:
-            out.append(pick("0123456789abcdef"))
+            out.append(pick("0123456789ABCDEF" if x.isupper() or value.isupper() else "0123456789abcdef"))
         elif x.isdigit():
             out.append(pick("123456789" if x != "0" else "0123456789"))
         else:
@@ -138,7 +147,12 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
 
 
 def replace_personal_data(docs: DataFrame, key: str, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with every e-mail address, phone, card, account and IP number, password, key and name in ``text`` replaced.
+    """``docs`` with the e-mail addresses, phone, card, account and IP numbers, passwords, keys and names in ``text`` replaced.
+
+    Passwords are what follows ``password`` and ``=`` or ``:``; keys are quoted
+    values of a ``token``, access key ids and long hexadecimal numbers. Names are
+    surnames after a title in ``TITLES`` or a given name in ``GIVEN``, and that
+    given name; other names stay.
 
     Surrogates keep the format: digits stay digits, letters letters of their case,
     given names their gender and script, and separators their place. Null texts
