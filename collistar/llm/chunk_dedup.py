@@ -1,100 +1,131 @@
-"""Repeated passages, found as content-defined chunks that occur more than once."""
+"""Repeated passages: content-defined marks find the candidates, runs of words settle them."""
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from collistar.llm.text_arrays import SpanHasher, bounded_slices, mix, raw_text
-
-#: A random number for each byte; the rolling hash adds those of the last bytes, shifted by their age.
-GEAR = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
-MEMORY_STEPS = 4  # the hash covers the last 2**4 bytes
-
+from collistar.llm.text_arrays import SpanHasher, bounded_slices, raw_text
 
-def gear_hashes(data: np.ndarray, age: np.ndarray) -> np.ndarray:
-    """The gear hash at every byte; ``age`` is a byte's distance from the start of its text."""
-    h = GEAR[data]
-    for step in range(MEMORY_STEPS):
-        back = 1 << step
-        shifted = h[:-back] << np.uint64(back)
-        h = h.copy()
-        h[back:] += np.where(age[back:] >= back, shifted, np.uint64(0))
-    return h
 
+class Runs(NamedTuple):
+    """All runs of a fixed number of words of several texts.
 
-def chunks(docs: DataFrame, id: str, text: str, words: int) -> DataFrame:
-    """One row per chunk: ``doc``, ``start`` and ``stop`` in bytes, ``n_words`` and ``digest``.
-
-    A chunk ends after white space whose gear hash is small, on average after
-    ``words`` words. Where it ends depends on the 16 bytes before alone, so the
-    same passage has the same chunks wherever it stands.
+    ``doc`` is a run's text, ``at`` its first word in it, ``start`` and ``stop`` its
+    bytes with the white space that follows, and ``digest`` the hash of its words.
+    ``mark`` is the least hash of the few words at any place in the run, and
+    ``place`` where that is; neighbouring runs mostly have the same.
     """
 
-    def run(batches):
-        for batch in bounded_slices(batches, text):
-            data, offsets = raw_text(batch[text])
-            if not len(data):
-                continue
-            age = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
-            blank = data <= 32
-            word_end = blank & (np.append(False, ~blank[:-1]) & (age > 0))
-            small = mix(gear_hashes(data, age)) < np.uint64((1 << 64) // words)
-            stop = np.union1d(np.flatnonzero(word_end & small) + 1, offsets[1:][np.diff(offsets) > 0])
-            start = np.append(0, stop[:-1])
-            doc = np.searchsorted(offsets, start, "right") - 1
-            begun = np.concatenate([[0], np.cumsum(~blank & np.append(True, blank[:-1] | (age[1:] == 0)))])
-            seen = np.flatnonzero(~blank)
-            first, last = np.searchsorted(seen, start), np.searchsorted(seen, stop)
-            full = first < last
-            digest = np.zeros(len(start), np.uint64)
-            digest[full] = SpanHasher(data)(seen[first[full]], seen[last[full] - 1] + 1)
-            columns = [start - offsets[doc], stop - offsets[doc], begun[stop] - begun[start], digest.view(np.int64)]
-            arrays = [pa.array(x[full].astype(kind)) for x, kind in zip(columns, (np.int32, np.int32, np.int32, np.int64))]
-            yield pa.RecordBatch.from_arrays([batch[id].take(pa.array(doc[full])), *arrays], ["doc", "start", "stop", "n_words", "digest"])
-
+    doc: np.ndarray
+    at: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+    digest: np.ndarray
+    mark: np.ndarray
+    place: np.ndarray
+
+
+def word_runs(column: pa.Array, words: int, least: int) -> Runs:
+    """The runs of ``least`` words; their marks are about ``words`` words apart."""
+    data, offsets = raw_text(column)
+    blank = np.append(data <= 32, True)
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    shown = ~blank[:-1]
+    start = np.flatnonzero(shown & (np.append(True, blank[:-2]) | edge[:-1])) if len(data) else np.zeros(0, np.int64)
+    end = np.flatnonzero(shown & (blank[1:] | edge[1:])) + 1
+    first = np.searchsorted(start, offsets)
+    n = len(start) - least + 1
+    if n <= 0:
+        return Runs(*[np.zeros(0, np.int64)] * 4, *[np.zeros(0, np.uint64)] * 2, np.zeros(0, np.int64))
+    span = SpanHasher(SpanHasher(data)(start, end))
+    at = np.arange(n)
+    places = min(2 * words - 1, least)
+    few = np.arange(n + places - 1)
+    few = span(few, few + least - places + 1)
+    place = at + np.lib.stride_tricks.sliding_window_view(few, places).argmin(axis=1)
+    doc = np.searchsorted(first, at, "right") - 1
+    at, doc, place = (x[at + least <= first[doc + 1]] for x in (at, doc, place))
+    begin = np.where(at == first[doc], offsets[doc], start[at])
+    stop = np.where(at + least == first[doc + 1], offsets[doc + 1], np.append(start, 0)[at + least])
+    return Runs(doc, at - first[doc], begin - offsets[doc], stop - offsets[doc], span(at, at + least), few[place], place)
+
+
+def candidate_runs(docs: DataFrame, id: str, text: str, words: int, least: int) -> DataFrame:
+    """``doc``, ``at``, ``start``, ``stop`` and ``digest`` of the runs whose mark occurs more than once.
+
+    Equal runs have equal marks, so no repeated run is missing.
+    """
     kind = docs.schema[id].dataType.simpleString()
-    rows = docs.where(F.col(id).isNotNull()).select(id, text)
-    return rows.mapInArrow(run, f"doc {kind}, start int, stop int, n_words int, digest long")
+    docs = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("doc"), F.col(text).alias("text"))
+
+    def mark(batches):
+        for batch in bounded_slices(batches, "text"):
+            runs = word_runs(batch["text"], words, least)
+            new = np.unique(runs.place, return_index=True)[1]
+            yield pa.RecordBatch.from_arrays([batch["doc"].take(pa.array(runs.doc[new])), pa.array(runs.mark[new].view(np.int64))], ["doc", "mark"])
+
+    def choose(batches):
+        for batch in bounded_slices(batches, "text"):
+            runs = word_runs(batch["text"], words, least)
+            known = np.unique(batch["marks"].flatten().to_numpy(zero_copy_only=False))
+            some = np.isin(runs.mark.view(np.int64), known)
+            numbers = [pa.array(x[some].astype(np.int32)) for x in (runs.at, runs.start, runs.stop)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc"].take(pa.array(runs.doc[some])), *numbers, pa.array(runs.digest[some].view(np.int64))], ["doc", "at", "start", "stop", "digest"]
+            )
+
+    marks = docs.mapInArrow(mark, f"doc {kind}, mark long")
+    again = marks.groupBy("mark").count().where("count > 1").select("mark")
+    held = marks.join(again, "mark").groupBy("doc").agg(F.collect_set("mark").alias("marks"))
+    return docs.join(held, "doc").mapInArrow(choose, f"doc {kind}, at int, start int, stop int, digest long")
 
 
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 6, least: int = 15) -> DataFrame:
     """Passages that a document repeats: ``id``, ``spans`` (start and stop in UTF-8 bytes), ``sources`` and ``n_repeated`` words.
 
-    Every chunk belongs to its first place in the corpus, by id and position, and
-    is a repetition elsewhere. Neighbouring repetitions are joined; passages of
-    fewer than ``least`` words don't count. ``sources`` are the first documents.
+    Every run of ``least`` words belongs to its first place in the corpus, by id
+    and position, and is a repetition elsewhere, whatever the white space between
+    its words. Repetitions that overlap or touch are joined, so that a passage is
+    found up to its last word. Where a text repeats itself at once, the first
+    place stays whole. ``sources`` are the first documents.
     """
-    pieces = chunks(docs, id, text, words)
-    first = pieces.groupBy("digest").agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
-    again = pieces.join(first.where("n > 1").drop("n"), "digest").where("struct(doc, start) > first")
-    # As a set, since rows that repeat a document have the same chunks.
-    found = again.groupBy("doc").agg(F.collect_set(F.struct("start", "stop", "n_words", F.col("first.doc").alias("source"))).alias("pieces"))
+    runs = candidate_runs(docs, id, text, words, least)
+    first = runs.groupBy("digest").agg(F.min(F.struct("doc", "at", "stop")).alias("first"), F.count("*").alias("n"))
+    again = runs.join(first.where("n > 1").drop("n"), "digest").where("struct(doc, at) > struct(first.doc, first.at)")
+    own = F.col("doc") == F.col("first.doc")
+    piece = F.struct(
+        F.when(own, F.greatest("at", F.col("first.at") + least)).otherwise(F.col("at")).alias("at"),
+        (F.col("at") + least).alias("end"),
+        F.when(own, F.greatest("start", "first.stop")).otherwise(F.col("start")).alias("start"),
+        "stop",
+    )
+    found = again.groupBy("doc").agg(F.collect_list(piece).alias("pieces"), F.array_sort(F.collect_set("first.doc")).alias("sources"))
     kind = docs.schema[id].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
-            rows = [], [], []
-            for pieces in batch["pieces"].to_pylist():
-                runs = []
-                for x in sorted(pieces, key=lambda x: x["start"]):
-                    if not runs or x["start"] > runs[-1][1]:
-                        runs.append([x["start"], x["stop"], 0, set()])
-                    runs[-1][1] = x["stop"]
-                    runs[-1][2] += x["n_words"]
-                    runs[-1][3].add(x["source"])
-                runs = [x for x in runs if x[2] >= least]
-                rows[0].append([{"start": a, "stop": b} for a, b, _, _ in runs])
-                rows[1].append(sorted(set().union(*[x[3] for x in runs])))
-                rows[2].append(sum(x[2] for x in runs))
-            spans = pa.array(rows[0], pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())])))
-            yield pa.RecordBatch.from_arrays([batch["doc"], spans, pa.array(rows[1], pa.list_(batch["doc"].type)), pa.array(rows[2], pa.int64())], ["doc", "spans", "sources", "n_repeated"])
+            if not batch.num_rows:
+                continue
+            row = np.repeat(np.arange(batch.num_rows), batch["pieces"].value_lengths().to_numpy())
+            at, end, start, stop = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in batch["pieces"].flatten().flatten())
+            order = np.lexsort((at, row))
+            row, at, end, start, stop = (x[order] for x in (row, at, end, start, stop))
+            far = np.maximum.accumulate(end + (row << 32)) - (row << 32)
+            new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (at[1:] > far[:-1])))
+            n_words = np.bincount(row[new], np.maximum.reduceat(end, new) - at[new], batch.num_rows).astype(np.int64)
+            spans = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (start[new], np.maximum.reduceat(stop, new))], ["start", "stop"])
+            ends = np.searchsorted(row[new], np.arange(batch.num_rows + 1)).astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch["doc"], pa.ListArray.from_arrays(pa.array(ends), spans), batch["sources"], pa.array(n_words)], ["doc", "spans", "sources", "n_repeated"])
 
     passages = found.mapInArrow(run, f"doc {kind}, spans array<struct<start:int,stop:int>>, sources array<{kind}>, n_repeated long")
-    return passages.where("n_repeated > 0").withColumnRenamed("doc", id)
+    return passages.withColumnRenamed("doc", id)
 
 
 def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 6, least: int = 15) -> DataFrame:

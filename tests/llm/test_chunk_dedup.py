@@ -28,6 +28,22 @@ def test_very_common_passage_and_long_text(spark):
     assert len(got) == 199 and {tuple(r.repeats_of) for r in got} == {(1,)}
 
 
+def test_short_passages_go_whole_and_shorter_ones_stay(spark):
+    texts = []
+    for i in range(60):
+        passage = " ".join(f"p{i}x{j}" for j in range(15 if i % 2 else 14))
+        texts += [f"a{i} {passage} b{i}", f"c{i} d{i} {passage} e{i}"]
+    got = {r.doc_id: (r.text, r.n_repeated) for r in chunk_dedup.drop_repeated_passages(documents(spark, texts)).collect()}
+    for i in range(60):
+        assert got[2 * i + 1] == (texts[2 * i], 0)
+        assert got[2 * i + 2] == ((f"c{i} d{i} e{i}", 15) if i % 2 else (texts[2 * i + 1], 0))
+
+
+def test_text_that_repeats_itself_keeps_the_first_place(spark):
+    got = chunk_dedup.drop_repeated_passages(documents(spark, ["la " * 100])).first()
+    assert (got.text.split(), got.n_repeated) == (["la"] * 15, 85)
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = documents(spark, [" ".join(f"a{i}" for i in range(50))])
     assert [r.n_repeated for r in chunk_dedup.drop_repeated_passages(docs.union(docs)).collect()] == [0, 0]
