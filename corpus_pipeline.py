@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before kept and the
 folder with the input tables. All but the last return the columns of the
-documents table; the last adds the tokens. ``run`` writes what each stage keeps
+documents table; the last adds the tokens and what they decode to. ``run`` writes what each stage keeps
 as Parquet and gives the next one the files.
 """
 
@@ -37,9 +37,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
-def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Adds the token ids of each text as ``ids`` and their number as ``n_tokens``."""
-    return byte_pair.encode(docs).withColumn("n_tokens", F.size("ids").cast("long"))
+def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Adds the token ids of each text as ``ids``, their number as ``n_tokens`` and the text that they stand for as ``decoded``."""
+    return byte_pair.decode(byte_pair.encode(docs).withColumn("n_tokens", F.size("ids").cast("long")))
 
 
 STAGES = [
@@ -47,7 +47,7 @@ STAGES = [
     ("line dedup", drop_repeated_lines),
     ("SimHash near-dedup", drop_near_duplicates),
     ("benchmark decontamination", drop_benchmark_passages),
-    ("BPE encoding", encode),
+    ("BPE encoding and decoding", encode_and_decode),
 ]
 
 
