@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from collistar.llm import byte_pair, chunk_dedup, decontamination, language, line_alignment, neighbours, quality, simhash, surrogates, web_text
+from collistar.llm import (
+    byte_pair,
+    chunk_dedup,
+    decontamination,
+    language,
+    line_alignment,
+    neighbours,
+    periodic_runs,
+    quality,
+    simhash,
+    source_mix,
+    surrogates,
+    vector_codes,
+    web_text,
+)
 from collistar.sources.raw import read_table
 
 
@@ -80,3 +96,35 @@ def token_digests(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def vector_code_errors(spark: SparkSession, root: str) -> DataFrame:
+    """A code of four bytes for every vector, what it loses, and a digest of the codebooks."""
+    found = vector_codes.compress_vectors(read_table(spark, root, "embeddings"))
+    books = hashlib.sha256(",".join(map(str, found.codebooks.ravel().tolist())).encode()).hexdigest()
+    return vector_codes.label_errors(found.rows).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books).alias("codebooks_sha256")
+    )
+
+
+def source_mixture(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document a mix takes whose sources weigh 1, 2 and 3 in turn."""
+    mixed = source_mix.mix_sources(read_table(spark, root, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document its longest run of repeated words, and digests of all runs and of the text without them."""
+    found = periodic_runs.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.floor(F.lit(1000) * F.col("longest.length") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
