@@ -22,12 +22,14 @@ from collistar.operators.dimensions import time_dimension as _time_dimension
 from collistar.operators.facts import fact_build as _fact_build
 from collistar.operators.facts import slot_lookup as _slot_lookup
 from collistar.operators.keys import consecutive_keys
-from collistar.plans import sync, warehouse
+from collistar import spec as _spec
+from collistar.plans import stored_star, sync, warehouse
 from collistar.plans.staging import read_staging, stage_records, write_staging
 from collistar.plans.star import Star, load_star, write_star
 from collistar.session import new_work_dir
 from collistar.sources import feed, tables
 from collistar.sources.corrections_csv import read_correction_tables, write_correction_tables
+from collistar.sources.store import Store
 from collistar.sources.tables import materialize
 from collistar.sources.typed_csv import unemployment_by_region as _unemployment_by_region
 from collistar.sources.raw import read_raw_records, read_table
@@ -470,6 +472,34 @@ def staging_upsert(spark, sf_dir):
     return sync.upsert_runs(raw_records(spark, sf_dir), f"{root}/staging", f"{root}/rejects")
 
 
+def stored_star_and_target(spark, sf_dir):
+    """A stored star of the high-water-mark staging, and the staging that upserts would leave."""
+    per_run = materialize(sync.staged_per_run(raw_records(spark, sf_dir)), "per_run")
+    store = Store(spark, new_work_dir(spark, "stored_star"))
+    stored_star.store_star(store, sync.above_mark(per_run).select(*_spec.STAGING_COLUMNS), given_corrections(spark, sf_dir))
+    return store, sync.newest_versions(per_run).select(*_spec.STAGING_COLUMNS)
+
+
+def star_catch_up(spark, sf_dir):
+    """Every fact after late records and edits have reached the stored star, with what happened to it."""
+    store, target = stored_star_and_target(spark, sf_dir)
+    actions = stored_star.catch_up(store, target)
+    facts = stored_star.labelled_facts(store).join(actions, "collision_id", "left").na.fill("kept", ["action"])
+    return facts.select(
+        "accident_id", "collision_id", "action", "timestamp_id", "n_vehicles", "n_victims", "n_injured", "n_killed",
+        "vehicle_type", "contributing_factor",
+    )
+
+
+def warehouse_run_log(spark, sf_dir):
+    """The log of one warehouse run per sync run, from an empty store."""
+    raw = raw_records(spark, sf_dir)
+    store = Store(spark, new_work_dir(spark, "runs"))
+    stored_star.start_runs(store, given_corrections(spark, sf_dir))
+    stored_star.run_syncs(store, raw)
+    return stored_star.run_log(store)
+
+
 def missed_late_records(spark, sf_dir):
     """Current records the high-water-mark staging never took or holds in an old version."""
     raw = raw_records(spark, sf_dir)
@@ -893,6 +923,40 @@ hwm AS (SELECT run_staging.* FROM run_staging JOIN marks USING (fetch_batch)
 
 INCREMENTAL_EXTRACT_SQL = f"WITH {_HWM} SELECT {_STAGED} FROM hwm"
 
+# The star of the staging that upserts leave: each id's newest version that passed.
+_UPSERTED_STAR = f"""{_HWM},
+staging AS (SELECT * FROM run_staging QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY fetch_batch DESC) = 1),
+{_STAR}"""
+
+STAR_CATCH_UP_SQL = f"""WITH {_UPSERTED_STAR},
+stored AS (SELECT *, row_number() OVER (ORDER BY collision_id) AS stored_id FROM hwm),
+compared AS (SELECT s.collision_id, h.stored_id, CASE WHEN h.collision_id IS NULL THEN 'inserted'
+    WHEN row({", ".join("s." + c for c in _spec.STAGING_COLUMNS)}) IS DISTINCT FROM row({", ".join("h." + c for c in _spec.STAGING_COLUMNS)})
+    THEN 'updated' ELSE 'kept' END AS action FROM staging s LEFT JOIN stored h ON h.collision_id = s.collision_id)
+SELECT coalesce(c.stored_id, (SELECT count(*) FROM stored) + row_number() OVER (PARTITION BY c.stored_id IS NULL ORDER BY collision_id)) AS accident_id,
+       collision_id, c.action, timestamp_id, n_vehicles, n_victims, n_injured, n_killed, v.label AS vehicle_type, f.label AS contributing_factor
+FROM fact JOIN compared c USING (collision_id)
+LEFT JOIN labels v ON v.g = 'vehicle' AND v.label_id = fact.vehicle1_id
+LEFT JOIN labels f ON f.g = 'factor' AND f.label_id = fact.contributing_factor1_id"""
+
+_HWM_SLOTS = " UNION ALL ".join(f"SELECT fetch_batch, '{g}' AS g, {c} AS v FROM hwm" for g, cols in _spec.GROUPS.items() for c in cols)
+
+WAREHOUSE_RUN_LOG_SQL = f"""WITH {_HWM}, {_GIVEN},
+runs AS (SELECT r.fetch_batch, (SELECT max(m) FROM run_max WHERE run_max.fetch_batch < r.fetch_batch) AS mark
+         FROM (SELECT DISTINCT fetch_batch FROM crash_records) r),
+fetched AS (SELECT DISTINCT run_raw.* FROM run_raw JOIN runs USING (fetch_batch) WHERE id > coalesce(mark, id - 1)),
+refused AS (SELECT fetch_batch FROM run_typed JOIN runs USING (fetch_batch)
+            WHERE (crash_date IS NULL OR crash_time IS NULL) AND collision_id > coalesce(mark, collision_id - 1)
+            UNION ALL SELECT fetch_batch FROM (SELECT DISTINCT run_tied.* FROM run_tied) JOIN run_versions USING (id, fetch_batch)
+            JOIN runs USING (fetch_batch) WHERE n > 1 AND id > coalesce(mark, id - 1)),
+new_lines AS (SELECT min(fetch_batch) AS fetch_batch FROM ({_HWM_SLOTS}) u
+              WHERE v <> '' AND NOT EXISTS (SELECT 1 FROM corr WHERE corr.g = u.g AND corr.original = u.v) GROUP BY g, v),
+entries AS (SELECT fetch_batch, mark, (SELECT count(*) FROM fetched f WHERE f.fetch_batch = runs.fetch_batch) AS fetched,
+                   (SELECT count(*) FROM hwm h WHERE h.fetch_batch = runs.fetch_batch) AS staged,
+                   (SELECT count(*) FROM refused r WHERE r.fetch_batch = runs.fetch_batch) AS rejected,
+                   (SELECT count(*) FROM new_lines l WHERE l.fetch_batch = runs.fetch_batch) AS new_labels FROM runs)
+SELECT *, CAST(sum(staged) OVER (ORDER BY fetch_batch) AS BIGINT) AS facts FROM entries"""
+
 MISSED_LATE_RECORDS_SQL = f"""WITH {_STAGING}, {_HWM}
 SELECT s.collision_id, CASE WHEN h.collision_id IS NULL THEN 'missed' ELSE 'stale' END AS reason,
        CAST(s.fetch_batch AS INTEGER) AS fetch_batch

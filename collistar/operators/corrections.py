@@ -55,6 +55,13 @@ def slot_vocabulary(staging: DataFrame) -> DataFrame:
     return slot_value_counts(staging).select(GROUP, "value").orderBy(GROUP, "value")
 
 
+def first_uses(staging: DataFrame, by: str) -> DataFrame:
+    """Every distinct non-blank slot value (``original``) with the smallest ``by`` of the rows that use it."""
+    slots = [F.struct(F.lit(g).alias(GROUP), F.col(c).alias("original")) for g, cols in spec.GROUPS.items() for c in cols]
+    filled = F.filter(F.array(*slots), lambda s: s["original"] != F.lit(""))
+    return staging.select(by, F.explode(filled).alias("s")).select(by, "s.*").groupBy(GROUP, "original").agg(F.min(by).alias(by))
+
+
 def slot_union_distinct(staging: DataFrame) -> DataFrame:
     """Distinct slot values per group keeping '' and null, ascending, nulls last."""
     return (
@@ -67,12 +74,12 @@ def slot_union_distinct(staging: DataFrame) -> DataFrame:
 def spelling_key() -> Column:
     """Review order of a line: lower-cased original, original, then line number.
 
-    A null original or line number sorts last, as in the review file.
+    A null original sorts like a blank one; lines without a number come last.
     """
+    original = F.coalesce("original", F.lit(""))
     return F.struct(
-        F.col("original").isNull().alias("k0"),
-        F.lower("original").alias("k1"),
-        F.col("original").alias("k2"),
+        F.lower(original).alias("k1"),
+        original.alias("k2"),
         F.col("line_no").isNull().alias("k3"),
         F.col("line_no").alias("k4"),
     )
@@ -205,11 +212,16 @@ def label_dimension(corrections: DataFrame) -> DataFrame:
     return consecutive_keys(firsts, ["_first"], "label_id", within=[GROUP]).select(GROUP, "label", "label_id")
 
 
+def labels_by_spelling(corrections: DataFrame) -> DataFrame:
+    """Distinct labels per group with the first line in review order that gives each; blank lines give none."""
+    filled = (F.col("original") != "") | (F.col("corrected") != "")
+    lines = line_labels(corrections.where(F.coalesce(filled, F.lit(False))))
+    return lines.groupBy(GROUP, "label").agg(F.min(spelling_key()).alias("_first"))
+
+
 def label_dimension_by_spelling(corrections: DataFrame) -> DataFrame:
     """Distinct labels per group, numbered from 1 by their smallest (lower(original), original)."""
-    firsts = line_labels(corrections).groupBy(GROUP, "label").agg(
-        F.min(spelling_key()).alias("_first")
-    )
+    firsts = labels_by_spelling(corrections)
     return consecutive_keys(firsts, ["_first"], "label_id", within=[GROUP]).select(GROUP, "label", "label_id")
 
 
@@ -226,28 +238,29 @@ def dimension_upsert(
 ) -> DataFrame:
     """Get-or-create label keys over ``(slot_group, label_id, label)``.
 
-    Existing rows are kept unchanged. Labels of ``corrections`` that are not
-    exactly an existing label are appended with keys from the group's maximum +
-    1 (0 when the group is empty), ordered by the smallest line_no giving them
-    (``order='line'``) or by the smallest (lower(original), original)
-    (``order='spelling'``).
+    Existing rows are kept unchanged, followed by those of :func:`new_label_keys`.
+    """
+    return dimension.select(GROUP, "label_id", "label").unionByName(new_label_keys(dimension, corrections, order))
+
+
+def new_label_keys(dimension: DataFrame, corrections: DataFrame, order: str = "line", first: int = 0) -> DataFrame:
+    """Labels of ``corrections`` that are not exactly in ``dimension``, with keys of their own.
+
+    Keys follow the group's maximum, or start from ``first`` when the group is
+    empty, ordered by the smallest line_no giving a label (``order='line'``) or by
+    the smallest (lower(original), original) (``order='spelling'``).
     """
-    labels = line_labels(corrections)
     if order == "line":
-        firsts = labels.groupBy(GROUP, "label").agg(F.min("line_no").alias("_first"))
+        firsts = line_labels(corrections).groupBy(GROUP, "label").agg(F.min("line_no").alias("_first"))
     else:
-        firsts = labels.groupBy(GROUP, "label").agg(
-            F.min(spelling_key()).alias("_first")
-        )
+        firsts = labels_by_spelling(corrections)
     new = firsts.join(dimension.select(GROUP, "label"), [GROUP, "label"], "left_anti")
     current = dimension.groupBy(GROUP).agg(F.max("label_id").alias("_max"))
     new = new.join(F.broadcast(current), GROUP, "left").withColumn(
-        "_start", F.coalesce(F.col("_max"), F.lit(-1)).cast("bigint")
+        "_start", F.coalesce(F.col("_max"), F.lit(first - 1)).cast("bigint")
     )
     numbered = consecutive_keys(new, ["_first"], "label_id", start="_start", within=[GROUP])
-    return dimension.select(GROUP, "label_id", "label").unionByName(
-        numbered.select(GROUP, "label_id", "label")
-    )
+    return numbered.select(GROUP, "label_id", "label")
 
 
 def stable_label_keys(dimension: DataFrame) -> DataFrame:

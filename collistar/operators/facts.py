@@ -96,12 +96,13 @@ MEASURES = ["n_vehicles", "n_victims", "n_injured", "n_killed"] + ["n_" + c[len(
 UNLABELLED = ["collision_id", "timestamp_id", "address_id", "coordinate_id", *MEASURES]
 
 
-def _unlabelled(staging: DataFrame) -> DataFrame:
-    """Keys, measures and the raw slots of every staged row."""
+def _unlabelled(staging: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep``, keys, measures and the raw slots of every staged row."""
     positioned = with_rounded_position(staging)
     fields = address_columns()
     casualties = casualty_columns()
     return positioned.select(
+        *keep,
         "collision_id",
         timestamp_key().alias("timestamp_id"),
         address_key(fields).alias("address_id"),
@@ -126,15 +127,16 @@ def fact_rows(staging: DataFrame, key_map: DataFrame, broadcast_limit: int = BRO
     return slot_lookup(_unlabelled(staging), key_map, keep=UNLABELLED, broadcast_limit=broadcast_limit)
 
 
-def number_facts(facts: DataFrame, start: int | str = 0) -> DataFrame:
-    """Give facts consecutive accident_id in collision_id order after ``start``."""
-    numbered = consecutive_keys(facts, ["collision_id"], "accident_id", start=start)
-    return numbered.select(*spec.FACT_COLUMNS)
+def fact_build(staging: DataFrame, key_map: DataFrame, start: int = 0, keep: Sequence[str] = ()) -> DataFrame:
+    """The accident fact: one row per staged row, numbered in collision_id order after ``start``.
 
+    ``keep`` names columns of staging that follow those of the fact.
 
-def fact_build(staging: DataFrame, key_map: DataFrame, start: int = 0) -> DataFrame:
-    """The accident fact: one row per staged row, numbered in collision_id order."""
-    return number_facts(fact_rows(staging, key_map), start)
+    Rows are numbered before their labels are looked up, so that sorting them
+    doesn't run the lookups twice.
+    """
+    numbered = consecutive_keys(_unlabelled(staging, keep), ["collision_id"], "accident_id", start=start)
+    return slot_lookup(numbered, key_map, keep=["accident_id", *UNLABELLED, *keep]).select(*spec.FACT_COLUMNS, *keep)
 
 
 __all__ = [
@@ -145,6 +147,5 @@ __all__ = [
     "fact_build",
     "fact_measures",
     "fact_rows",
-    "number_facts",
     "slot_lookup",
 ]

@@ -78,4 +78,6 @@ ORACLE_SQL: dict[str, str] = {
     "crash_hotspots": jobs.CRASH_HOTSPOTS_SQL,
     "infer_missing_boroughs": jobs.INFER_MISSING_BOROUGHS_SQL,
     "unemployment_by_region": jobs.UNEMPLOYMENT_BY_REGION_SQL,
+    "star_catch_up": jobs.STAR_CATCH_UP_SQL,
+    "warehouse_run_log": jobs.WAREHOUSE_RUN_LOG_SQL,
 }

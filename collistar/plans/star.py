@@ -22,7 +22,7 @@ from collistar.operators.corrections import (
     slot_vocabulary,
 )
 from collistar.operators.dimensions import address_dimension, coordinate_dimension, time_dimension
-from collistar.operators.facts import fact_measures, fact_rows, number_facts
+from collistar.operators.facts import fact_build, fact_measures, fact_rows
 from collistar.sources import tables
 
 
@@ -77,7 +77,7 @@ class Star:
     @cached_property
     def fact(self) -> DataFrame:
         """The numbered fact (accident_id in collision_id order)."""
-        return number_facts(self.facts)
+        return fact_build(self.staging, self.key_map)
 
     def factor_dimension(self) -> DataFrame:
         return self.labels.where(F.col(GROUP) == "factor").select(
@@ -202,9 +202,10 @@ merged AS (SELECT g, line_no, original, corrected FROM corr
            UNION ALL SELECT g, NULL, v, NULL FROM vocab
            WHERE NOT EXISTS (SELECT 1 FROM corr WHERE corr.g = vocab.g AND corr.original = vocab.v)),
 line_label AS (SELECT g, line_no, original,
-               CASE WHEN corrected IS NULL OR corrected = '' THEN original ELSE corrected END AS label FROM merged),
-label_first AS (SELECT g, label, lower(original) AS lo, original AS o, line_no AS ln,
-                row_number() OVER (PARTITION BY g, label ORDER BY lower(original), original, line_no) AS rn
+               CASE WHEN corrected IS NULL OR corrected = '' THEN original ELSE corrected END AS label FROM merged
+               WHERE coalesce(original, '') <> '' OR coalesce(corrected, '') <> ''),
+label_first AS (SELECT g, label, lower(coalesce(original, '')) AS lo, coalesce(original, '') AS o, line_no AS ln,
+                row_number() OVER (PARTITION BY g, label ORDER BY lower(coalesce(original, '')), coalesce(original, ''), line_no) AS rn
                 FROM line_label),
 labels AS (SELECT g, label, row_number() OVER (PARTITION BY g ORDER BY lo, o, ln) AS label_id
            FROM label_first WHERE rn = 1),

@@ -67,8 +67,13 @@ def replay_extract(raw: DataFrame, staging_path: str, rejects_path: str) -> Data
     return read_staging(spark, staging_path)
 
 
-def high_water_mark_staging(raw: DataFrame) -> DataFrame:
-    """The final staging of the high-water-mark replay, computed in one pass.
+def staged_per_run(raw: DataFrame) -> DataFrame:
+    """The rows that each sync run alone would stage, with its ``fetch_batch``."""
+    return stage_records(raw.where(parse_long("collision_id").isNotNull()), by=[spec.FETCH_BATCH]).rows
+
+
+def above_mark(per_run: DataFrame) -> DataFrame:
+    """Rows of :func:`staged_per_run` that were above the high-water mark when their run came.
 
     A run stages its valid rows above the mark, and the mark after run b is the
     running maximum of each run's highest valid id. So the mark before each run
@@ -76,7 +81,6 @@ def high_water_mark_staging(raw: DataFrame) -> DataFrame:
     small table, broadcast back by run number. Output: ``fetch_batch`` (the run
     that staged the row) and the staging columns.
     """
-    per_run = stage_records(raw.where(parse_long("collision_id").isNotNull()), by=[spec.FETCH_BATCH]).rows
     marks = per_run.groupBy(spec.FETCH_BATCH).agg(F.max("collision_id").alias("_run_max"))
     earlier = Window.orderBy(spec.FETCH_BATCH).rowsBetween(Window.unboundedPreceding, -1)
     marks = marks.withColumn("_mark", F.max("_run_max").over(earlier)).select(spec.FETCH_BATCH, "_mark")
@@ -87,6 +91,11 @@ def high_water_mark_staging(raw: DataFrame) -> DataFrame:
     )
 
 
+def high_water_mark_staging(raw: DataFrame) -> DataFrame:
+    """The final staging of the high-water-mark replay, computed in one pass."""
+    return above_mark(staged_per_run(raw))
+
+
 VERSIONED_STAGING = T.StructType([T.StructField(spec.FETCH_BATCH, T.IntegerType()), *STAGING_SCHEMA.fields])
 
 

@@ -29,7 +29,7 @@ from collistar.operators.corrections import (
     stable_label_keys,
 )
 from collistar.operators.dimensions import address_dimension, coordinate_dimension, time_dimension
-from collistar.operators.facts import fact_rows, number_facts
+from collistar.operators.facts import fact_build
 from collistar.operators.reports import (
     DEFAULT_FROM,
     DEFAULT_TO,
@@ -170,7 +170,7 @@ class Warehouse:
             new = dim if stored_dim is None else dim.join(stored_dim.select(key), key, "left_anti")
             tables.publish_batch(new, self.path(name), batch)
         start = 0 if fact is None else (fact.agg(F.max("accident_id")).collect()[0][0] or 0)
-        new_facts = number_facts(fact_rows(staged, key_map), start)
+        new_facts = fact_build(staged, key_map, start)
         if fact is not None:
             new_facts = new_facts.join(fact.select("collision_id"), "collision_id", "left_anti")
         tables.publish_batch(new_facts.select(*spec.FACT_COLUMNS), self.path("fact_accidents"), batch)

@@ -10,6 +10,8 @@ no-op, which makes appends safe to repeat after a stop.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -100,6 +102,23 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return read_batches(df.sparkSession, path, df.schema)
 
 
+_open_blocks: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """What ``materialize`` writes inside the block is removed when the block ends."""
+    made: list[str] = []
+    _open_blocks.append(made)
+    try:
+        yield
+    finally:
+        _open_blocks.pop()
+        for path in made:
+            fs, hpath = _fs(spark, path)
+            fs.delete(hpath, True)
+
+
 def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     """Write ``df`` once to a new folder below the checkpoint root and read it back.
 
@@ -109,5 +128,7 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     from collistar.session import new_work_dir
 
     path = new_work_dir(df.sparkSession, name)
+    if _open_blocks:
+        _open_blocks[-1].append(path)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
