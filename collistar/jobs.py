@@ -724,23 +724,7 @@ APPROX_TOP_STREETS_SQL = (
 )
 
 
-# Streams.
-
-
-def streaming_staging(spark, sf_dir):
-    """Staging kept current by a stream of the feed's sync runs, read after the stream."""
-    from collistar.streaming.staging_stream import run_staging_stream
-
-    sink = run_staging_stream(spark, f"{sf_dir.rstrip('/')}/crash_records.parquet", new_work_dir(spark, "stream"))
-    return sink.staging(spark)
-
-
-def streaming_casualties_by_month(spark, sf_dir):
-    """Monthly casualty totals kept current by the stream, edits replacing old versions."""
-    from collistar.streaming.staging_stream import run_staging_stream
-
-    sink = run_staging_stream(spark, f"{sf_dir.rstrip('/')}/crash_records.parquet", new_work_dir(spark, "stream"))
-    return sink.totals(spark)
+# Ranges of the feed.
 
 
 def api_range_scan(spark, sf_dir, lower: int = 0):

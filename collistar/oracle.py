@@ -64,8 +64,6 @@ ORACLE_SQL: dict[str, str] = {
     "address_dimension": jobs.ADDRESS_DIMENSION_SQL,
     "coordinate_dimension": jobs.COORDINATE_DIMENSION_SQL,
     "location_heatmap": jobs.LOCATION_HEATMAP_SQL,
-    "streaming_staging": jobs.STREAMING_STAGING_SQL,
-    "streaming_casualties_by_month": jobs.STREAMING_CASUALTIES_BY_MONTH_SQL,
     "constraint_check": jobs.CONSTRAINT_CHECK_SQL,
     "incremental_extract": jobs.INCREMENTAL_EXTRACT_SQL,
     "missed_late_records": jobs.MISSED_LATE_RECORDS_SQL,
