@@ -23,7 +23,7 @@ from collistar.operators.facts import fact_build as _fact_build
 from collistar.operators.facts import slot_lookup as _slot_lookup
 from collistar.operators.keys import consecutive_keys
 from collistar import spec as _spec
-from collistar.plans import stored_star, sync, warehouse
+from collistar.plans import stored_cubes, stored_star, sync, warehouse
 from collistar.plans.staging import read_staging, stage_records, write_staging
 from collistar.plans.star import Star, load_star, write_star
 from collistar.session import new_work_dir
@@ -472,11 +472,11 @@ def staging_upsert(spark, sf_dir):
     return sync.upsert_runs(raw_records(spark, sf_dir), f"{root}/staging", f"{root}/rejects")
 
 
-def stored_star_and_target(spark, sf_dir):
+def stored_star_and_target(spark, sf_dir, cubes: bool = False):
     """A stored star of the high-water-mark staging, and the staging that upserts would leave."""
     per_run = materialize(sync.staged_per_run(raw_records(spark, sf_dir)), "per_run")
     store = Store(spark, new_work_dir(spark, "stored_star"))
-    stored_star.store_star(store, sync.above_mark(per_run).select(*_spec.STAGING_COLUMNS), given_corrections(spark, sf_dir))
+    stored_star.store_star(store, sync.above_mark(per_run).select(*_spec.STAGING_COLUMNS), given_corrections(spark, sf_dir), cubes=cubes)
     return store, sync.newest_versions(per_run).select(*_spec.STAGING_COLUMNS)
 
 
@@ -491,6 +491,23 @@ def star_catch_up(spark, sf_dir):
     )
 
 
+def cube_catch_up(spark, sf_dir):
+    """The cells of the four stored cubes that change when late records and edits reach the star."""
+    store, target = stored_star_and_target(spark, sf_dir, cubes=True)
+    before = store.snapshot()
+    stored_star.catch_up(store, target)
+    return stored_cubes.changed_cells(before, store.snapshot())
+
+
+def relabel_star(spark, sf_dir):
+    """Every stored fact with its labels after the newest saved corrections have reached it, and whether they changed."""
+    store = Store(spark, new_work_dir(spark, "stored_star"))
+    stored_star.store_star(store, staging(spark, sf_dir), given_corrections(spark, sf_dir))
+    changed = stored_star.relabel(store, review.newest_corrections(read_table(spark, sf_dir, "correction_versions")))
+    facts = stored_star.slot_labels(store).join(changed.withColumn("changed", F.lit(True)), "collision_id", "left").na.fill(False, ["changed"])
+    return facts.select("collision_id", "changed", "vehicle_types", "contributing_factors")
+
+
 def warehouse_run_log(spark, sf_dir):
     """The log of one warehouse run per sync run, from an empty store."""
     raw = raw_records(spark, sf_dir)
@@ -923,6 +940,48 @@ FROM fact JOIN compared c USING (collision_id)
 LEFT JOIN labels v ON v.g = 'vehicle' AND v.label_id = fact.vehicle1_id
 LEFT JOIN labels f ON f.g = 'factor' AND f.label_id = fact.contributing_factor1_id"""
 
+_CUBE_COLUMNS = ("year", "month", "day", "hour", "borough", "vehicle_type", "contributing_factor")
+
+
+def _cube_cells(star: str) -> str:
+    """All cells of the four cubes over a star given as CTEs."""
+    wide = f"""{star}, wide AS (SELECT fact.*, v.label AS vehicle_type, f.label AS contributing_factor FROM fact
+        LEFT JOIN labels v ON v.g = 'vehicle' AND v.label_id = fact.vehicle1_id
+        LEFT JOIN labels f ON f.g = 'factor' AND f.label_id = fact.contributing_factor1_id)"""
+    cubes = []
+    for name, dims in stored_cubes.CUBES.items():
+        columns = ", ".join(c if c in dims else f"NULL AS {c}" for c in _CUBE_COLUMNS)
+        cubes.append(f"SELECT '{name}' AS cube, {columns}, count(*) AS n FROM wide "
+                     f"WHERE {' AND '.join(f'{d} IS NOT NULL' for d in dims)} GROUP BY CUBE ({', '.join(dims)})")
+    return f"SELECT * FROM (WITH {wide} {' UNION ALL '.join(cubes)})"
+
+
+CUBE_CATCH_UP_SQL = f"""WITH before AS ({_cube_cells(f"{_HWM}, staging AS (SELECT * FROM hwm), {_STAR}")}),
+after AS ({_cube_cells(_UPSERTED_STAR)})
+SELECT cube, {", ".join(_CUBE_COLUMNS)}, CAST(sum(b) AS BIGINT) AS accidents_before, CAST(sum(a) AS BIGINT) AS accidents_after
+FROM (SELECT * EXCLUDE (n), n AS b, 0 AS a FROM before UNION ALL SELECT * EXCLUDE (n), 0, n FROM after)
+GROUP BY ALL HAVING sum(a) <> sum(b)"""
+
+
+def _relabelled(group: str, table: str) -> str:
+    """A list of the labels of five slots by ``table`` (original, label), null for a blank slot."""
+    labels = ", ".join(
+        f"CASE WHEN s.{c} <> '' THEN coalesce((SELECT label FROM {table} t WHERE t.g = '{group}' AND t.original = s.{c}), s.{c}) END"
+        for c in _spec.GROUPS[group]
+    )
+    return f"[{labels}]"
+
+
+RELABEL_STAR_SQL = f"""WITH {_STAGING}, {_GIVEN},
+reviewed AS (SELECT slot_group AS g, original, coalesce(nullif(corrected, ''), original) AS label,
+             row_number() OVER (PARTITION BY slot_group, original ORDER BY entry_id) AS rn FROM correction_versions c
+             WHERE version = (SELECT max(version) FROM correction_versions m WHERE m.slot_group = c.slot_group)),
+renewed AS (SELECT g, original, label FROM reviewed WHERE rn = 1
+            UNION ALL SELECT g, original, label FROM deciding WHERE g NOT IN (SELECT g FROM reviewed)),
+relabelled AS (SELECT collision_id, {_relabelled("vehicle", "deciding")} AS v0, {_relabelled("factor", "deciding")} AS f0,
+               {_relabelled("vehicle", "renewed")} AS v1, {_relabelled("factor", "renewed")} AS f1 FROM staging s)
+SELECT collision_id, v0 IS DISTINCT FROM v1 OR f0 IS DISTINCT FROM f1 AS changed, v1 AS vehicle_types, f1 AS contributing_factors FROM relabelled"""
+
 _HWM_SLOTS = " UNION ALL ".join(f"SELECT fetch_batch, '{g}' AS g, {c} AS v FROM hwm" for g, cols in _spec.GROUPS.items() for c in cols)
 
 WAREHOUSE_RUN_LOG_SQL = f"""WITH {_HWM}, {_GIVEN},

@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 COUNT = "number_of_accidents"
 
 
-def cube_counts(rows: DataFrame, dims: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Counts of ``rows`` for every subset of ``dims``; a column outside a set is null."""
+def cube_counts(rows: DataFrame, dims: Sequence[str], order: Sequence[Column], amount: Column | None = None) -> DataFrame:
+    """Counts of ``rows`` (or sums of ``amount``) for every subset of ``dims``; a column outside a set is null."""
     dims = list(dims)
-    finest = rows.groupBy(*dims).agg(F.count(F.lit(1)).alias("_n"))
+    finest = rows.groupBy(*dims).agg((F.count(F.lit(1)) if amount is None else F.sum(amount)).alias("_n"))
     full = (1 << len(dims)) - 1
     subtotals = (
         finest.cube(*dims)
@@ -31,11 +31,8 @@ def cube_counts(rows: DataFrame, dims: Sequence[str], order: Sequence[Column]) -
     total = finest.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(COUNT)).select(
         *[F.lit(None).cast(types[d]).alias(d) for d in dims], COUNT
     )
-    return (
-        subtotals.unionByName(total)
-        .select(*dims, F.col(COUNT).cast("bigint").alias(COUNT))
-        .orderBy(*order)
-    )
+    cells = subtotals.unionByName(total).select(*dims, F.col(COUNT).cast("bigint").alias(COUNT))
+    return cells.orderBy(*order) if order else cells
 
 
 def _desc(c: str) -> Column:

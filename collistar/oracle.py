@@ -77,5 +77,7 @@ ORACLE_SQL: dict[str, str] = {
     "infer_missing_boroughs": jobs.INFER_MISSING_BOROUGHS_SQL,
     "unemployment_by_region": jobs.UNEMPLOYMENT_BY_REGION_SQL,
     "star_catch_up": jobs.STAR_CATCH_UP_SQL,
+    "cube_catch_up": jobs.CUBE_CATCH_UP_SQL,
+    "relabel_star": jobs.RELABEL_STAR_SQL,
     "warehouse_run_log": jobs.WAREHOUSE_RUN_LOG_SQL,
 }

@@ -15,6 +15,7 @@ from collistar import spec
 from collistar.functions import parse_long
 from collistar.operators.corrections import (
     GROUP,
+    apply_corrections,
     first_uses,
     label_dimension_by_spelling,
     new_label_keys,
@@ -22,8 +23,9 @@ from collistar.operators.corrections import (
     slot_vocabulary,
 )
 from collistar.operators.dimensions import address_dimension, coordinate_dimension, time_dimension
-from collistar.operators.facts import fact_build, fact_measures, fact_rows
+from collistar.operators.facts import FACTOR_KEYS, SLOT_KEYS, VEHICLE_KEYS, fact_build, fact_measures, fact_rows
 from collistar.operators.keys import consecutive_keys
+from collistar.plans import stored_cubes
 from collistar.plans.staging import REJECT_COLUMNS, REJECT_SCHEMA, STAGING_SCHEMA, stage_records
 from collistar.plans.star import keys_from_labels
 from collistar.sources.store import IDS_PER_PART, Draft, Store
@@ -89,29 +91,40 @@ def load_rows(draft: Draft, rows: DataFrame) -> DataFrame:
     _add_dimension_rows(draft, "dim_timestamps", time_dimension(rows), "timestamp_id")
     _add_dimension_rows(draft, "dim_addresses", address_dimension(rows), "address_id")
     _add_dimension_rows(draft, "dim_coordinates", coordinate_dimension(rows), "coordinates_id")
+    draft.merge("staging", rows)
+    return load_facts(draft, rows)
+
+
+def load_facts(draft: Draft, rows: DataFrame) -> DataFrame:
+    """Inserts or replaces the facts of staged ``rows``, whose labels and dimension rows are stored, and the cells that count them."""
     keys = keys_from_labels(draft.read("corrections"), draft.read("dim_labels"))
     facts = draft.read("fact_accidents")
     highest = facts.agg(F.max("accident_id")).first()[0] or 0
     replaced = materialize(facts.join(rows.select(ID), ID, "left_semi"), "replaced")
-    if replaced.isEmpty():
-        draft.append("staging", rows)
-        draft.append("fact_accidents", fact_build(rows, keys, highest))
-        return replaced
     new = fact_build(rows.join(replaced.select(ID), ID, "left_anti"), keys, highest)
-    updated = fact_rows(rows.join(replaced.select(ID), ID, "left_semi"), keys).join(replaced.select(ID, "accident_id"), ID)
-    draft.merge("staging", rows)
-    draft.merge("fact_accidents", materialize(updated.select(*spec.FACT_COLUMNS).unionByName(new), "new_facts"))
+    if not replaced.isEmpty():
+        updated = fact_rows(rows.join(replaced.select(ID), ID, "left_semi"), keys).join(replaced.select(ID, "accident_id"), ID)
+        new = updated.select(*spec.FACT_COLUMNS).unionByName(new)
+    new = materialize(new, "new_facts")
+    draft.merge("fact_accidents", new)
+    if draft.has("cubes"):
+        stored_cubes.count_changes(draft, new, replaced)
     return replaced
 
 
-def store_star(store: Store, staging: DataFrame, corrections: DataFrame, width: int = IDS_PER_PART) -> None:
-    """The first load: staging, corrections and star of an empty store, published together."""
+def store_star(store: Store, staging: DataFrame, corrections: DataFrame, width: int = IDS_PER_PART, cubes: bool = False) -> None:
+    """The first load: staging, corrections and star of an empty store, published together.
+
+    With ``cubes`` the counts of the four cubes are stored too, and follow every later load.
+    """
     draft = store.draft()
     with temporary_tables(store.spark):
         staging = materialize(staging, "to_load")
         pending = blank_lines(pending_corrections(corrections, slot_vocabulary(staging)))
         put_corrections(draft, corrections.select(*pending.columns).unionByName(pending))
         create_tables(draft, width)
+        if cubes:
+            stored_cubes.create(draft)
         load_rows(draft, staging)
     draft.publish()
 
@@ -134,6 +147,48 @@ def catch_up(store: Store, target: DataFrame) -> DataFrame:
     return actions if actions is not None else changed.select(ID, F.lit("kept").alias("action"))
 
 
+def relabel(store: Store, corrections: DataFrame) -> DataFrame:
+    """Newly reviewed ``corrections`` take the place of the stored ones, and reach the facts whose labels they change.
+
+    A group that ``corrections`` doesn't name keeps its lines. Labels that are stored
+    keep their keys. Returns the collision_id of the facts that changed.
+    """
+    draft = store.draft()
+    stored = draft.read("corrections")
+    reviewed = stored.join(corrections.select(GROUP).distinct(), GROUP, "left_semi")
+    before = apply_corrections(reviewed)
+    after = apply_corrections(corrections).withColumnRenamed("label", "_new")
+    # The stored lines list every value in use, so a value that the new ones lack is its own label.
+    moved = before.join(after, [GROUP, "original"], "left").where(F.coalesce("_new", "original") != F.col("label"))
+    moved = materialize(moved.where(F.col("original") != "").select(GROUP, "original"), "moved")
+    slots = F.array(*[F.struct(F.lit(g).alias(GROUP), F.col(c).alias("original")) for g, cols in spec.GROUPS.items() for c in cols])
+    used = draft.read("staging").select(ID, F.explode(F.filter(slots, lambda s: s["original"] != "")).alias("s")).select(ID, "s.*")
+    ids = materialize(used.join(moved, [GROUP, "original"], "left_semi").select(ID).distinct(), "relabelled")
+    with temporary_tables(store.spark):
+        unlisted = reviewed.join(corrections.select(GROUP, "original"), [GROUP, "original"], "left_anti")
+        lines = corrections.select(*stored.columns).unionByName(blank_lines(unlisted.select(GROUP, "original").distinct()).select(*stored.columns))
+        lines = lines.unionByName(stored.join(corrections.select(GROUP).distinct(), GROUP, "left_anti").select(*stored.columns))
+        draft.replace("corrections", materialize(lines, "lines"))
+        draft.append("dim_labels", materialize(new_label_keys(draft.read("dim_labels"), draft.read("corrections"), order="spelling", first=1), "labels"))
+        if not ids.isEmpty():
+            load_facts(draft, materialize(draft.read("staging").join(ids, ID, "left_semi"), "rows"))
+    draft.publish()
+    return ids
+
+
+def slot_labels(store: Store) -> DataFrame:
+    """Per stored fact the labels of its five vehicle and five factor slots, null for a blank one."""
+    now = store.snapshot()
+    facts = now.read("fact_accidents").select(ID, *VEHICLE_KEYS, *FACTOR_KEYS)
+    names = {"vehicle": "vehicle_types", "factor": "contributing_factors"}
+    for group, keys in SLOT_KEYS.items():
+        labels = now.read("dim_labels").where(F.col(GROUP) == group)
+        for key in keys:
+            facts = facts.join(labels.select(F.col("label_id").alias(key), F.col("label").alias(f"_{key}")), key, "left")
+        facts = facts.withColumn(names[group], F.array(*[F.col(f"_{key}") for key in keys]))
+    return facts.select(ID, *names.values())
+
+
 def labelled_facts(store: Store) -> DataFrame:
     """Stored facts with the labels of their first vehicle and factor."""
     now = store.snapshot()

@@ -122,22 +122,21 @@ class Draft(Snapshot):
         ids = df.select(key) if gone is None else df.select(key).unionByName(gone.select(key))
         touched = [r[0] for r in ids.select(self.range_of(name)).distinct().collect()]  # one row per range at most
         kept = self.read(name, touched).join(ids, key, "left_anti")
-        parts = self.ranges(name)
-        written = self.write(name, kept.select(df.columns).unionByName(df))
-        for r in touched:
-            parts.pop(r, None)
-        parts.update(written)
+        self.rewrite(name, touched, kept.select(df.columns).unionByName(df))
         return touched
 
+    def rewrite(self, name: str, ranges: Iterable[str], df: DataFrame) -> None:
+        """``df`` becomes all that ``name`` has in ``ranges``."""
+        written = self.write(name, df)
+        for r in ranges:
+            self.ranges(name).pop(r, None)
+        self.ranges(name).update(written)
+
     def compact(self, name: str) -> list[str]:
         """Gives every range that lies in several folders one folder; returns these ranges."""
-        parts = self.ranges(name)
-        scattered = [r for r, folders in parts.items() if len(folders) > 1]
+        scattered = [r for r, folders in self.ranges(name).items() if len(folders) > 1]
         if scattered:
-            written = self.write(name, self.read(name, scattered))
-            for r in scattered:
-                del parts[r]
-            parts.update(written)
+            self.rewrite(name, scattered, self.read(name, scattered))
         return scattered
 
     def publish(self) -> Snapshot:

@@ -6,7 +6,7 @@ import tempfile
 import pytest
 
 from collistar import spec
-from collistar.plans import stored_star, sync
+from collistar.plans import stored_cubes, stored_star, sync
 from collistar.plans.staging import stage_records
 from collistar.sources.store import Draft, Store
 from tests.rows import raw_frame, raw_row
@@ -129,3 +129,38 @@ def test_null_and_blank_correction_lines(spark):
     stored_star.start_runs(store, spark.createDataFrame(rows, CORRECTIONS))
     got = sorted(map(tuple, store.snapshot().read("dim_labels").collect()))
     assert got == [("factor", 1, "A"), ("factor", 2, "a"), ("vehicle", 1, "Bus"), ("vehicle", 2, "Ant")]
+
+
+def test_cubes_follow_the_star(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="cubes-"))
+    old = dict(collision_id="5", crash_date="2018-03-01")
+    stored_star.store_star(store, staged(spark, old, dict(collision_id="6"), dict(collision_id="7", vehicle_type_code1="")), corrections(spark), cubes=True)
+    before = store.snapshot()
+    target = staged(spark, old, dict(collision_id="6", borough="A"), dict(collision_id="7", vehicle_type_code1=""), dict(collision_id="8", borough="A"))
+    stored_star.catch_up(store, target)
+    after = store.snapshot()
+    changes = {(r.cube, r.year, r.month, r.borough): (r.accidents_before, r.accidents_after) for r in stored_cubes.changed_cells(before, after).where("cube = 'cube_time_borough'").collect()}
+    total, a, blank = (3, 4), (0, 2), (2, 1)
+    assert {k[1:]: v for k, v in changes.items() if k[3] == "A"} == {(y, m, "A"): a for y in (None, 2019) for m in (None, 12)}
+    assert changes["cube_time_borough", None, None, None] == total and changes["cube_time_borough", 2019, None, ""] == blank
+    assert before.ranges("cubes")["2018"] == after.ranges("cubes")["2018"]
+    stored_star.catch_up(store, target)
+    assert stored_cubes.changed_cells(after, store.snapshot()).count() == 0
+    fresh = Store(spark, tempfile.mkdtemp(prefix="cubes-"))
+    stored_star.store_star(fresh, target, corrections(spark), cubes=True)
+    assert contents(fresh)["cubes"] == contents(store)["cubes"]
+
+
+def test_new_corrections_change_only_their_facts(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="relabel-"))
+    rows = [dict(collision_id="5"), dict(collision_id="105", contributing_factor_vehicle_1="Fog"), dict(collision_id="205")]
+    stored_star.store_star(store, staged(spark, *rows), corrections(spark), width=100)
+    before = store.snapshot()
+    new = spark.createDataFrame([("factor", 1, "Fog", "Weather"), ("factor", 2, "Glare", "Sun")], CORRECTIONS)
+    assert [r.collision_id for r in stored_star.relabel(store, new).collect()] == [105]
+    after = store.snapshot()
+    assert [r for r in ("0", "1", "2") if before.ranges("fact_accidents")[r] != after.ranges("fact_accidents")[r]] == ["1"]
+    assert facts(store)[105] == (2, 0, "Sedan", "Weather")
+    assert set(before.read("dim_labels").collect()) < set(after.read("dim_labels").collect())
+    assert stored_star.relabel(store, new).count() == 0
+    assert contents(store)["fact_accidents"] == sorted(map(str, after.read("fact_accidents").collect()))
