@@ -20,6 +20,7 @@ from collistar.operators.dimensions import address_dimension as _address_dimensi
 from collistar.operators.dimensions import coordinate_dimension as _coordinate_dimension
 from collistar.operators.dimensions import time_dimension as _time_dimension
 from collistar.operators.facts import fact_build as _fact_build
+from collistar.operators.facts import SLOT_KEYS as _SLOT_KEYS
 from collistar.operators.facts import slot_lookup as _slot_lookup
 from collistar.operators.keys import consecutive_keys
 from collistar import spec as _spec
@@ -228,6 +229,11 @@ def crash_hotspots(spark, sf_dir):
     return places.crash_hotspots(staged_table(spark, sf_dir))
 
 
+def follow_on_crashes(spark, sf_dir):
+    """Accidents shortly after and close to earlier ones."""
+    return places.follow_on_crashes(staged_table(spark, sf_dir))
+
+
 def infer_missing_boroughs(spark, sf_dir):
     return places.infer_missing_boroughs(staged_table(spark, sf_dir))
 
@@ -517,6 +523,39 @@ def warehouse_run_log(spark, sf_dir):
     return stored_star.run_log(store)
 
 
+def compact_staging(spark, sf_dir, open_after: int = 28):
+    """Staging for a reader that opened it after one run, and for a new one, both after the runs' files were merged."""
+    raw, run = raw_records(spark, sf_dir), F.col(_spec.FETCH_BATCH)
+    store = Store(spark, new_work_dir(spark, "staging_runs"))
+    sync.store_runs(store, raw.where(run <= open_after))
+    earlier = store.snapshot()
+    sync.store_runs(store, raw)
+    sync.compact_runs(store)
+    store.remove_unneeded(earlier)
+    readers = {"earlier": earlier, "new": store.snapshot()}
+    found = [sync.read_stored(s).select(F.lit(name).alias("reader"), "*") for name, s in readers.items()]
+    return found[0].unionByName(found[1])
+
+
+def published_figure_changes(spark, sf_dir):
+    """How each sync run changed the accidents, injured and killed of each year."""
+    return sync.published_figure_changes(sync.staged_per_run(raw_records(spark, sf_dir)))
+
+
+def foreign_key_check(spark, sf_dir, split_run: int = 28):
+    """Facts of two loads whose dimension rows are missing when the dimensions are those of the first load."""
+    staged_runs = materialize(sync.high_water_mark_staging(raw_records(spark, sf_dir)), "hwm")
+    given = given_corrections(spark, sf_dir), given_label_dimensions(spark, sf_dir)
+    wh = warehouse.Warehouse(spark, new_work_dir(spark, "restored"))
+    warehouse.load_staged(wh, staged_runs.where(F.col(_spec.FETCH_BATCH) <= split_run), *given, "1")
+    backup = wh.dimension_batches()
+    warehouse.load_staged(wh, staged_runs, *given, "2")
+    restored = wh.dimensions(backup)
+    return quality.foreign_key_check(
+        wh.fact(), restored["dim_timestamps"], restored["dim_addresses"], restored["dim_coordinates"], restored["dim_labels"]
+    )
+
+
 def missed_late_records(spark, sf_dir):
     """Current records the high-water-mark staging never took or holds in an old version."""
     raw = raw_records(spark, sf_dir)
@@ -982,6 +1021,54 @@ relabelled AS (SELECT collision_id, {_relabelled("vehicle", "deciding")} AS v0,
                {_relabelled("vehicle", "renewed")} AS v1, {_relabelled("factor", "renewed")} AS f1 FROM staging s)
 SELECT collision_id, v0 IS DISTINCT FROM v1 OR f0 IS DISTINCT FROM f1 AS changed, v1 AS vehicle_types, f1 AS contributing_factors FROM relabelled"""
 
+COMPACT_STAGING_SQL = f"""WITH {_RUN_STAGING}
+SELECT 'earlier' AS reader, {_STAGED} FROM (SELECT * FROM run_staging WHERE fetch_batch <= 28)
+QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY fetch_batch DESC) = 1
+UNION ALL SELECT 'new', {_STAGED} FROM (SELECT * FROM run_staging
+QUALIFY row_number() OVER (PARTITION BY collision_id ORDER BY fetch_batch DESC) = 1)"""
+
+_INJURED, _KILLED = (" + ".join(columns) for columns in (_spec.INJURED, _spec.KILLED))
+
+PUBLISHED_FIGURE_CHANGES_SQL = f"""WITH {_RUN_STAGING},
+runs AS (SELECT DISTINCT fetch_batch AS run FROM run_staging),
+held AS (SELECT run, run_staging.* FROM runs JOIN run_staging ON fetch_batch <= run
+         QUALIFY row_number() OVER (PARTITION BY run, collision_id ORDER BY fetch_batch DESC) = 1),
+years AS (SELECT run, year FROM runs, (SELECT DISTINCT year(crash_date) AS year FROM run_staging)),
+figures AS (SELECT y.run, y.year, count(collision_id) AS accidents, coalesce(sum({_INJURED}), 0) AS injured, coalesce(sum({_KILLED}), 0) AS killed
+            FROM years y LEFT JOIN held h ON h.run = y.run AND year(h.crash_date) = y.year GROUP BY y.run, y.year),
+steps AS (SELECT *, {", ".join(f"{c} - lag({c}, 1, 0) OVER (PARTITION BY year ORDER BY run) AS {c}_change" for c in ("accidents", "injured", "killed"))} FROM figures)
+SELECT CAST(run AS INTEGER) AS fetch_batch, CAST(year AS INTEGER) AS year,
+       {", ".join(f"CAST({c} AS BIGINT) AS {c}" for c in ("accidents", "injured", "killed", "accidents_change", "injured_change", "killed_change"))}
+FROM steps WHERE accidents_change <> 0 OR injured_change <> 0 OR killed_change <> 0"""
+
+FOREIGN_KEY_CHECK_SQL = f"""WITH {_HWM}, staging AS (SELECT * FROM hwm), {_STAR},
+early AS (SELECT collision_id FROM hwm WHERE fetch_batch <= 28),
+early_slots AS (SELECT g, v FROM (SELECT collision_id, unnest([{", ".join(f"{{'g': '{g}', 'v': {c}}}" for g, cols in _spec.GROUPS.items() for c in cols)}], recursive := true) FROM hwm)
+                WHERE collision_id IN (SELECT * FROM early)),
+known_labels AS (SELECT 'factor' AS g, contributing_factor AS label FROM dim_contributing_factors
+                 UNION SELECT 'vehicle', vehicle_type FROM dim_vehicles
+                 UNION SELECT g, coalesce(nullif(corrected, ''), original) FROM corr
+                 UNION SELECT g, v FROM early_slots WHERE v <> '' AND NOT EXISTS (SELECT 1 FROM corr WHERE corr.g = early_slots.g AND corr.original = v)),
+keys AS (
+  SELECT collision_id, 'timestamp_id' AS key_column, CAST(timestamp_id AS VARCHAR) AS k, timestamp_id IN (SELECT timestamp_id FROM fact JOIN early USING (collision_id)) AS known FROM fact
+  UNION ALL SELECT collision_id, 'address_id', address_id, address_id IN (SELECT address_id FROM fact JOIN early USING (collision_id)) FROM fact
+  UNION ALL SELECT collision_id, 'coordinate_id', CAST(coordinate_id AS VARCHAR),
+    coordinate_id IN (SELECT coordinate_id FROM fact JOIN early USING (collision_id) WHERE coordinate_id IS NOT NULL) FROM fact
+  {" ".join(f"UNION ALL SELECT collision_id, '{c}', l.label, EXISTS (SELECT 1 FROM known_labels n WHERE n.g = '{g}' AND n.label = l.label) "
+            f"FROM fact LEFT JOIN labels l ON l.g = '{g}' AND l.label_id = fact.{c}" for g, keys in _SLOT_KEYS.items() for c in keys)})
+SELECT key_column, count(k) AS facts, count(k) FILTER (NOT known) AS orphans, count(DISTINCT k) FILTER (NOT known) AS missing_keys,
+       min(collision_id) FILTER (k IS NOT NULL AND NOT known) AS first_collision_id FROM keys GROUP BY key_column"""
+
+_MINUTE = "(epoch(crash_date) // 60 + CAST(substr(crash_time, 1, 2) AS INTEGER) * 60 + CAST(substr(crash_time, 4, 2) AS INTEGER))::BIGINT"
+
+FOLLOW_ON_CRASHES_SQL = f"""{_WITH_STAR},
+spots AS (SELECT collision_id, {_MINUTE} AS t, coordinate_id // 2000000000 AS y, coordinate_id % 2000000000 AS x
+          FROM fact JOIN staging USING (collision_id) WHERE coordinate_id IS NOT NULL),
+pairs AS (SELECT b.collision_id, b.t - a.t AS minutes, a.collision_id AS previous FROM spots b JOIN spots a
+          ON b.t - a.t BETWEEN 1 AND 120 AND abs(b.y - a.y) <= 10000 AND abs(b.x - a.x) <= 10000)
+SELECT collision_id, count(*)::BIGINT AS earlier, (min(row(minutes, previous)))[2] AS previous_id, CAST(min(minutes) AS INTEGER) AS minutes
+FROM pairs GROUP BY collision_id"""
+
 _HWM_SLOTS = " UNION ALL ".join(f"SELECT fetch_batch, '{g}' AS g, {c} AS v FROM hwm" for g, cols in _spec.GROUPS.items() for c in cols)
 
 WAREHOUSE_RUN_LOG_SQL = f"""WITH {_HWM}, {_GIVEN},

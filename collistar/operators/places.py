@@ -11,6 +11,7 @@ from collistar import spec
 from collistar.operators.cleaning import casualty_columns
 from collistar.operators.components import connected_components
 from collistar.operators.dimensions import with_rounded_position
+from collistar.sources.tables import materialize
 
 # A cell's number is row * CELL_ROW + column, both counted from -1000 degrees, so
 # the smallest number of an area is its southernmost, then westernmost cell.
@@ -101,3 +102,42 @@ def infer_missing_boroughs(staging: DataFrame) -> DataFrame:
             F.when(F.col("_by_zip").isNotNull(), "zip").when(F.col("_by_cell").isNotNull(), "position").otherwise("none").alias("source"),
         )
     )
+
+
+# A follow-on accident happens at most so long after, and at most so many millionths of a degree from, an earlier one.
+FOLLOW_MINUTES = 120
+FOLLOW_DISTANCE = 10_000
+
+
+def follow_on_crashes(staging: DataFrame) -> DataFrame:
+    """Accidents within two hours after and 0.01 degrees of an earlier one.
+
+    Accidents at the same place and minute are one event with a count. Events meet by
+    map cell and two-hour slot: an earlier event is entered in its own and the next
+    slot, and in the nine cells around it. So each pair meets once.
+    """
+    minute = F.unix_date("crash_date") * 1440 + F.substring("crash_time", 1, 2).cast("int") * 60 + F.substring("crash_time", 4, 2).cast("int")
+    millionths = [(F.col(c) * 1_000_000).cast("bigint").alias(n) for c, n in (("_lat", "lat"), ("_lon", "lon"))]
+    crashes = with_rounded_position(staging).where(F.col("coordinate_id").isNotNull()).select("collision_id", minute.alias("minute"), *millionths)
+    event = ["lat", "lon", "minute"]
+    events = materialize(crashes.groupBy(*event).agg(F.count(F.lit(1)).alias("n"), F.min("collision_id").alias("first")), "events")
+
+    def cell(c: str) -> Column:
+        return F.floor(F.col(c) / F.lit(FOLLOW_DISTANCE))
+
+    slot = F.floor(F.col("minute") / F.lit(FOLLOW_MINUTES))
+    earlier = events.select(*[F.col(c).alias(f"_{c}") for c in event], "n", "first", cell("lat").alias("y"), cell("lon").alias("x"), slot.alias("t"))
+    earlier = earlier.withColumn("y", F.explode(F.sequence(F.col("y") - 1, F.col("y") + 1)))
+    earlier = earlier.withColumn("x", F.explode(F.sequence(F.col("x") - 1, F.col("x") + 1))).withColumn("t", F.explode(F.array("t", F.col("t") + 1)))
+    later = events.select(*event, cell("lat").alias("y"), cell("lon").alias("x"), slot.alias("t"))
+    near = (
+        (F.col("minute") - F.col("_minute")).between(1, FOLLOW_MINUTES)
+        & (F.abs(F.col("lat") - F.col("_lat")) <= FOLLOW_DISTANCE)
+        & (F.abs(F.col("lon") - F.col("_lon")) <= FOLLOW_DISTANCE)
+    )
+    followed = later.join(earlier, ["y", "x", "t"]).where(near).groupBy(*event).agg(
+        F.sum("n").alias("earlier"), F.max(F.struct("_minute", (-F.col("first")).alias("id"))).alias("latest")
+    )
+    return crashes.join(followed, event).select(
+        "collision_id", "earlier", (-F.col("latest.id")).alias("previous_id"), (F.col("minute") - F.col("latest._minute")).cast("int").alias("minutes")
+    )

@@ -78,6 +78,10 @@ ORACLE_SQL: dict[str, str] = {
     "unemployment_by_region": jobs.UNEMPLOYMENT_BY_REGION_SQL,
     "star_catch_up": jobs.STAR_CATCH_UP_SQL,
     "cube_catch_up": jobs.CUBE_CATCH_UP_SQL,
+    "compact_staging": jobs.COMPACT_STAGING_SQL,
+    "published_figure_changes": jobs.PUBLISHED_FIGURE_CHANGES_SQL,
+    "foreign_key_check": jobs.FOREIGN_KEY_CHECK_SQL,
+    "follow_on_crashes": jobs.FOLLOW_ON_CRASHES_SQL,
     "relabel_star": jobs.RELABEL_STAR_SQL,
     "warehouse_run_log": jobs.WAREHOUSE_RUN_LOG_SQL,
 }

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from collistar import spec
 from collistar.functions import parse_long
+from collistar.operators.cleaning import casualty_columns
 from collistar.operators.quality import table_stats
 from collistar.plans.staging import (
     REJECT_COLUMNS,
@@ -24,6 +25,7 @@ from collistar.plans.staging import (
     stage_records,
 )
 from collistar.sources import tables
+from collistar.sources.store import IDS_PER_PART, Snapshot, Store
 
 
 def run_numbers(raw: DataFrame) -> list[int]:
@@ -159,6 +161,61 @@ def upsert_runs(raw: DataFrame, staging_path: str, rejects_path: str) -> DataFra
     return changes
 
 
+def store_runs(store: Store, raw: DataFrame, width: int = IDS_PER_PART) -> None:
+    """Adds what each sync run stages to the stored versions, each run in files of its own and visible on its own.
+
+    Runs that are stored already are left out. :func:`read_stored` gives the staging table.
+    """
+    last = store.snapshot().notes.get("run", -1)
+    raw = raw.where(F.col(spec.FETCH_BATCH) > last)
+    runs = run_numbers(raw)
+    draft = store.draft()
+    if not draft.has("versions"):
+        draft.create("versions", VERSIONED_STAGING, "collision_id", width)
+        draft.publish()
+    rows = staged_per_run(raw).select(*VERSIONED_STAGING.names, F.col(spec.FETCH_BATCH).alias("run"))
+    written = draft.write("versions", rows, by="run")
+    for run in runs:
+        draft = store.draft()
+        draft.add("versions", written.get(str(run), {}))
+        draft.notes["run"] = run
+        draft.publish()
+
+
+def read_stored(snapshot: Snapshot) -> DataFrame:
+    """Staging as a snapshot has it: each id's newest version."""
+    return newest_versions(snapshot.read("versions")).select(*spec.STAGING_COLUMNS)
+
+
+def compact_runs(store: Store) -> None:
+    """Gives each id range one folder and drops superseded versions; earlier snapshots keep their files."""
+    draft = store.draft()
+    scattered = [r for r, folders in draft.ranges("versions").items() if len(folders) > 1]
+    if scattered:
+        draft.rewrite("versions", scattered, newest_versions(draft.read("versions", scattered)).select(*VERSIONED_STAGING.names))
+        draft.publish()
+
+
+def published_figure_changes(per_run: DataFrame) -> DataFrame:
+    """Per sync run and crash year the accidents, injured and killed in staging, where the run changed them.
+
+    A version adds its figures to its year and takes those of the version before off
+    theirs. The running sums go over one row per run and year.
+    """
+    casualties = casualty_columns()
+    figures = F.struct(F.year("crash_date").alias("year"), F.lit(1).alias("accidents"), casualties["n_injured"].alias("injured"), casualties["n_killed"].alias("killed"))
+    versions = per_run.select(spec.FETCH_BATCH, "collision_id", figures.alias("new"))
+    by_id = Window.partitionBy("collision_id").orderBy(spec.FETCH_BATCH)  # a row per run at most
+    versions = versions.withColumn("old", F.lag("new").over(by_id))
+    names = ("accidents", "injured", "killed")
+    signed = [F.struct(F.col(f"{v}.year").alias("year"), *[(sign * F.col(f"{v}.{c}")).alias(c) for c in names]) for v, sign in (("new", 1), ("old", -1))]
+    moved = versions.select(spec.FETCH_BATCH, F.explode(F.array(*signed)).alias("c")).where(F.col("c.year").isNotNull())
+    changes = moved.groupBy(F.col(spec.FETCH_BATCH), F.col("c.year").alias("year")).agg(*[F.sum(f"c.{c}").alias(f"{c}_change") for c in names])
+    changes = changes.where(" OR ".join(f"{c}_change <> 0" for c in names))
+    so_far = Window.partitionBy("year").orderBy(spec.FETCH_BATCH)
+    return changes.select(spec.FETCH_BATCH, "year", *[F.sum(f"{c}_change").over(so_far).alias(c) for c in names], *[f"{c}_change" for c in names])
+
+
 def missed_late_records(current: Staged, incremental: DataFrame) -> DataFrame:
     """Current staged rows the high-water-mark staging lacks ('missed') or holds stale.
 

@@ -135,6 +135,15 @@ class Warehouse:
             return None
         return self.spark.read.option("recursiveFileLookup", "true").parquet(path)
 
+    def dimension_batches(self) -> dict[str, list[str]]:
+        """The batches that each dimension table has now."""
+        names = ("dim_timestamps", "dim_addresses", "dim_coordinates", "dim_labels")
+        return {n: tables.batch_names(self.spark, self.path(n)) for n in names}
+
+    def dimensions(self, batches: dict[str, list[str]]) -> dict[str, DataFrame]:
+        """The dimension tables as they were when they had these batches."""
+        return {n: self.spark.read.parquet(*[f"{self.path(n)}/batch={b}" for b in found]) for n, found in batches.items()}
+
     def load(self, corrections: DataFrame, given_labels: DataFrame | None, batch: str) -> DataFrame:
         """Load staged rows not yet in the fact; returns the fact table.
 
@@ -244,17 +253,20 @@ def incremental_star_load(
     ``staged_runs`` holds staging rows with the ``fetch_batch`` that staged them.
     Before each load the corrections are merged with the rows staged so far.
     """
-    spark = staged_runs.sparkSession
-    wh = Warehouse(spark, root)
+    wh = Warehouse(staged_runs.sparkSession, root)
     for batch, rows in (("1", staged_runs.where(F.col(spec.FETCH_BATCH) <= split_run)), ("2", staged_runs)):
-        existing = wh.staging()
-        new_rows = rows.select(*spec.STAGING_COLUMNS).join(existing.select("collision_id"), "collision_id", "left_anti")
-        tables.publish_batch(new_rows, wh.path("staging"), batch)
-        corrections = wh.refresh_corrections(given_corrections)
-        wh.load(corrections, given_labels, batch)
+        load_staged(wh, rows, given_corrections, given_labels, batch)
     return wh.fact()
 
 
+def load_staged(wh: Warehouse, rows: DataFrame, given_corrections: DataFrame, given_labels: DataFrame, batch: str) -> None:
+    """Adds the staged ``rows`` that the warehouse lacks, refreshes its corrections and loads their facts."""
+    existing = wh.staging()
+    new_rows = rows.select(*spec.STAGING_COLUMNS).join(existing.select("collision_id"), "collision_id", "left_anti")
+    tables.publish_batch(new_rows, wh.path("staging"), batch)
+    wh.load(wh.refresh_corrections(given_corrections), given_labels, batch)
+
+
 def rebuild_star(staging: DataFrame, corrections: DataFrame, root: str) -> Star:
     """Replace every derived table with a star rebuilt from staging.
 

@@ -70,19 +70,21 @@ class Draft(Snapshot):
         table = self.state["tables"][name]
         folder = f"data/{name}/{uuid.uuid4().hex}"
         path = f"{self.store.root}/{folder}"
-        self.store.written.add(folder)
         levels = [*([by] if by else []), *([_RANGE] if table["key"] else [])]
         if not levels:
             df.write.parquet(path)
+            self.store.written.add(folder)
             return {WHOLE: [folder]}
         if table["key"]:
             df = df.withColumn(_RANGE, self.range_of(name))
         order = [*levels, *([table["key"]] if table["key"] else [])]
         df.repartition(*levels).sortWithinPartitions(*order).write.partitionBy(*levels).parquet(path)
         outer = self._values(folder, levels[0])
+        inner = {value: self._values(at, _RANGE) if by and table["key"] else {WHOLE: at} for value, at in outer.items()}
+        self.store.written.update(f for parts in inner.values() for f in parts.values())
         if by is None:
             return {value: [at] for value, at in outer.items()}
-        return {value: {r: [f] for r, f in self._values(at, _RANGE).items()} if table["key"] else {WHOLE: [at]} for value, at in outer.items()}
+        return {value: {r: [f] for r, f in parts.items()} for value, parts in inner.items()}
 
     def _values(self, folder: str, column: str) -> dict[str, str]:
         """The folders that a partitioned write made for each value of ``column``."""
@@ -198,10 +200,9 @@ class Store:
             for folder in folders
         }
         removed = []
-        for made in sorted(self.written):
-            if not any(folder == made or folder.startswith(f"{made}/") for folder in needed):
-                fs, path = _fs(self.spark, f"{self.root}/{made}")
-                if fs.exists(path) and fs.delete(path, True):
-                    removed.append(made)
+        for made in sorted(self.written - needed):
+            fs, path = _fs(self.spark, f"{self.root}/{made}")
+            if fs.delete(path, True):
+                removed.append(made)
         self.written -= set(removed)
         return removed
