@@ -30,6 +30,10 @@ UNEMPLOYMENT_COLUMNS = [
 ]
 
 
+# Encodings whose line ends and quotes aren't single bytes; such a file is read by one task.
+WIDE_ENCODINGS = ("UTF-16", "UTF-32")
+
+
 def read_text_csv(
     spark: SparkSession,
     path: str,
@@ -38,21 +42,64 @@ def read_text_csv(
     encoding: str = "UTF-8",
     header: bool = True,
 ) -> DataFrame:
-    """Read a CSV with every column as nullable text; a quoted empty field stays ''."""
+    """Read a CSV with every column as nullable text; a quoted empty field stays ''.
+
+    Fields may hold line breaks, and a large file is still read by many tasks.
+    """
     schema = ", ".join(f"`{c}` string" for c in columns)
-    return (
-        spark.read.schema(schema)
-        .option("header", str(header).lower())
-        .option("sep", delimiter)
-        .option("encoding", encoding)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", "true")
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("mode", "FAILFAST")
-        .csv(path)
+    options = {
+        "sep": delimiter,
+        "quote": '"',
+        "escape": '"',
+        "multiLine": "true",
+        "nullValue": "\0",  # what an unquoted empty field is read as, apart from a quoted one
+        "emptyValue": "",
+        "mode": "FAILFAST",
+    }
+    if encoding.upper().startswith(WIDE_ENCODINGS):
+        return spark.read.schema(schema).options(header=str(header).lower(), encoding=encoding, **options).csv(path)
+    return csv_records(spark, path, header, encoding).select(F.from_csv("record", schema, options).alias("r")).select("r.*")
+
+
+def csv_records(spark: SparkSession, path: str, header: bool = True, encoding: str = "UTF-8") -> DataFrame:
+    """The records (``record``) of CSV files whose quoted fields may hold line breaks.
+
+    A line belongs to the record before it if an odd number of quotes comes earlier
+    in its file. So each block of a file counts its own quotes, one row per block
+    is summed up in order, and then every block knows how it begins. Only records of
+    several lines are put together in a second shuffle.
+    """
+    at = F.col("_metadata")
+    text = spark.read.text(path, lineSep="\n").select(F.decode(F.col("value").cast("binary"), encoding).alias("value"), "_metadata")
+    lines = text.select(
+        F.regexp_replace("value", "\r$", "").alias("line"),
+        F.col("value").endswith("\r").alias("cr"),
+        at["file_path"].alias("file"),
+        at["file_block_start"].alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+        (F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))).alias("quotes"),
     )
+    in_block = Window.partitionBy("file", "block").orderBy("pos")
+    earlier_lines = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
+    blocks = lines.groupBy("file", "block").agg(F.sum("quotes").alias("_quotes"))
+    blocks = blocks.select("file", "block", F.coalesce(F.sum("_quotes").over(earlier_blocks), F.lit(0)).alias("_before"))
+    before = F.col("_before") + F.coalesce(F.sum("quotes").over(earlier_lines), F.lit(0))
+    lines = lines.join(blocks, ["file", "block"]).withColumn("before", before).withColumn("first", F.row_number().over(in_block) == 1)
+    inside, goes_on = F.col("before") % 2 == 1, (F.col("before") + F.col("quotes")) % 2 == 1
+    is_header = F.lit(header) & (F.col("block") == 0) & F.col("first")
+    alone = lines.where(~inside & ~goes_on & ~is_header & (F.col("line") != "")).select(F.col("line").alias("record"))
+
+    start = F.when(~inside, F.struct("block", "pos", is_header.alias("header")))
+    parts = lines.where(inside | goes_on).withColumn("start", F.last(start, ignorenulls=True).over(in_block))
+    last_starts = parts.groupBy("file", "block").agg(F.max("start").alias("_last"))
+    last_starts = last_starts.withColumn("_last", F.last("_last", ignorenulls=True).over(earlier_blocks))
+    parts = parts.join(last_starts, ["file", "block"]).withColumn("start", F.coalesce("start", "_last"))
+    line = F.struct("block", "pos", "line", "cr")
+    joined = parts.groupBy("file", "start").agg(F.sort_array(F.collect_list(line)).alias("lines")).where(~F.col("start.header"))
+    whole = F.transform("lines", lambda x, i: F.when(x["cr"] & (i < F.size("lines") - 1), F.concat(x["line"], F.lit("\r"))).otherwise(x["line"]))
+    return alone.unionByName(joined.select(F.array_join(whole, "\n").alias("record")))
 
 
 def type_unemployment(rows: DataFrame) -> DataFrame:
