@@ -27,10 +27,10 @@ from collistar import spec as _spec
 from collistar.plans import stored_cubes, stored_star, sync, warehouse
 from collistar.plans.staging import read_staging, stage_records, write_staging
 from collistar.plans.star import Star, load_star, write_star
-from collistar.session import new_work_dir
+from collistar.session import checkpoint_root, new_work_dir
 from collistar.sources import feed, tables
 from collistar.sources.corrections_csv import read_correction_tables, write_correction_tables
-from collistar.sources.store import Store
+from collistar.sources.store import SnapshotConflict, Store
 from collistar.sources.tables import materialize
 from collistar.sources.typed_csv import unemployment_by_region as _unemployment_by_region
 from collistar.sources.raw import read_raw_records, read_table
@@ -83,6 +83,23 @@ def star(spark: SparkSession, sf_dir: str) -> Star:
     return load_star(staged_table(spark, sf_dir), given_corrections(spark, sf_dir))
 
 
+def stored(spark: SparkSession, sf_dir: str) -> Star:
+    """The star of the whole feed as stored tables, for reports.
+
+    The first report of an application stores it below the checkpoint folder; later
+    ones read it, as long as the feed and the correction tables stay the same.
+    """
+    inputs = [f"{sf_dir.rstrip('/')}/{name}.parquet" for name in ("crash_records", "factor_corrections", "vehicle_corrections")]
+    application = spark.sparkContext.applicationId
+    store = Store(spark, f"{checkpoint_root(spark)}/star-{application}-{tables.fingerprint(spark, *inputs)}")
+    if not store.snapshot_numbers():
+        try:
+            stored_star.store_star(store, staging(spark, sf_dir), given_corrections(spark, sf_dir))
+        except SnapshotConflict:
+            pass  # another report of the application has just stored it
+    return stored_star.read_star(store.snapshot())
+
+
 # Projection, filters and cleaning.
 
 
@@ -273,12 +290,12 @@ def fact_build(spark, sf_dir):
 
 
 def star_join(spark, sf_dir):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return joins.star_join(s.fact, s.time, s.address, s.vehicle_dimension())
 
 
 def any_slot_join(spark, sf_dir):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return joins.any_slot_join(s.fact, s.vehicle_dimension())
 
 
@@ -286,22 +303,22 @@ def any_slot_join(spark, sf_dir):
 
 
 def cube_time_borough(spark, sf_dir):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return olap.cube_time_borough(s.measures, s.time, s.address)
 
 
 def cube_vehicle_factor(spark, sf_dir):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return olap.cube_vehicle_factor(s.facts, s.vehicle_dimension(), s.factor_dimension())
 
 
 def cube_factor_borough(spark, sf_dir):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return olap.cube_factor_borough(s.facts, s.factor_dimension(), s.address)
 
 
 def cube_time_vehicle(spark, sf_dir):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return olap.cube_time_vehicle(s.facts, s.time, s.vehicle_dimension())
 
 
@@ -309,57 +326,57 @@ def cube_time_vehicle(spark, sf_dir):
 
 
 def casualties_over_time(spark, sf_dir, grain: str = "year"):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return reports.casualties_over_time(s.measures, s.time, grain)
 
 
 def accidents_by_time_unit(spark, sf_dir, grain: str = "year"):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return reports.accidents_by_time_unit(s.measures, s.time, grain)
 
 
 def vehicle_type_share(spark, sf_dir):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return reports.vehicle_type_share(s.facts, s.vehicle_dimension())
 
 
 def top_vehicle_types(spark, sf_dir, k: int = 10):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return reports.top_vehicle_types(s.facts, s.vehicle_dimension(), k)
 
 
 def casualties_by_factor(spark, sf_dir):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return reports.casualties_by_factor(s.facts, s.factor_dimension())
 
 
 def primary_factor_frequency(spark, sf_dir):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return reports.primary_factor_frequency(s.facts, s.factor_dimension())
 
 
 def location_heatmap(spark, sf_dir, as_of: dt.date = HEATMAP_AS_OF, full_month: bool = False):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return reports.location_heatmap(s.measures, s.time, s.coordinates, as_of, full_month)
 
 
 def casualties_by_street(spark, sf_dir):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return reports.casualties_by_street(s.measures, s.address)
 
 
 def casualties_by_borough(spark, sf_dir):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return reports.casualties_by_borough(s.measures, s.address)
 
 
 def killed_per_year(spark, sf_dir):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return reports.killed_per_year(s.measures, s.time)
 
 
 def fact_preview(spark, sf_dir, n: int = 50):
-    s = star(spark, sf_dir)
+    s = stored(spark, sf_dir)
     return reports.fact_preview(s.measures, s.time, n)
 
 
@@ -459,7 +476,7 @@ def incremental_star_load(spark, sf_dir):
 def dashboard_refresh(spark, sf_dir, grain: str = "month"):
     """All eight dashboard panels for a grain, written as one snapshot, in long form."""
     return warehouse.dashboard_refresh(
-        star(spark, sf_dir), new_work_dir(spark, "dashboard"), grain=grain, as_of=HEATMAP_AS_OF
+        stored(spark, sf_dir), new_work_dir(spark, "dashboard"), grain=grain, as_of=HEATMAP_AS_OF
     )
 
 

@@ -52,6 +52,11 @@ def casualties_over_time(fact: DataFrame, time: DataFrame, grain: str = "year")
     )
 
 
+def hour_key(moment: dt.datetime | dt.date) -> int:
+    """The timestamp_id of the hour that holds ``moment``."""
+    return int(moment.strftime("%Y%m%d%H"))
+
+
 def accidents_by_time_unit(
     fact: DataFrame,
     time: DataFrame,
@@ -63,7 +68,8 @@ def accidents_by_time_unit(
     _check_grain(grain)
     lo = F.lit(start).cast("timestamp_ntz")
     hi = F.lit(end).cast("timestamp_ntz")
-    rows = fact.select("timestamp_id").join(time.where(F.col("date_obj").between(lo, hi)), "timestamp_id")
+    hours = fact.select("timestamp_id").where(F.col("timestamp_id").between(hour_key(start), hour_key(end)))
+    rows = hours.join(time.where(F.col("date_obj").between(lo, hi)), "timestamp_id")
     return (
         rows.groupBy(F.col(grain).cast("int").alias("time_unit"))
         .agg(F.count(F.lit(1)).alias("accidents_count"))
@@ -136,8 +142,10 @@ def location_heatmap(
     lo, hi = heatmap_window(as_of, full_month)
     in_range = F.col("date_obj") >= lo
     in_range = in_range & ((F.col("date_obj") < hi) if full_month else (F.col("date_obj") <= hi))
+    last_day = as_of.replace(day=1) - dt.timedelta(days=1)
+    in_month = F.col("timestamp_id").between(hour_key(last_day.replace(day=1)), hour_key(last_day) + 23)
     rows = (
-        fact.where(F.col("coordinate_id").isNotNull())
+        fact.where(F.col("coordinate_id").isNotNull() & in_month)
         .select("timestamp_id", "coordinate_id")
         .join(time.where(in_range), "timestamp_id")
         .join(coordinates.withColumnRenamed("coordinates_id", "coordinate_id"), "coordinate_id")

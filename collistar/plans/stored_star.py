@@ -27,8 +27,8 @@ from collistar.operators.facts import FACTOR_KEYS, SLOT_KEYS, VEHICLE_KEYS, fact
 from collistar.operators.keys import consecutive_keys
 from collistar.plans import stored_cubes
 from collistar.plans.staging import REJECT_COLUMNS, REJECT_SCHEMA, STAGING_SCHEMA, stage_records
-from collistar.plans.star import keys_from_labels
-from collistar.sources.store import IDS_PER_PART, Draft, Store
+from collistar.plans.star import Star, keys_from_labels
+from collistar.sources.store import IDS_PER_PART, Draft, Snapshot, Store
 from collistar.sources.tables import materialize, temporary_tables
 
 ID = "collision_id"
@@ -129,6 +129,14 @@ def store_star(store: Store, staging: DataFrame, corrections: DataFrame, width:
     draft.publish()
 
 
+def read_star(snapshot: Snapshot) -> Star:
+    """A stored star as reports and cubes take it; each table is read where a report needs it."""
+    star = Star(snapshot.read("staging"), snapshot.read("corrections"), snapshot.read("dim_labels"))
+    star.time, star.address, star.coordinates = (snapshot.read(f"dim_{name}") for name in ("timestamps", "addresses", "coordinates"))
+    star.fact = star.facts = star.measures = snapshot.read("fact_accidents")
+    return star
+
+
 def catch_up(store: Store, target: DataFrame) -> DataFrame:
     """Inserts and updates the facts whose staged rows ``target`` has and the store lacks or holds differently.
 

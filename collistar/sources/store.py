@@ -28,6 +28,10 @@ WHOLE = "all"
 _RANGE = "id_range"
 
 
+class SnapshotConflict(RuntimeError):
+    """Another change was published first."""
+
+
 class Snapshot:
     """All tables as they stood after one change, and ``notes``, small values kept with them."""
 
@@ -152,7 +156,7 @@ class Draft(Snapshot):
         out.close()
         _, final = _fs(store.spark, f"{store.root}/snapshots/{number}.json")
         if fs.exists(final) or not fs.rename(hidden, final):
-            raise RuntimeError(f"snapshot {number} of {store.root} was published by another change")
+            raise SnapshotConflict(f"snapshot {number} of {store.root} was published by another change")
         return store.snapshot(number)
 
 

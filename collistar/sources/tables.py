@@ -9,6 +9,7 @@ no-op, which makes appends safe to repeat after a stop.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -29,6 +30,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short text that changes when one of the files or folders is written again."""
+    seen = []
+    for path in paths:
+        fs, hpath = _fs(spark, path)
+        seen.append((path, fs.getFileStatus(hpath).getModificationTime(), fs.getContentSummary(hpath).getLength()))
+    return hashlib.sha256(repr(seen).encode()).hexdigest()[:16]
+
+
 def batch_names(spark: SparkSession, table: str) -> list[str]:
     """Published batch names of ``table`` (empty when the table does not exist)."""
     fs, hpath = _fs(spark, table)
