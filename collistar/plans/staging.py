@@ -101,15 +101,11 @@ def duplicate_keys(df: DataFrame, key: str = "collision_id") -> DataFrame:
     return df.groupBy(key).count().where(F.col("count") > 1)
 
 
-def assert_unique(df: DataFrame, key: str = "collision_id", existing: DataFrame | None = None) -> None:
-    """Fail before an append when ``df`` repeats a key or repeats one of ``existing``."""
+def assert_unique(df: DataFrame, key: str = "collision_id") -> None:
+    """Fail before an append when ``df`` repeats a key."""
     dup = duplicate_keys(df, key).limit(1).collect()
     if dup:
         raise ValueError(f"repeated {key} {dup[0][key]} in the rows to append")
-    if existing is not None:
-        clash = df.select(key).join(existing.select(key), key, "left_semi").limit(1).collect()
-        if clash:
-            raise ValueError(f"{key} {clash[0][key]} is already staged")
 
 
 STAGING_SCHEMA = T.StructType(
@@ -143,11 +139,9 @@ REJECT_SCHEMA = T.StructType(
 
 
 def write_staging(staged: Staged, staging_path: str, rejects_path: str, batch: str = "0") -> None:
-    """Check the key, then publish the rejects and the staging rows as one batch each."""
-    rows = tables.materialize(staged.staging, "staging_rows")
-    assert_unique(rows)
+    """Publish the rejects and the staging rows as one batch each; rows that repeat an id are refused as a whole."""
+    tables.publish_batch(staged.staging, staging_path, batch, check=assert_unique)
     tables.publish_batch(staged.rejects.select(*REJECT_COLUMNS), rejects_path, batch)
-    tables.publish_batch(rows, staging_path, batch)
 
 
 def read_staging(spark, staging_path: str) -> DataFrame:

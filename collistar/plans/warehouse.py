@@ -14,6 +14,7 @@ stopped can be repeated and a rerun without new records changes nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,10 +86,8 @@ class Warehouse:
         staged = stage_records(raw, materialize_versions=True)
         existing = self.staging()
         new_rows = staged.staging.join(existing.select("collision_id"), "collision_id", "left_anti")
-        new_rows = tables.materialize(new_rows, "extract")
-        assert_unique(new_rows, existing=existing)
         tables.append_new_rows(staged.rejects.select(*REJECT_COLUMNS), self.path("rejects"), batch)
-        tables.publish_batch(new_rows, self.path("staging"), tables.new_batch_name(batch))
+        tables.publish_batch(new_rows, self.path("staging"), tables.new_batch_name(batch), check=assert_unique)
 
     # Corrections -----------------------------------------------------------
 
@@ -187,23 +186,17 @@ class Warehouse:
 
     def counts(self) -> DataFrame:
         """Row count of every table of the warehouse."""
-        spark = self.spark
-        rows = []
-        for name, df in [
-            ("staging", self.staging()),
-            ("rejects", self.rejects()),
-        ]:
-            rows.append((name, df.count()))
+        found = {"staging": self.staging(), "rejects": self.rejects()}
         corrections = self.corrections() if self.correction_versions() else None
-        for g, name in (("factor", "factor_corrections"), ("vehicle", "vehicle_corrections")):
-            rows.append((name, 0 if corrections is None else corrections.where(F.col(GROUP) == g).count()))
         labels = self.labels()
-        rows.append(("dim_contributing_factors", labels.where(F.col(GROUP) == "factor").count()))
-        rows.append(("dim_vehicles", labels.where(F.col(GROUP) == "vehicle").count()))
+        for g, lines, names in (("factor", "factor_corrections", "dim_contributing_factors"), ("vehicle", "vehicle_corrections", "dim_vehicles")):
+            found[lines] = None if corrections is None else corrections.where(F.col(GROUP) == g)
+            found[names] = labels.where(F.col(GROUP) == g)
         for name in ("dim_timestamps", "dim_addresses", "dim_coordinates", "fact_accidents"):
-            df = self._read(name)
-            rows.append((name, 0 if df is None else df.count()))
-        return spark.createDataFrame(rows, "table_name string, row_count bigint")
+            found[name] = self._read(name)
+        none = self.spark.range(0)
+        counts = [(none if df is None else df).agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in found.items()]
+        return tables.materialize(reduce(DataFrame.unionByName, counts), "counts")
 
 
 def fs_publish(spark: SparkSession, src: str, dst: str) -> None:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +52,12 @@ def batch_names(spark: SparkSession, table: str) -> list[str]:
     return sorted(names)
 
 
-def publish_batch(df: DataFrame, table: str, batch: str) -> bool:
-    """Write ``df`` as batch ``batch`` of ``table``; False when it was already there."""
+def publish_batch(df: DataFrame, table: str, batch: str, check: Callable[[DataFrame], None] | None = None) -> bool:
+    """Write ``df`` as batch ``batch`` of ``table``; False when it was already there.
+
+    ``check`` gets the written rows before anyone else can see them; if it raises,
+    they are removed and the table stays as it was.
+    """
     spark = df.sparkSession
     final = f"{table.rstrip('/')}/batch={batch}"
     if exists(spark, final):
@@ -61,6 +65,12 @@ def publish_batch(df: DataFrame, table: str, batch: str) -> bool:
     staging = f"{table.rstrip('/')}/_incoming-{batch}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(staging)
     fs, src = _fs(spark, staging)
+    if check is not None:
+        try:
+            check(spark.read.schema(df.schema).parquet(staging))
+        except BaseException:
+            fs.delete(src, True)
+            raise
     _, dst = _fs(spark, final)
     fs.mkdirs(src.getParent())
     if not fs.rename(src, dst):

@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from collistar import jobs, spec
-from collistar.operators.places import crash_hotspots, infer_missing_boroughs
+from collistar.operators.places import crash_hotspots, follow_on_crashes, infer_missing_boroughs
 from collistar.operators.review import corrections_history, suggest_corrections
 from collistar.plans.staging import stage_records
 from tests.rows import raw_frame, raw_row
@@ -107,3 +107,19 @@ def test_history_tells_repeated_and_null_originals_apart(spark):
         (4, "a", 1, "changed", "x", "z"),
         (5, None, 0, "none", None, None),
     }
+
+
+def test_follow_on_crashes_cross_midnight_and_cell_edges(spark):
+    def at(i, day, time, lat, lon="-122.000000"):
+        return raw_row(collision_id=str(i), crash_date=f"{day}T00:00:00.000", crash_time=time, latitude=lat, longitude=lon)
+
+    rows = [
+        at(1, "2019-12-31", "23:30", "45.009999"),
+        at(2, "2020-01-01", "0:10", "45.010000"),
+        at(3, "2020-01-01", "1:30", "45.019999"),  # 120 minutes and 0.01 degrees after 1
+        at(4, "2020-01-01", "1:31", "45.020000"),  # too late and too far for 1
+        at(5, "2020-01-01", "1:31", "45.020000"),  # the same minute as 4
+        at(6, "2020-01-01", "1:32", "45.020000", "-122.010001"),  # too far west
+    ]
+    got = sorted(map(tuple, follow_on_crashes(stage_records(raw_frame(spark, rows)).staging).collect()))
+    assert got == [(2, 1, 1, 40), (3, 2, 2, 80), (4, 2, 3, 1), (5, 2, 3, 1)]

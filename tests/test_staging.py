@@ -1,9 +1,13 @@
 """Version choice, filters, validation and rejects on hand-built rows."""
 
 import datetime as dt
+import os
+import tempfile
+
+import pytest
 
 from collistar.operators.versions import latest_versions, record_edit_history
-from collistar.plans.staging import stage_records
+from collistar.plans.staging import Staged, read_staging, stage_records, write_staging
 from tests.rows import raw_frame, raw_row
 
 T0 = dt.datetime(2020, 1, 1, 3, 0, 0)
@@ -69,3 +73,14 @@ def test_latest_versions_and_history(spark):
 def test_empty_input(spark):
     staged = stage_records(raw_frame(spark, []))
     assert staged.staging.count() == 0 and staged.rejects.count() == 0
+
+
+def test_repeated_ids_leave_the_table_as_it_was(spark):
+    staged = stage_records(raw_frame(spark, [raw_row(collision_id="1")]))
+    root = tempfile.mkdtemp(prefix="refused-")
+    twice = Staged(rows=staged.rows.unionAll(staged.rows), rejects=staged.rejects)
+    with pytest.raises(ValueError, match="repeated collision_id 1"):
+        write_staging(twice, f"{root}/staging", f"{root}/rejects")
+    assert read_staging(spark, f"{root}/staging").count() == 0 and not os.path.exists(f"{root}/staging/batch=0")
+    write_staging(staged, f"{root}/staging", f"{root}/rejects")
+    assert read_staging(spark, f"{root}/staging").count() == 1

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from collistar import jobs, spec
 from collistar.operators.corrections import label_key_map
 from collistar.operators.facts import fact_build
+from collistar.operators.quality import foreign_key_check
 from collistar.plans import sync, warehouse
 from collistar.plans.staging import stage_records
+from collistar.plans.star import load_star
+from collistar.sources.store import Store
 from tests.rows import raw_frame, raw_row
 
 
@@ -126,3 +129,44 @@ def test_rebuild_and_resume_equal_a_fresh_load(spark, small):
     rebuilt = jobs.rebuild_star(spark, small)
     cols = spec.FACT_COLUMNS
     assert sorted(map(tuple, fresh.select(*cols).collect())) == sorted(map(tuple, rebuilt.select(*cols).collect()))
+
+
+def test_compaction_leaves_few_files_and_earlier_readers(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="compact-"))
+    rows = [raw_row(collision_id=str(i % 60), fetch_batch=i, fetched_at=dt.datetime(2020, 1, 1) + dt.timedelta(i), number_of_persons_injured=str(i)) for i in range(100)]
+    raw = raw_frame(spark, rows)
+    sync.store_runs(store, raw.where("fetch_batch < 50"), width=30)
+    earlier = store.snapshot()
+    sync.store_runs(store, raw, width=30)
+    held = lambda snapshot: {r.collision_id: r.number_of_persons_injured for r in sync.read_stored(snapshot).collect()}
+    files = lambda: sum(len(f) for f in store.snapshot().ranges("versions").values())
+    newest = held(store.snapshot())
+    assert newest == {i: i + 60 if i < 40 else i for i in range(60)} and files() == 100
+    sync.compact_runs(store)
+    removed = store.remove_unneeded(earlier)
+    assert files() == 2 and len(removed) == 50
+    assert held(store.snapshot()) == newest and held(earlier) == {i: i for i in range(50)}
+    sync.compact_runs(store)
+    assert held(store.snapshot()) == newest
+    assert len(store.remove_unneeded()) == 50 and held(store.snapshot()) == newest
+
+
+def test_figures_move_between_years(spark):
+    rows = [
+        raw_row(collision_id="1", number_of_persons_injured="2"),
+        raw_row(collision_id="1", fetch_batch=2, fetched_at=dt.datetime(2020, 2, 1), crash_date="2020-01-01T00:00", number_of_persons_killed="1"),
+        raw_row(collision_id="2", fetch_batch=3, number_of_persons_injured="1"),
+        raw_row(collision_id="2", fetch_batch=4, number_of_persons_injured="1"),
+    ]
+    got = sorted(map(tuple, sync.published_figure_changes(sync.staged_per_run(raw_frame(spark, rows))).collect()))
+    assert got == [(1, 2019, 1, 2, 0, 1, 2, 0), (2, 2019, 0, 0, 0, -1, -2, 0), (2, 2020, 1, 0, 1, 1, 0, 1), (3, 2019, 1, 1, 0, 1, 1, 0)]
+
+
+def test_orphans_of_each_dimension_are_listed(spark):
+    staged = stage_records(raw_frame(spark, [raw_row(collision_id="7"), raw_row(collision_id="8", crash_time="9:00", borough="B", latitude="1", vehicle_type_code1="Bus")])).staging
+    star = load_star(staged, spark.createDataFrame([], "slot_group string, line_no bigint, original string, corrected string"))
+    parts = [star.time.where("hour <> 9"), star.address.where("borough <> 'B'"), star.coordinates.where("latitude > 1"), star.labels.where("label <> 'Bus'")]
+    got = {r.key_column: tuple(r)[1:] for r in foreign_key_check(star.fact, *parts).collect()}
+    assert len(got) == 13
+    orphans = {"timestamp_id", "address_id", "coordinate_id", "vehicle1_id"}
+    assert all(got[c] == ((2, 1, 1, 8) if c in orphans else (2 if c == "contributing_factor1_id" else 0, 0, 0, None)) for c in got)
