@@ -1,4 +1,4 @@
-"""Repeated passages: content-defined marks find the candidates, runs of words settle them."""
+"""Repeated passages: content-defined chunks settle the long ones, runs of words their ends and the short ones."""
 
 from __future__ import annotations
 
@@ -10,29 +10,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collistar.llm.column_names import free_names
 from collistar.llm.text_arrays import SpanHasher, bounded_slices, raw_text
+from collistar.sources.tables import materialize
 
+#: Words that the gear hash looks back on, as a power of two.
+GEAR_STEPS = 3
 
-class Runs(NamedTuple):
-    """All runs of a fixed number of words of several texts.
 
-    ``doc`` is a run's text, ``at`` its first word in it, ``start`` and ``stop`` its
-    bytes with the white space that follows, and ``digest`` the hash of its words.
-    ``mark`` is the least hash of the few words at any place in the run, and
-    ``place`` where that is; neighbouring runs mostly have the same.
+class Tokens(NamedTuple):
+    """Words between white space of several texts; text r has the words ``first[r]:first[r + 1]``.
+
+    ``hash`` is a word's hash; ``start`` and ``stop`` are the bytes in its text where
+    it begins and where the next one does. The first word has what stands before
+    it, the last one what stands behind.
     """
 
+    first: np.ndarray
     doc: np.ndarray
-    at: np.ndarray
     start: np.ndarray
     stop: np.ndarray
-    digest: np.ndarray
-    mark: np.ndarray
-    place: np.ndarray
+    hash: np.ndarray
 
 
-def word_runs(column: pa.Array, words: int, least: int) -> Runs:
-    """The runs of ``least`` words; their marks are about ``words`` words apart."""
+def tokens(column: pa.Array) -> Tokens:
     data, offsets = raw_text(column)
     blank = np.append(data <= 32, True)
     edge = np.zeros(len(data) + 1, bool)
@@ -41,64 +42,162 @@ def word_runs(column: pa.Array, words: int, least: int) -> Runs:
     start = np.flatnonzero(shown & (np.append(True, blank[:-2]) | edge[:-1])) if len(data) else np.zeros(0, np.int64)
     end = np.flatnonzero(shown & (blank[1:] | edge[1:])) + 1
     first = np.searchsorted(start, offsets)
-    n = len(start) - least + 1
+    doc = np.searchsorted(first, np.arange(len(start)), "right") - 1
+    begins = np.arange(len(start)) == first[doc]
+    begin = np.where(begins, offsets[doc], start)
+    stop = np.where(np.append(begins[1:], True), offsets[doc + 1], np.append(start[1:], 0))
+    return Tokens(first, doc, begin - offsets[doc], stop - offsets[doc], SpanHasher(data)(start, end))
+
+
+def chunk_ends(words: Tokens, bits: int) -> np.ndarray:
+    """Where chunks end: after words whose gear hash has ``bits`` zeros, and at the end of each text.
+
+    A gear hash shifts by one bit for each word and adds the word's hash, so its
+    lowest bits depend on the last few words only. An insertion therefore moves
+    the ends near it and no others.
+    """
+    gear = words.hash
+    for step in range(GEAR_STEPS):
+        back = 1 << step
+        earlier = np.concatenate([np.zeros(min(back, len(gear)), np.uint64), gear[:-back]])
+        gear = gear + (earlier << np.uint64(back))
+    span = 1 << GEAR_STEPS
+    zeros = (gear >> np.uint64(span)) & np.uint64((1 << bits) - 1) == 0
+    inside = np.arange(len(gear)) - words.first[words.doc] >= span - 1
+    ends = np.union1d(np.flatnonzero(zeros & inside) + 1, words.first[1:])
+    return ends[ends > 0]
+
+
+def repeated_chunks(docs: DataFrame, id: str, text: str, least: int, bits: int) -> DataFrame:
+    """Pairs of neighbouring chunks that stand earlier in the corpus as well, as ``doc``, ``source`` and ``piece``.
+
+    Pairs overlap by a chunk, so that they also cover the words around the border.
+    A text of one chunk counts as a pair. Pairs of fewer than ``least`` words and
+    those that overlap with their own first place are left to the word runs.
+    """
+    kind = docs.schema[id].dataType.simpleString()
+
+    def cut(batches):
+        for batch in bounded_slices(batches, "text"):
+            words = tokens(batch["text"])
+            ends = chunk_ends(words, bits)
+            begins = np.append(0, ends[:-1]).astype(np.int64)[: len(ends)]
+            doc = words.doc[begins]
+            last = np.append(doc[1:] != doc[:-1], True)[: len(ends)]
+            alone = last & np.append(True, doc[1:] != doc[:-1])[: len(ends)]
+            stop = np.where(last, ends, np.append(ends[1:], 0)[: len(ends)])
+            use = (~last | alone) & (stop - begins >= least)
+            begins, stop, doc = begins[use], stop[use], doc[use]
+            places = [begins - words.first[doc], stop - words.first[doc], words.start[begins], words.stop[stop - 1]]
+            digest = SpanHasher(words.hash)(begins, stop).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc"].take(pa.array(doc)), *[pa.array(x.astype(np.int32)) for x in places], pa.array(digest)], ["doc", "at", "end", "start", "stop", "digest"]
+            )
+
+    texts = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("doc"), F.col(text).alias("text"))
+    pairs = texts.mapInArrow(cut, f"doc {kind}, at int, end int, start int, stop int, digest long")
+    first = pairs.groupBy("digest").agg(F.min(F.struct("doc", "at", "end")).alias("first"), F.count("*").alias("n"))
+    first = materialize(first.where("n > 1").drop("n"), "first_chunks")
+    again = pairs.join(first, "digest").where("doc > first.doc OR doc = first.doc AND at >= first.end")
+    return again.select("doc", F.col("first.doc").alias("source"), F.struct("at", "end", "start", "stop").alias("piece"))
+
+
+class Runs(NamedTuple):
+    """All runs of a fixed number of words of several texts.
+
+    ``at`` is a run's first word, ``digest`` the hash of its words, ``mark`` the least
+    hash of the few words at any place in the run, and ``place`` where that is;
+    neighbouring runs mostly have the same.
+    """
+
+    at: np.ndarray
+    digest: np.ndarray
+    mark: np.ndarray
+    place: np.ndarray
+
+
+def word_runs(words: Tokens, apart: int, least: int) -> Runs:
+    """The runs of ``least`` words; their marks are about ``apart`` words apart."""
+    n = len(words.hash) - least + 1
     if n <= 0:
-        return Runs(*[np.zeros(0, np.int64)] * 4, *[np.zeros(0, np.uint64)] * 2, np.zeros(0, np.int64))
-    span = SpanHasher(SpanHasher(data)(start, end))
+        return Runs(np.zeros(0, np.int64), *[np.zeros(0, np.uint64)] * 2, np.zeros(0, np.int64))
+    span = SpanHasher(words.hash)
     at = np.arange(n)
-    places = min(2 * words - 1, least)
+    places = min(2 * apart - 1, least)
     few = np.arange(n + places - 1)
     few = span(few, few + least - places + 1)
     place = at + np.lib.stride_tricks.sliding_window_view(few, places).argmin(axis=1)
-    doc = np.searchsorted(first, at, "right") - 1
-    at, doc, place = (x[at + least <= first[doc + 1]] for x in (at, doc, place))
-    begin = np.where(at == first[doc], offsets[doc], start[at])
-    stop = np.where(at + least == first[doc + 1], offsets[doc + 1], np.append(start, 0)[at + least])
-    return Runs(doc, at - first[doc], begin - offsets[doc], stop - offsets[doc], span(at, at + least), few[place], place)
+    whole = words.doc[at] == words.doc[at + least - 1]
+    at, place = at[whole], place[whole]
+    return Runs(at, span(at, at + least), few[place], place)
+
 
+def _flat(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The row of each item of a list column, and the items."""
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)), lists.flatten()
 
-def candidate_runs(docs: DataFrame, id: str, text: str, words: int, least: int) -> DataFrame:
-    """``doc``, ``at``, ``start``, ``stop`` and ``digest`` of the runs whose mark occurs more than once.
 
-    Equal runs have equal marks, so no repeated run is missing.
+def candidate_runs(docs: DataFrame, chunks: DataFrame, id: str, text: str, apart: int, least: int) -> DataFrame:
+    """``doc``, ``at``, ``start``, ``stop`` and ``digest`` of the runs outside ``chunks`` whose mark occurs more than once.
+
+    Equal runs have equal marks, and the first place of a run is never inside a
+    repeated chunk, so no repeated run is missing.
     """
     kind = docs.schema[id].dataType.simpleString()
     docs = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("doc"), F.col(text).alias("text"))
 
     def mark(batches):
         for batch in bounded_slices(batches, "text"):
-            runs = word_runs(batch["text"], words, least)
+            words = tokens(batch["text"])
+            runs = word_runs(words, apart, least)
             new = np.unique(runs.place, return_index=True)[1]
-            yield pa.RecordBatch.from_arrays([batch["doc"].take(pa.array(runs.doc[new])), pa.array(runs.mark[new].view(np.int64))], ["doc", "mark"])
+            yield pa.RecordBatch.from_arrays([batch["doc"].take(pa.array(words.doc[runs.at[new]])), pa.array(runs.mark[new].view(np.int64))], ["doc", "mark"])
 
     def choose(batches):
         for batch in bounded_slices(batches, "text"):
-            runs = word_runs(batch["text"], words, least)
+            words = tokens(batch["text"])
+            runs = word_runs(words, apart, least)
             known = np.unique(batch["marks"].flatten().to_numpy(zero_copy_only=False))
-            some = np.isin(runs.mark.view(np.int64), known)
-            numbers = [pa.array(x[some].astype(np.int32)) for x in (runs.at, runs.start, runs.stop)]
+            row, piece = _flat(batch["covered"])
+            begin, end = (x.to_numpy(zero_copy_only=False) + words.first[row] for x in piece.flatten())
+            reach = np.zeros(len(words.hash) + 1, np.int64)  # how far the chunks reach that begin at a word or before it
+            np.maximum.at(reach, begin, end)
+            reach = np.maximum.accumulate(reach)
+            some = np.isin(runs.mark.view(np.int64), known) & (reach[runs.at] < runs.at + least)
+            at = runs.at[some]
+            doc = words.doc[at]
+            places = [at - words.first[doc], words.start[at], words.stop[at + least - 1]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc"].take(pa.array(runs.doc[some])), *numbers, pa.array(runs.digest[some].view(np.int64))], ["doc", "at", "start", "stop", "digest"]
+                [batch["doc"].take(pa.array(doc)), *[pa.array(x.astype(np.int32)) for x in places], pa.array(runs.digest[some].view(np.int64))],
+                ["doc", "at", "start", "stop", "digest"],
             )
 
     marks = docs.mapInArrow(mark, f"doc {kind}, mark long")
-    again = marks.groupBy("mark").count().where("count > 1").select("mark")
+    again = materialize(marks.groupBy("mark").count().where("count > 1").select("mark"), "repeated_marks")
     held = marks.join(again, "mark").groupBy("doc").agg(F.collect_set("mark").alias("marks"))
-    return docs.join(held, "doc").mapInArrow(choose, f"doc {kind}, at int, start int, stop int, digest long")
+    covered = chunks.groupBy("doc").agg(F.collect_list(F.struct("piece.at", "piece.end")).alias("covered"))
+    known = held.join(covered, "doc", "left")
+    return docs.join(known, "doc").mapInArrow(choose, f"doc {kind}, at int, start int, stop int, digest long")
 
 
-def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 6, least: int = 15) -> DataFrame:
+def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 6, least: int = 15, bits: int = 5) -> DataFrame:
     """Passages that a document repeats: ``id``, ``spans`` (start and stop in UTF-8 bytes), ``sources`` and ``n_repeated`` words.
 
     Every run of ``least`` words belongs to its first place in the corpus, by id
     and position, and is a repetition elsewhere, whatever the white space between
     its words. Repetitions that overlap or touch are joined, so that a passage is
     found up to its last word. Where a text repeats itself at once, the first
-    place stays whole. ``sources`` are the first documents.
+    place stays whole. ``sources`` are earlier documents that hold the passages.
+
+    Chunks of about ``2 ** bits`` words are compared first. Only runs that no
+    repeated chunk covers are then compared one by one, and of those only the
+    ones that share a mark, one in about ``words`` words, with another run.
     """
-    runs = candidate_runs(docs, id, text, words, least)
+    chunks = materialize(repeated_chunks(docs, id, text, least, bits), "repeated_chunks")
+    runs = materialize(candidate_runs(docs, chunks, id, text, words, least), "candidate_runs")
     first = runs.groupBy("digest").agg(F.min(F.struct("doc", "at", "stop")).alias("first"), F.count("*").alias("n"))
-    again = runs.join(first.where("n > 1").drop("n"), "digest").where("struct(doc, at) > struct(first.doc, first.at)")
+    first = materialize(first.where("n > 1").drop("n"), "first_runs")
+    again = runs.join(first, "digest").where("struct(doc, at) > struct(first.doc, first.at)")
     own = F.col("doc") == F.col("first.doc")
     piece = F.struct(
         F.when(own, F.greatest("at", F.col("first.at") + least)).otherwise(F.col("at")).alias("at"),
@@ -106,15 +205,16 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", w
         F.when(own, F.greatest("start", "first.stop")).otherwise(F.col("start")).alias("start"),
         "stop",
     )
-    found = again.groupBy("doc").agg(F.collect_list(piece).alias("pieces"), F.array_sort(F.collect_set("first.doc")).alias("sources"))
+    pieces = again.select("doc", F.col("first.doc").alias("source"), piece.alias("piece")).union(chunks)
+    found = pieces.groupBy("doc").agg(F.collect_list("piece").alias("pieces"), F.array_sort(F.collect_set("source")).alias("sources"))
     kind = docs.schema[id].dataType.simpleString()
 
     def run(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            row = np.repeat(np.arange(batch.num_rows), batch["pieces"].value_lengths().to_numpy())
-            at, end, start, stop = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in batch["pieces"].flatten().flatten())
+            row, pieces = _flat(batch["pieces"])
+            at, end, start, stop = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in pieces.flatten())
             order = np.lexsort((at, row))
             row, at, end, start, stop = (x[order] for x in (row, at, end, start, stop))
             far = np.maximum.accumulate(end + (row << 32)) - (row << 32)
@@ -147,9 +247,9 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
         return pd.Series([x if x is None or s is None else one(x, s) for x, s in zip(texts, spans)], dtype=object)
 
     found = repeated_passages(docs, id, text, words, least)
-    found = found.select(F.col(id).alias("_id"), F.col("spans").alias("_spans"), F.col("sources").alias("_sources"), F.col("n_repeated").alias("_n"))
     docs = docs.drop("n_repeated", "repeats_of")
-    joined = docs.join(found, F.col(id) == F.col("_id"), "left")
-    kept = [without(text, "_spans").alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns]
+    key, spans, sources, n = free_names(docs, "key", "spans", "sources", "n")
+    joined = docs.join(found.select(id, "spans", "sources", "n_repeated").toDF(key, spans, sources, n), F.col(id) == F.col(key), "left")
+    kept = [without(text, spans).alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns]
     none = F.array().cast(f"array<{docs.schema[id].dataType.simpleString()}>")
-    return joined.select(*kept, F.coalesce("_n", F.lit(0)).alias("n_repeated"), F.coalesce("_sources", none).alias("repeats_of"))
+    return joined.select(*kept, F.coalesce(n, F.lit(0)).alias("n_repeated"), F.coalesce(sources, none).alias("repeats_of"))
