@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +15,7 @@ from collistar.llm.column_names import free_names
 from collistar.llm.text_arrays import SpanHasher, bounded_slices, raw_text
 from collistar.sources.tables import materialize
 
+WORD = re.compile(r"[^\x00-\x20]+")
 #: Words that the gear hash looks back on, as a power of two.
 GEAR_STEPS = 3
 
@@ -21,15 +23,11 @@ GEAR_STEPS = 3
 class Tokens(NamedTuple):
     """Words between white space of several texts; text r has the words ``first[r]:first[r + 1]``.
 
-    ``hash`` is a word's hash; ``start`` and ``stop`` are the bytes in its text where
-    it begins and where the next one does. The first word has what stands before
-    it, the last one what stands behind.
+    ``doc`` is a word's text.
     """
 
     first: np.ndarray
     doc: np.ndarray
-    start: np.ndarray
-    stop: np.ndarray
     hash: np.ndarray
 
 
@@ -43,10 +41,7 @@ def tokens(column: pa.Array) -> Tokens:
     end = np.flatnonzero(shown & (blank[1:] | edge[1:])) + 1
     first = np.searchsorted(start, offsets)
     doc = np.searchsorted(first, np.arange(len(start)), "right") - 1
-    begins = np.arange(len(start)) == first[doc]
-    begin = np.where(begins, offsets[doc], start)
-    stop = np.where(np.append(begins[1:], True), offsets[doc + 1], np.append(start[1:], 0))
-    return Tokens(first, doc, begin - offsets[doc], stop - offsets[doc], SpanHasher(data)(start, end))
+    return Tokens(first, doc, SpanHasher(data)(start, end))
 
 
 def chunk_ends(words: Tokens, bits: int) -> np.ndarray:
@@ -88,18 +83,16 @@ def repeated_chunks(docs: DataFrame, id: str, text: str, least: int, bits: int)
             stop = np.where(last, ends, np.append(ends[1:], 0)[: len(ends)])
             use = (~last | alone) & (stop - begins >= least)
             begins, stop, doc = begins[use], stop[use], doc[use]
-            places = [begins - words.first[doc], stop - words.first[doc], words.start[begins], words.stop[stop - 1]]
+            places = [begins - words.first[doc], stop - words.first[doc]]
             digest = SpanHasher(words.hash)(begins, stop).view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc"].take(pa.array(doc)), *[pa.array(x.astype(np.int32)) for x in places], pa.array(digest)], ["doc", "at", "end", "start", "stop", "digest"]
-            )
+            yield pa.RecordBatch.from_arrays([batch["doc"].take(pa.array(doc)), *[pa.array(x.astype(np.int32)) for x in places], pa.array(digest)], ["doc", "at", "end", "digest"])
 
     texts = docs.where(F.col(id).isNotNull()).select(F.col(id).alias("doc"), F.col(text).alias("text"))
-    pairs = texts.mapInArrow(cut, f"doc {kind}, at int, end int, start int, stop int, digest long")
+    pairs = texts.mapInArrow(cut, f"doc {kind}, at int, end int, digest long")
     first = pairs.groupBy("digest").agg(F.min(F.struct("doc", "at", "end")).alias("first"), F.count("*").alias("n"))
     first = materialize(first.where("n > 1").drop("n"), "first_chunks")
     again = pairs.join(first, "digest").where("doc > first.doc OR doc = first.doc AND at >= first.end")
-    return again.select("doc", F.col("first.doc").alias("source"), F.struct("at", "end", "start", "stop").alias("piece"))
+    return again.select("doc", F.col("first.doc").alias("source"), F.struct("at", "end").alias("piece"))
 
 
 class Runs(NamedTuple):
@@ -138,7 +131,7 @@ def _flat(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def candidate_runs(docs: DataFrame, chunks: DataFrame, id: str, text: str, apart: int, least: int) -> DataFrame:
-    """``doc``, ``at``, ``start``, ``stop`` and ``digest`` of the runs outside ``chunks`` whose mark occurs more than once.
+    """``doc``, ``at`` and ``digest`` of the runs outside ``chunks`` whose mark occurs more than once.
 
     Equal runs have equal marks, and the first place of a run is never inside a
     repeated chunk, so no repeated run is missing.
@@ -166,22 +159,19 @@ def candidate_runs(docs: DataFrame, chunks: DataFrame, id: str, text: str, apart
             some = np.isin(runs.mark.view(np.int64), known) & (reach[runs.at] < runs.at + least)
             at = runs.at[some]
             doc = words.doc[at]
-            places = [at - words.first[doc], words.start[at], words.stop[at + least - 1]]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc"].take(pa.array(doc)), *[pa.array(x.astype(np.int32)) for x in places], pa.array(runs.digest[some].view(np.int64))],
-                ["doc", "at", "start", "stop", "digest"],
-            )
+            place = pa.array((at - words.first[doc]).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([batch["doc"].take(pa.array(doc)), place, pa.array(runs.digest[some].view(np.int64))], ["doc", "at", "digest"])
 
     marks = docs.mapInArrow(mark, f"doc {kind}, mark long")
     again = materialize(marks.groupBy("mark").count().where("count > 1").select("mark"), "repeated_marks")
     held = marks.join(again, "mark").groupBy("doc").agg(F.collect_set("mark").alias("marks"))
     covered = chunks.groupBy("doc").agg(F.collect_list(F.struct("piece.at", "piece.end")).alias("covered"))
     known = held.join(covered, "doc", "left")
-    return docs.join(known, "doc").mapInArrow(choose, f"doc {kind}, at int, start int, stop int, digest long")
+    return docs.join(known, "doc").mapInArrow(choose, f"doc {kind}, at int, digest long")
 
 
 def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 6, least: int = 15, bits: int = 5) -> DataFrame:
-    """Passages that a document repeats: ``id``, ``spans`` (start and stop in UTF-8 bytes), ``sources`` and ``n_repeated`` words.
+    """Passages that a document repeats: ``id``, ``spans`` (numbers of the first word and of the one behind the last), ``sources`` and ``n_repeated`` words.
 
     Every run of ``least`` words belongs to its first place in the corpus, by id
     and position, and is a repetition elsewhere, whatever the white space between
@@ -195,16 +185,11 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", w
     """
     chunks = materialize(repeated_chunks(docs, id, text, least, bits), "repeated_chunks")
     runs = materialize(candidate_runs(docs, chunks, id, text, words, least), "candidate_runs")
-    first = runs.groupBy("digest").agg(F.min(F.struct("doc", "at", "stop")).alias("first"), F.count("*").alias("n"))
+    first = runs.groupBy("digest").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n"))
     first = materialize(first.where("n > 1").drop("n"), "first_runs")
     again = runs.join(first, "digest").where("struct(doc, at) > struct(first.doc, first.at)")
-    own = F.col("doc") == F.col("first.doc")
-    piece = F.struct(
-        F.when(own, F.greatest("at", F.col("first.at") + least)).otherwise(F.col("at")).alias("at"),
-        (F.col("at") + least).alias("end"),
-        F.when(own, F.greatest("start", "first.stop")).otherwise(F.col("start")).alias("start"),
-        "stop",
-    )
+    begin = F.when(F.col("doc") == F.col("first.doc"), F.greatest("at", F.col("first.at") + least)).otherwise(F.col("at"))
+    piece = F.struct(begin.alias("at"), (F.col("at") + least).alias("end"))
     pieces = again.select("doc", F.col("first.doc").alias("source"), piece.alias("piece")).union(chunks)
     found = pieces.groupBy("doc").agg(F.collect_list("piece").alias("pieces"), F.array_sort(F.collect_set("source")).alias("sources"))
     kind = docs.schema[id].dataType.simpleString()
@@ -214,17 +199,18 @@ def repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "text", w
             if not batch.num_rows:
                 continue
             row, pieces = _flat(batch["pieces"])
-            at, end, start, stop = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in pieces.flatten())
+            at, end = (x.to_numpy(zero_copy_only=False).astype(np.int64) for x in pieces.flatten())
             order = np.lexsort((at, row))
-            row, at, end, start, stop = (x[order] for x in (row, at, end, start, stop))
+            row, at, end = (x[order] for x in (row, at, end))
             far = np.maximum.accumulate(end + (row << 32)) - (row << 32)
             new = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (at[1:] > far[:-1])))
-            n_words = np.bincount(row[new], np.maximum.reduceat(end, new) - at[new], batch.num_rows).astype(np.int64)
-            spans = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (start[new], np.maximum.reduceat(stop, new))], ["start", "stop"])
+            end = np.maximum.reduceat(end, new)
+            n_words = np.bincount(row[new], end - at[new], batch.num_rows).astype(np.int64)
+            spans = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (at[new], end)], ["at", "end"])
             ends = np.searchsorted(row[new], np.arange(batch.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.ListArray.from_arrays(pa.array(ends), spans), batch["sources"], pa.array(n_words)], ["doc", "spans", "sources", "n_repeated"])
 
-    passages = found.mapInArrow(run, f"doc {kind}, spans array<struct<start:int,stop:int>>, sources array<{kind}>, n_repeated long")
+    passages = found.mapInArrow(run, f"doc {kind}, spans array<struct<at:int,end:int>>, sources array<{kind}>, n_repeated long")
     return passages.withColumnRenamed("doc", id)
 
 
@@ -238,11 +224,13 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     @F.pandas_udf("string")
     def without(texts: pd.Series, spans: pd.Series) -> pd.Series:
         def one(x, drop):
-            data, out, at = x.encode(), [], 0
+            starts = [m.start() for m in WORD.finditer(x)]
+            starts[:1], out, at = [0], [], 0  # the first word has what stands before it
+            starts.append(len(x))
             for s in drop:
-                out.append(data[at : s["start"]])
-                at = s["stop"]
-            return b"".join([*out, data[at:]]).decode()
+                out.append(x[at : starts[s["at"]]])
+                at = starts[s["end"]]
+            return "".join([*out, x[at:]])
 
         return pd.Series([x if x is None or s is None else one(x, s) for x, s in zip(texts, spans)], dtype=object)
 
