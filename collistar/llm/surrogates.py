@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from collistar.llm.column_names import free_names
 from collistar.sources.tables import materialize
 
 #: Given names by gender and script; surrogates stay in their list.
@@ -28,7 +29,16 @@ TITLES = {"female": "Mrs Ms Miss Frau Madame Mme Señora Sra".split(), "male": "
 #: Syllables of made-up surnames.
 SYLLABLES = {"latin": "bar den fal gor hal kel lan mer nor pel ros sten tal vor wen zim".split(), "cyrillic": "бар вол гор дан зим кор лан мир нор пол род сам".split()}
 
+#: Words that a person's name follows, and small words inside names.
+CUES = ["name is", "Name is", "name:", "Name:", "Dear", "Signed", "signed"]
+PARTICLES = "von van der den de del della da di du la le".split()
+
+GIVEN_KINDS = {name: kind for kind, names in GIVEN.items() for name in names}
+
 _group = lambda names: "|".join(map(re.escape, names))
+ALL_TITLES = _group(sum(TITLES.values(), []) + [x.upper() for x in sum(TITLES.values(), [])])
+ALL_GIVEN = _group([*GIVEN_KINDS, *map(str.upper, GIVEN_KINDS)])
+NAME_WORD = r"[^\W\d_a-zа-я][^\W\d_]*(?:['’-][^\W\d_]+)*"
 ENTITIES = re.compile(
     rf"""
     (?P<email>(?<![\w.+-])[\w.+-]+@[\w-]+(?:\.[\w-]+)+)
@@ -36,26 +46,30 @@ ENTITIES = re.compile(
     |(?i:token)["']?\ *[=:]{{1,2}}\ *"(?P<token>[^"]*[^\W_][^"]*)
     |(?P<secret>\bAKIA[0-9A-Z]{{16}}\b|\b[0-9a-fA-F]{{32,}}\b)
     |(?P<ip>(?<![\d.])(?:\d{{1,3}}\.){{3}}\d{{1,3}}(?![\d.]*\d))
+    |(?P<ipv6>(?<![\w:])(?:(?:[0-9a-fA-F]{{1,4}}:){{7}}[0-9a-fA-F]{{1,4}}|(?:[0-9a-fA-F]{{1,4}}:){{1,6}}(?::[0-9a-fA-F]{{1,4}}){{1,6}})(?![\w:]))
     |(?P<account>\b[A-Z]{{2}}\d{{2}}(?:\ ?[0-9A-Z]{{4}}){{3,7}}(?:\ ?[0-9A-Z]{{1,3}})?\b)
     |(?P<number>(?<![\w+])(?<!\d[.,])\d(?:[ -]?\d){{12,18}}(?!\w|[.,]\d))
-    |(?P<phone>(?<![\w.])(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]?\d{{3,4}}(?!\w|\.\d)|(?<![\w.])\+\d{{8,15}}\b|(?<![\w.-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
-    |(?P<name>\b(?:(?P<title>{_group(sum(TITLES.values(), []))})\.?\ +(?P<first>{_group(sum(GIVEN.values(), []))})?\ *|(?P<given>{_group(sum(GIVEN.values(), []))})\ +)(?P<last>[^\W\d_a-zа-я][^\W\d_]+)\b)
+    |(?P<phone>(?<![\w.-])\d{{3}}-\d{{4}}(?![\w-]|\.\d)|(?<![\w.])(?!\d{{4}}\ \d{{4}}\ \d{{4}}(?!\d))(?:\+\d{{1,3}}[ .-]?)?(?:\(\d{{2,4}}\)[ .-]?|\d{{2,4}}[ .-])\d{{3,4}}[ .-]?\d{{3,4}}(?!\w|\.\d)|(?<![\w.])\+\d{{8,15}}\b|(?<![\w.-])\d{{3}}-\d{{2}}-\d{{4}}(?![\w-]))
+    |\b(?:(?P<led>(?:{ALL_TITLES})\.?\ +|(?:{_group(CUES)})\ +(?:(?:{ALL_TITLES})\.?\ +)?)|(?=(?:{ALL_GIVEN})\ ))
+        (?P<name>(?:(?:{_group(PARTICLES)})\ +)*{NAME_WORD}(?:\ +(?:(?:{_group(PARTICLES)})\ +)*{NAME_WORD}){{0,2}})
     """,
     re.X,
 )
 
 #: What every entity has within its first run of characters without white space.
-ANCHOR = re.compile(rf"[0-9]+|@|(?i:password|token)|AKIA|(?:{_group(sum([*TITLES.values(), *GIVEN.values()], []))})(?=[. ])")
+ANCHOR = re.compile(rf"[0-9]+|@|(?i:password|token)|AKIA|(?:{ALL_TITLES}|{ALL_GIVEN})(?=[. ])|(?:{_group(CUES)})(?= )")
 RUN_START = re.compile(r"\s")
+CAPITAL_WORD = re.compile(r"[^\W\d_a-zа-я][^\W\d_]+")
 
 
 def _entity_matches(text: str) -> Iterator[re.Match]:
-    at = run = 0
+    at = run = seen = 0
     for anchor in ANCHOR.finditer(text):
         if anchor.start() < at:
             continue
-        for blank in RUN_START.finditer(text, run, anchor.start()):
+        for blank in RUN_START.finditer(text, seen, anchor.start()):
             run = blank.end()
+        seen = anchor.start()
         word = anchor[0][0].isalpha()
         starts = [anchor.start()] if word else range(max(at, run), anchor.end())
         found = next(filter(None, (ENTITIES.match(text, i) for i in starts)), None)
@@ -66,21 +80,47 @@ def _entity_matches(text: str) -> Iterator[re.Match]:
             at = anchor.end()
 
 
-def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
-    """Start, end, kind and value of the personal data in a text; of a name, its parts."""
+def _name_parts(m: re.Match) -> list[tuple[int, int, str, str]]:
+    """The capitalised words of a name; nothing if it is a given name alone."""
+    words = [w for w in CAPITAL_WORD.finditer(m.string, *m.span("name")) if w[0][0].isupper()]
+    if not m["led"] and len(words) < 2:
+        return []
+    parts = []
+    for i, w in enumerate(words):
+        value = w[0].title() if w[0].isupper() else w[0]
+        script = "cyrillic" if re.match("[а-яА-ЯёЁ]", value) else "latin"
+        given = GIVEN_KINDS.get(value) if i < len(words) - 1 else None
+        parts.append((*w.span(), given or f"surname {script}", value))
+    return parts
+
+
+def find_entities(text: str) -> list[tuple[int, int, str, str]]:
+    """Start, end, kind and value of the personal data in a text, in order; of a name, its parts.
+
+    Names in capital letters have the value of the same name in small ones. What
+    is a surname in one place is one wherever the text has that word.
+    """
+    found = []
     for m in _entity_matches(text):
-        if m.lastgroup != "last" and m["name"] is None:
+        if m["name"] is not None:
+            found += _name_parts(m)
+        else:
             kind = "secret" if m.lastgroup in ("password", "token") else m.lastgroup
-            yield *m.span(m.lastgroup), kind, m[m.lastgroup]
-            continue
-        if not m["last"][0].isupper():
-            continue
-        given = "first" if m["first"] else "given"
-        if m[given]:
-            kind = next(k for k, names in GIVEN.items() if m[given] in names)
-            yield m.start(given), m.end(given), kind, m[given]
-        script = "cyrillic" if re.match("[а-яА-ЯёЁ]", m["last"]) else "latin"
-        yield m.start("last"), m.end("last"), f"surname {script}", m["last"]
+            found.append((*m.span(m.lastgroup), kind, m[m.lastgroup]))
+    surnames = {form: (kind, value) for *_, kind, value in found if kind.startswith("surname") for form in (value, value.upper())}
+    if not surnames:
+        return found
+    again = [(*w.span(), *surnames[w[0]]) for w in CAPITAL_WORD.finditer(text) if w[0] in surnames]
+    return _apart(sorted({*found, *again}, key=lambda x: (x[0], -x[1])))
+
+
+def _apart(spans: list[tuple[int, int, str, str]]) -> list[tuple[int, int, str, str]]:
+    """Spans in order without those that begin inside the one before."""
+    kept: list[tuple[int, int, str, str]] = []
+    for span in spans:
+        if not kept or span[0] >= kept[-1][1]:
+            kept.append(span)
+    return kept
 
 
 def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
@@ -101,6 +141,8 @@ def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
         return name + next((x for x in ("ова", "ов", "ина", "ин") if script == "cyrillic" and value.endswith(x)), "")
     if kind == "ip":
         return ".".join(str(pick(range(1, 255))) for _ in range(4))
+    if kind == "ipv6":
+        return re.sub("[0-9a-fA-F]+", lambda m: f"{pick(range(1, 1 << 16)):x}", value)
     if kind == "secret":  # a short one has few others of its length
         value += "0" * (attempt // 8)
     prefix = "AKIA|" if kind == "secret" else r"\+\d{1,3}(?=\D)|[A-Z]{2}(?=\d)|"
@@ -150,9 +192,10 @@ def replace_personal_data(docs: DataFrame, key: str, id: str = "doc_id", text: s
     """``docs`` with the e-mail addresses, phone, card, account and IP numbers, passwords, keys and names in ``text`` replaced.
 
     Passwords are what follows ``password`` and ``=`` or ``:``; keys are quoted
-    values of a ``token``, access key ids and long hexadecimal numbers. Names are
-    surnames after a title in ``TITLES`` or a given name in ``GIVEN``, and that
-    given name; other names stay.
+    values of a ``token``, access key ids and long hexadecimal numbers. Names are up
+    to three capitalised words after a title in ``TITLES`` or one of ``CUES``, or
+    that begin with a given name in ``GIVEN``, and their surnames in the rest of
+    the text; other names stay.
 
     Surrogates keep the format: digits stay digits, letters letters of their case,
     given names their gender and script, and separators their place. Null texts
@@ -168,16 +211,18 @@ def replace_personal_data(docs: DataFrame, key: str, id: str = "doc_id", text: s
         def one(x, pairs):
             new, out, at = {(p["kind"], p["value"]): p["surrogate"] for p in pairs}, [], 0
             for start, end, kind, value in find_entities(x):
-                out += [x[at:start], new[kind, value]]
+                made = new[kind, value]
+                in_capitals = (kind in GIVEN or kind.startswith("surname")) and x[start:end].isupper()
+                out += [x[at:start], made.upper() if in_capitals else made]
                 at = end
             return "".join([*out, x[at:]])
 
         return pd.Series([x if k is None else one(x, k) for x, k in zip(texts, known)], dtype=object)
 
-    found = docs.select(F.col(id).alias("_id"), F.xxhash64(text).alias("_version"), F.explode(find(text)).alias("x")).distinct()
-    found = materialize(found.select("_id", "_version", "x.*"), "entities")
+    found = docs.select(F.col(id).alias("doc"), F.xxhash64(text).alias("version"), F.explode(find(text)).alias("x")).distinct()
+    found = materialize(found.select("doc", "version", "x.*"), "entities")
     pairs = found.join(surrogate_table(found, key), ["kind", "value"])
-    known = pairs.groupBy("_id", "_version").agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("_known"))
-    same = F.col(id).eqNullSafe(F.col("_id")) & (F.xxhash64(text) == F.col("_version"))
-    joined = docs.join(known, same, "left")
-    return joined.select(*[replace(text, "_known").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    doc, version, known = free_names(docs, "doc", "version", "known")
+    held = pairs.groupBy("doc", "version").agg(F.collect_list(F.struct("kind", "value", "surrogate"))).toDF(doc, version, known)
+    joined = docs.join(held, F.col(id).eqNullSafe(F.col(doc)) & (F.xxhash64(text) == F.col(version)), "left")
+    return joined.select(*[replace(text, known).alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
