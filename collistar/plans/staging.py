@@ -1,8 +1,8 @@
 """Staging: current version of each record, source filters, cleaning, validation.
 
-``stage_records`` is lazy and planned as one aggregation keyed by collision id
-(version choice, partially aggregated on the map side), narrow filters and
-projections, and a small join that lists the rows of conflicting ids.
+``stage_records`` first finds the collision ids that came more than once, and chooses
+among their rows; the rest is lazy: narrow filters and projections, in which the rows
+of all other ids stay in the tasks that read them.
 ``write_staging`` checks the key and publishes staging and rejects atomically.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,7 +22,7 @@ from collistar.operators.cleaning import (
     normalized_columns,
     valid_coordinates_predicate,
 )
-from collistar.operators.versions import ID, choose_versions, conflict_rows
+from collistar.operators.versions import ID, Deliveries
 from collistar.sources import tables
 
 REJECT_COLUMNS = ["collision_id", "fetched_at", "crash_date", "crash_time", "reason"]
@@ -56,7 +56,8 @@ def stage_records(raw: DataFrame, by: Sequence[str] = (), materialize_versions:
     by = list(by)
     extra = [c for c in by if c != spec.FETCH_BATCH]
     keep = informative_slots_predicate() & valid_coordinates_predicate()
-    chosen = choose_versions(raw, by)
+    deliveries = Deliveries(raw, by)
+    chosen = deliveries.chosen()
     if materialize_versions:
         chosen = tables.materialize(chosen, "versions")
     passed = chosen.where(~F.col("conflict")).where(keep)
@@ -89,13 +90,20 @@ def stage_records(raw: DataFrame, by: Sequence[str] = (), materialize_versions:
         .distinct()
         .select(*extra, spec.FETCH_BATCH, "collision_id", spec.FETCHED_AT, "crash_date", "crash_time", F.lit("bad_id").alias("reason"))
     )
-    conflicts = conflict_rows(raw, chosen, by).select(
+    conflicts = deliveries.conflicts().select(
         *extra, spec.FETCH_BATCH, "collision_id", spec.FETCHED_AT, "crash_date", "crash_time", F.lit("conflict").alias("reason")
     )
     rejects = no_id.unionByName(invalid).unionByName(conflicts)
     return Staged(rows=rows, rejects=rejects)
 
 
+def row_digest() -> list[Column]:
+    """128 bits of a staged row; NaN equals NaN, and null equals null."""
+    columns = [F.col(c) for c in spec.STAGING_COLUMNS]
+    columns += [c.isNull() for c in columns]
+    return [F.xxhash64(*columns).alias("_d1"), F.xxhash64(F.lit("again"), *columns).alias("_d2")]
+
+
 def duplicate_keys(df: DataFrame, key: str = "collision_id") -> DataFrame:
     """Keys that occur more than once, with their count."""
     return df.groupBy(key).count().where(F.col("count") > 1)

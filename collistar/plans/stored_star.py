@@ -7,7 +7,7 @@ id ranges that hold a change are written again. All tables of a change appear at
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,7 @@ from collistar.operators.dimensions import address_dimension, coordinate_dimensi
 from collistar.operators.facts import FACTOR_KEYS, SLOT_KEYS, VEHICLE_KEYS, fact_build, fact_measures, fact_rows
 from collistar.operators.keys import consecutive_keys
 from collistar.plans import stored_cubes
-from collistar.plans.staging import REJECT_COLUMNS, REJECT_SCHEMA, STAGING_SCHEMA, stage_records
+from collistar.plans.staging import REJECT_COLUMNS, REJECT_SCHEMA, STAGING_SCHEMA, row_digest, stage_records
 from collistar.plans.star import Star, keys_from_labels
 from collistar.sources.store import IDS_PER_PART, Draft, Snapshot, Store
 from collistar.sources.tables import materialize, temporary_tables
@@ -34,12 +34,6 @@ from collistar.sources.tables import materialize, temporary_tables
 ID = "collision_id"
 
 
-def row_digest() -> list[Column]:
-    """128 bits of a staged row; NaN equals NaN."""
-    columns = [F.col(c) for c in spec.STAGING_COLUMNS]
-    return [F.xxhash64(*columns).alias("_d1"), F.xxhash64(F.lit("again"), *columns).alias("_d2")]
-
-
 def changed_rows(target: DataFrame, stored: DataFrame) -> DataFrame:
     """Rows of ``target`` that ``stored`` lacks or holds with other values; only digests of the stored rows are shuffled."""
     known = stored.select(ID, *row_digest())
