@@ -6,11 +6,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from collistar import spec
 from collistar.operators.corrections import GROUP, apply_corrections, slot_value_counts
+from collistar.operators.keys import consecutive_keys
+from collistar.sources.tables import materialize
 
 
 def corrections_history(versions: DataFrame) -> DataFrame:
@@ -98,51 +100,94 @@ def correction_impact(staging: DataFrame, corrections: DataFrame, versions: Data
     )
 
 
+# Up to this length, labels that differ in two characters are found by leaving characters out.
+SHORT_LABEL = 32
+
+
+def _shortened(text: Column, n: Column, deletions: int) -> Column:
+    """Hashes of ``text`` with up to ``deletions`` of its ``n`` characters left out."""
+    made = F.array(text)
+    for _ in range(deletions):
+        without = F.transform(F.sequence(F.lit(1), n), lambda i: F.transform(made, lambda t: F.concat(F.substring(t, F.lit(1), i - 1), F.substring(t, i + 1, n))))
+        made = F.array_union(made, F.flatten(without))
+    return F.array_distinct(F.transform(made, lambda t: F.xxhash64(t)))
+
+
+def _share_shortened(labels: DataFrame, others: DataFrame, bound: int) -> DataFrame:
+    """Labels at a distance of ``bound`` at most are equal once each has lost ``bound`` characters at most."""
+    labels = labels.withColumn("_part", F.explode(_shortened(F.col("low"), F.col("n"), bound)))
+    others = others.withColumn("_part", F.explode(_shortened(F.col("_low"), F.col("_n"), bound)))
+    return labels.join(others.hint("merge"), [GROUP, "_part"])
+
+
+def _share_piece(labels: DataFrame, others: DataFrame, bound: int) -> DataFrame:
+    """With k differences allowed, one of k + 1 pieces of a label stands unchanged in the other one.
+
+    Piece i (from 0) has moved by at most i characters from the left and k - i from the right.
+    """
+    first, width = "i * m div (k + 1)", "(i + 1) * m div (k + 1) - i * m div (k + 1)"
+    others = (
+        others.withColumn("m", F.col("_n"))
+        .withColumn("k", F.explode(F.expr(f"sequence(least({bound}, m div 4), least({bound}, m * 4 div 3 div 4))")))
+        .withColumn("i", F.explode(F.expr("sequence(0, k)")))
+        .withColumn("_part", F.expr(f"substr(_low, {first} + 1, {width})"))
+    )
+    labels = (
+        labels.withColumn("m", F.explode(F.expr("sequence((n * 3 + 3) div 4, n * 4 div 3)")))
+        .withColumn("k", F.expr(f"least({bound}, greatest(n, m) div 4)"))
+        .withColumn("i", F.explode(F.expr("sequence(0, k)")))
+        .withColumn("moved", F.explode(F.expr("filter(sequence(-i, i), x -> abs(x - (n - m)) <= k - i)")))
+        .where(f"{first} + moved >= 0 AND {first} + moved + {width} <= n")
+        .withColumn("_part", F.expr(f"substr(low, {first} + moved + 1, {width})"))
+    )
+    return labels.join(others.hint("merge"), [GROUP, "m", "k", "i", "_part"])
+
+
 def suggest_corrections(staging: DataFrame, corrections: DataFrame) -> DataFrame:
     """For each label a more common one of its group that is nearly spelt alike.
 
     Up to a quarter of the longer label's characters may differ, letter case
-    aside. With k differences allowed, one of k + 1 pieces of the longer label
-    stands unchanged in the other one, and piece i (from 0) has moved by at most
-    i characters from the left and k - i from the right. So labels meet by such
-    pieces, and only those that meet are compared.
+    aside. The nearest label counts, so the search begins with those that differ in
+    letter case only, goes on to one and two characters, and then doubles the
+    distance; a label that has found another one takes no part in later steps. So
+    where many labels are alike, nearly all are done before far ones are compared.
     """
     labels = (
         slot_value_counts(staging)
         .join(apply_corrections(corrections).withColumnRenamed("original", "value"), [GROUP, "value"], "left")
         .groupBy(GROUP, F.coalesce("label", "value").alias("label"))
         .agg(F.sum("uses").alias("uses"))
-        .withColumn("low", F.lower("label"))
-        .withColumn("n", F.length("low"))
-    )
-    piece = F.expr("sequence(0, size div 4)")
-    first = F.expr("i * size div (size div 4 + 1)")
-    width = F.expr("(i + 1) * size div (size div 4 + 1) - i * size div (size div 4 + 1)")
-    longer = (
-        labels.withColumn("size", F.col("n"))
-        .withColumn("i", F.explode(piece))
-        .select(GROUP, "size", "i", F.substr("low", first + 1, width).alias("piece"), *[F.col(c).alias(f"b_{c}") for c in ("label", "uses", "low")])
-    )
-    # A label of n characters can be near one of up to n * 4 / 3.
-    moved = F.expr(
-        "filter(sequence(-i, i), m -> abs(m - (n - size)) <= size div 4 - i)"
     )
-    shorter = (
-        labels.withColumn("size", F.explode(F.expr("sequence(n, n * 4 div 3)")))
-        .withColumn("i", F.explode(piece))
-        .withColumn("moved", F.explode(moved))
-        .withColumn("at", first + F.col("moved"))
-        .where((F.col("at") >= 0) & (F.col("at") + width <= F.col("n")))
-        .select(GROUP, "size", "i", F.substr("low", F.col("at") + 1, width).alias("piece"), *[F.col(c).alias(f"a_{c}") for c in ("label", "uses", "low")])
-    )
-    met = shorter.join(longer, [GROUP, "size", "i", "piece"]).where(F.col("a_uses") != F.col("b_uses"))
-    near = met.withColumn("distance", F.levenshtein("a_low", "b_low")).where(F.col("distance") <= F.expr("size div 4"))
-    rare_first = F.col("a_uses") < F.col("b_uses")
-    pairs = near.select(
-        GROUP,
-        "distance",
-        *[F.when(rare_first, F.col(f"a_{c}")).otherwise(F.col(f"b_{c}")).alias(c) for c in ("label", "uses")],
-        *[F.when(rare_first, F.col(f"b_{c}")).otherwise(F.col(f"a_{c}")).alias(f"_{c}") for c in ("label", "uses")],
-    )
-    best = F.min(F.struct("distance", (-F.col("_uses")).alias("u"), F.col("_label").alias("suggestion"))).alias("best")
-    return pairs.groupBy(GROUP, "label", "uses").agg(best).select(GROUP, "label", "uses", "best.suggestion", "best.distance")
+    labels = consecutive_keys(labels, [F.desc("uses"), F.col("label")], "rank", within=[GROUP])
+    labels = materialize(labels.withColumn("low", F.lower("label")).withColumn("n", F.length("low")), "labels")
+    # Of labels that differ in letter case only, the most common one stands for all.
+    others = labels.groupBy(GROUP, F.col("low").alias("_low"), F.col("n").alias("_n")).agg(F.min("rank").alias("_rank"), F.max("uses").alias("_uses"))
+    others = materialize(others, "spellings")
+    # A label has many parts: few rows are dealt out to all tasks before, and their parts are never broadcast.
+    tasks = int(staging.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = others.repartition(tasks, "_low")
+
+    def nearest(met: DataFrame, bound: int) -> DataFrame:
+        distance = F.levenshtein("low", "_low", bound)
+        near = met.where(F.col("_uses") > F.col("uses")).withColumn("distance", distance)
+        near = near.where((F.col("distance") >= 0) & (F.col("distance") * 4 <= F.greatest("n", "_n")))
+        return near.groupBy(GROUP, "rank").agg(F.min(F.shiftleft(F.col("distance").cast("bigint"), 40) + F.col("_rank")).alias("best"))
+
+    found = materialize(nearest(labels.join(others, (labels[GROUP] == others[GROUP]) & (F.col("low") == F.col("_low"))).drop(others[GROUP]), 0), "nearest")
+    bound = 1
+    while True:
+        left = labels.join(found, [GROUP, "rank"], "left_anti").repartition(tasks, "rank")
+        longest = left.agg(F.max("n")).first()[0] or 0
+        if longest * 4 // 3 // 4 <= bound // 2:  # no label may differ by more than what was searched
+            break
+        if bound <= 2:
+            short = left.where(F.col("n") <= SHORT_LABEL)
+            near = nearest(_share_shortened(short, dealt.where(F.col("_n") <= SHORT_LABEL + bound), bound), bound)
+            near = near.unionByName(nearest(_share_piece(left.where(F.col("n") > SHORT_LABEL), dealt, bound), bound))
+        else:
+            near = nearest(_share_piece(left, dealt, bound), bound)
+        found = materialize(found.unionByName(near), "nearest")
+        bound *= 2
+    suggested = labels.select(GROUP, F.col("rank").alias("_rank"), F.col("label").alias("suggestion"))
+    best = found.select(GROUP, "rank", F.shiftright("best", 40).cast("int").alias("distance"), F.expr(f"best & {2**40 - 1}L").alias("_rank"))
+    return labels.join(best, [GROUP, "rank"]).join(suggested, [GROUP, "_rank"]).select(GROUP, "label", "uses", "suggestion", "distance")

@@ -1,9 +1,11 @@
 """Suggested corrections and map areas, on all small tables by brute force and on made-up rows by hand."""
 
 import os
+import time
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from collistar import jobs, spec
 from collistar.operators.places import crash_hotspots, follow_on_crashes, infer_missing_boroughs
@@ -63,6 +65,19 @@ def test_suggestions_find_moved_and_short_labels(spark):
     assert got == {("xx" + wagon, wagon, 2), (wagon + "xx", wagon, 2), ("Statioxxn Wagon", wagon, 2), ("VAN", "Van", 0)}
 
 
+def test_suggestions_among_many_labels_that_are_nearly_alike(spark):
+    # Made-up staging: 30,000 labels that differ in a few digits, so that nearly every pair is near enough.
+    one = stage_records(raw_frame(spark, [raw_row(contributing_factor_vehicle_1="")])).staging
+    numbers = spark.range(30_000).withColumn("label", F.format_string("Other factor %05d", "id")).withColumn("copy", F.explode(F.expr("sequence(0, id % 7)")))
+    many = one.drop("vehicle_type_code_1").crossJoin(numbers.select(F.col("label").alias("vehicle_type_code_1")))
+    none = spark.createDataFrame([], "slot_group string, line_no bigint, original string, corrected string")
+    begun = time.monotonic()
+    got = {r.label: (r.suggestion, r.distance) for r in suggest_corrections(many, none).collect()}
+    assert time.monotonic() - begun < 120
+    assert len(got) == sum(i % 7 < 6 for i in range(30_000))
+    assert got["Other factor 00000"] == ("Other factor 00006", 1) and got["Other factor 00012"] == ("Other factor 00013", 1)
+
+
 def test_hotspots_join_cells_that_touch_at_a_corner(spark):
     # Two hot cells touch at a corner across the equator; one lies apart; eight cells have one accident each.
     places = [("-0.001", "10.001")] * 9 + [("0.001", "10.011")] * 9 + [("5.5", "-7.005")] * 9
