@@ -62,9 +62,14 @@ def extract_run(raw: DataFrame, run: int, staging_path: str, rejects_path: str)
 
 
 def replay_extract(raw: DataFrame, staging_path: str, rejects_path: str) -> DataFrame:
-    """Replay every sync run in order with the high-water mark; returns staging."""
+    """Replay every sync run in order with the high-water mark; returns staging.
+
+    The feed is first written apart by run, so that each run reads its own rows only.
+    """
     spark = raw.sparkSession
-    for run in run_numbers(raw):
+    runs = run_numbers(raw)
+    raw = tables.materialize(raw, "by_run", by=spec.FETCH_BATCH)
+    for run in runs:
         extract_run(raw, run, staging_path, rejects_path)
     return read_staging(spark, staging_path)
 
