@@ -15,6 +15,7 @@ from collistar import spec
 from collistar.functions import parse_long
 from collistar.operators.cleaning import casualty_columns
 from collistar.operators.quality import table_stats
+from collistar.operators.versions import has_key, repeated_keys
 from collistar.plans.staging import (
     REJECT_COLUMNS,
     STAGING_SCHEMA,
@@ -139,9 +140,13 @@ def staging_changes(fresh: DataFrame, stored: DataFrame | None = None) -> DataFr
 
 
 def newest_versions(per_run: DataFrame) -> DataFrame:
-    """Each id's row of its highest run."""
-    newest = per_run.groupBy("collision_id").agg(F.max(spec.FETCH_BATCH).alias("_last"))
-    return per_run.join(newest, "collision_id").where(F.col(spec.FETCH_BATCH) == F.col("_last")).drop("_last")
+    """Each id's row of its highest run; rows of ids that came in one run only stay where they are read."""
+    per_run = per_run.where(F.col("collision_id").isNotNull())
+    several = repeated_keys(per_run, ["collision_id"], F.max(spec.FETCH_BATCH).alias("_last"))
+    if several is None:
+        return per_run
+    last = per_run.join(several, has_key(["collision_id"])).where(F.col(spec.FETCH_BATCH) == F.col("_last"))
+    return per_run.join(several, has_key(["collision_id"]), "left_anti").unionByName(last.select(per_run.columns))
 
 
 def upsert_runs(raw: DataFrame, staging_path: str, rejects_path: str) -> DataFrame:
