@@ -23,6 +23,7 @@ from collistar.plans.staging import (
     assert_unique,
     read_rejects,
     read_staging,
+    row_digest,
     stage_records,
 )
 from collistar.sources import tables
@@ -127,8 +128,9 @@ def staging_changes(fresh: DataFrame, stored: DataFrame | None = None) -> DataFr
     ``fresh`` has the passing version of each id and run, ``stored`` what staging
     held before. Per id the versions are compared in run order; an id has at most
     one row per run, so each window partition is bounded by the number of runs.
+    Only digests of the rows are shuffled.
     """
-    row = F.struct(*[F.col(c) for c in spec.STAGING_COLUMNS]).alias("_row")
+    row = F.struct(*row_digest()).alias("_row")
     versions = fresh.select(spec.FETCH_BATCH, "collision_id", row, F.lit(True).alias("_new"))
     if stored is not None:
         before = stored.join(fresh.select("collision_id").distinct(), "collision_id", "left_semi")
@@ -231,11 +233,10 @@ def missed_late_records(current: Staged, incremental: DataFrame) -> DataFrame:
 
     ``current`` is staging of the whole feed (latest versions); ``incremental``
     the replayed high-water-mark staging. Only ids of the current state are listed.
+    Rows are compared by digest.
     """
-    cur = current.rows.select(
-        "collision_id", spec.FETCH_BATCH, F.struct(*spec.STAGING_COLUMNS).alias("_cur")
-    )
-    inc = incremental.select("collision_id", F.struct(*spec.STAGING_COLUMNS).alias("_inc"))
+    cur = current.rows.select("collision_id", spec.FETCH_BATCH, F.struct(*row_digest()).alias("_cur"))
+    inc = incremental.select("collision_id", F.struct(*row_digest()).alias("_inc"))
     joined = cur.join(inc, "collision_id", "left")
     return joined.select(
         "collision_id",
