@@ -122,9 +122,9 @@ def fact_measures(staging: DataFrame) -> DataFrame:
     return _unlabelled(staging).select(*UNLABELLED)
 
 
-def fact_rows(staging: DataFrame, key_map: DataFrame, broadcast_limit: int = BROADCAST_KEY_MAP_ROWS) -> DataFrame:
-    """Fact rows without accident_id: keys, label keys and measures per staged row."""
-    return slot_lookup(_unlabelled(staging), key_map, keep=UNLABELLED, broadcast_limit=broadcast_limit)
+def fact_rows(staging: DataFrame, key_map: DataFrame, broadcast_limit: int = BROADCAST_KEY_MAP_ROWS, keep: Sequence[str] = ()) -> DataFrame:
+    """``keep`` and the fact without accident_id: keys, label keys and measures per staged row."""
+    return slot_lookup(_unlabelled(staging, keep), key_map, keep=[*keep, *UNLABELLED], broadcast_limit=broadcast_limit)
 
 
 def fact_build(staging: DataFrame, key_map: DataFrame, start: int = 0, keep: Sequence[str] = ()) -> DataFrame:

@@ -46,6 +46,12 @@ def _add_dimension_rows(draft: Draft, name: str, rows: DataFrame, key: str) -> N
     draft.append(name, rows.join(known, key, "left_anti"))
 
 
+def _add_dimensions(draft: Draft, rows: DataFrame) -> None:
+    _add_dimension_rows(draft, "dim_timestamps", time_dimension(rows), "timestamp_id")
+    _add_dimension_rows(draft, "dim_addresses", address_dimension(rows), "address_id")
+    _add_dimension_rows(draft, "dim_coordinates", coordinate_dimension(rows), "coordinates_id")
+
+
 def put_corrections(draft: Draft, corrections: DataFrame) -> None:
     """Stores correction tables and numbers their labels."""
     draft.replace("corrections", corrections.select(GROUP, "line_no", "original", "corrected"))
@@ -82,13 +88,27 @@ def load_rows(draft: Draft, rows: DataFrame) -> DataFrame:
     if not pending.isEmpty():
         draft.append("corrections", pending)
         draft.append("dim_labels", new_label_keys(draft.read("dim_labels"), pending, order="spelling", first=1))
-    _add_dimension_rows(draft, "dim_timestamps", time_dimension(rows), "timestamp_id")
-    _add_dimension_rows(draft, "dim_addresses", address_dimension(rows), "address_id")
-    _add_dimension_rows(draft, "dim_coordinates", coordinate_dimension(rows), "coordinates_id")
+    _add_dimensions(draft, rows)
     draft.merge("staging", rows)
     return load_facts(draft, rows)
 
 
+def load_first_rows(draft: Draft, staging: DataFrame) -> None:
+    """Fills the empty tables in ``draft``, whose corrections list all labels of ``staging``.
+
+    Rows are moved once, when they are numbered in collision_id order; staging and
+    facts are then written in that order.
+    """
+    numbered = consecutive_keys(staging, [ID], "accident_id")
+    _add_dimensions(draft, staging)
+    draft.append("staging", numbered.select(*spec.STAGING_COLUMNS), in_order=True)
+    keys = keys_from_labels(draft.read("corrections"), draft.read("dim_labels"))
+    draft.append("fact_accidents", fact_rows(numbered, keys, keep=["accident_id"]).select(*spec.FACT_COLUMNS), in_order=True)
+    if draft.has("cubes"):
+        facts = draft.read("fact_accidents")
+        stored_cubes.count_changes(draft, facts, draft.store.spark.createDataFrame([], facts.schema))
+
+
 def load_facts(draft: Draft, rows: DataFrame) -> DataFrame:
     """Inserts or replaces the facts of staged ``rows``, whose labels and dimension rows are stored, and the cells that count them."""
     keys = keys_from_labels(draft.read("corrections"), draft.read("dim_labels"))
@@ -119,7 +139,7 @@ def store_star(store: Store, staging: DataFrame, corrections: DataFrame, width:
         create_tables(draft, width)
         if cubes:
             stored_cubes.create(draft)
-        load_rows(draft, staging)
+        load_first_rows(draft, staging)
     draft.publish()
 
 

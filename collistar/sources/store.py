@@ -64,12 +64,13 @@ class Snapshot:
 class Draft(Snapshot):
     """A change that nobody sees until it is published."""
 
-    def write(self, name: str, df: DataFrame, by: str | None = None) -> dict:
+    def write(self, name: str, df: DataFrame, by: str | None = None, in_order: bool = False) -> dict:
         """New folders with the rows of ``df``, by range; the table doesn't list them yet.
 
         With ``by`` the rows are also apart by that column, which isn't stored, and
         the result has the ranges of each of its values. Rows that belong together
-        can so be listed one value after the other (:meth:`add`).
+        can so be listed one value after the other (:meth:`add`). ``in_order`` says that
+        tasks read the rows in id order, so that they needn't be dealt out by range.
         """
         table = self.state["tables"][name]
         folder = f"data/{name}/{uuid.uuid4().hex}"
@@ -82,7 +83,8 @@ class Draft(Snapshot):
         if table["key"]:
             df = df.withColumn(_RANGE, self.range_of(name))
         order = [*levels, *([table["key"]] if table["key"] else [])]
-        df.repartition(*levels).sortWithinPartitions(*order).write.partitionBy(*levels).parquet(path)
+        dealt = df if in_order else df.repartition(*levels)
+        dealt.sortWithinPartitions(*order).write.partitionBy(*levels).parquet(path)
         outer = self._values(folder, levels[0])
         inner = {value: self._values(at, _RANGE) if by and table["key"] else {WHOLE: at} for value, at in outer.items()}
         self.store.written.update(f for parts in inner.values() for f in parts.values())
@@ -115,9 +117,9 @@ class Draft(Snapshot):
         self.create(name, df.schema, key, width)
         self.add(name, self.write(name, df))
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Adds the rows of ``df``, in files of their own."""
-        self.add(name, self.write(name, df))
+    def append(self, name: str, df: DataFrame, in_order: bool = False) -> None:
+        """Adds the rows of ``df``, in files of their own; ``in_order`` as in :meth:`write`."""
+        self.add(name, self.write(name, df, in_order=in_order))
 
     def merge(self, name: str, df: DataFrame, gone: DataFrame | None = None) -> list[str]:
         """Rows of ``df`` take the place of those with the same id, and ids in ``gone`` disappear.
