@@ -43,36 +43,47 @@ def staged_mark(spark: SparkSession, staging_path: str) -> int | None:
 def extract_run(raw: DataFrame, run: int, staging_path: str, rejects_path: str) -> int:
     """Stage one sync run above the current mark; returns the rows appended.
 
-    Reads the staged maximum, keeps the run's rows with an integer id above it,
-    chooses versions, filters, cleans and validates them, checks the key
-    and publishes rejects and rows as batch ``run``. A run that
-    was already published is skipped, so a stopped replay can simply restart.
+    See :func:`append_run`. A run that was already published is skipped, so a
+    stopped replay can simply restart.
     """
     spark = raw.sparkSession
     if str(run) in tables.batch_names(spark, staging_path):
         return 0
-    mark = staged_mark(spark, staging_path)
-    rows = raw.where(F.col(spec.FETCH_BATCH) == run)
-    new_id = parse_long("collision_id")
-    rows = rows.where(new_id.isNotNull() if mark is None else new_id > F.lit(mark))
-    staged = stage_records(rows)
-    batch = tables.materialize(staged.staging, "run")
-    assert_unique(batch)  # all ids are above the mark, so none is staged yet
-    tables.publish_batch(staged.rejects.select(*REJECT_COLUMNS), rejects_path, str(run))
-    tables.publish_batch(batch, staging_path, str(run))
-    return batch.count()
+    rows = raw.where((F.col(spec.FETCH_BATCH) == run) & parse_long("collision_id").isNotNull())
+    before = read_staging(spark, staging_path).count()
+    append_run(stage_records(rows), run, staging_path, rejects_path)
+    return read_staging(spark, staging_path).count() - before
+
+
+def append_run(staged: Staged, run: int, staging_path: str, rejects_path: str) -> None:
+    """Publish what run ``run`` stages and refuses above the highest staged id, as batch ``run``.
+
+    Versions are chosen per id, so it makes no difference that the ids up to the
+    mark are left out afterwards. The key is checked before the rows can be seen.
+    """
+    mark = staged_mark(staged.rows.sparkSession, staging_path)
+    rows, rejects = (df.where(F.col(spec.FETCH_BATCH) == run) for df in (staged.rows, staged.rejects))
+    if mark is not None:
+        rows, rejects = rows.where(F.col("collision_id") > mark), rejects.where(parse_long("collision_id") > mark)
+    tables.publish_batch(rejects.select(*REJECT_COLUMNS), rejects_path, str(run))
+    tables.publish_batch(rows.select(*spec.STAGING_COLUMNS), staging_path, str(run), check=assert_unique)
 
 
 def replay_extract(raw: DataFrame, staging_path: str, rejects_path: str) -> DataFrame:
     """Replay every sync run in order with the high-water mark; returns staging.
 
-    The feed is first written apart by run, so that each run reads its own rows only.
+    The rows of all open runs are cleaned in one pass and written apart by run, so
+    that each run reads its own rows only.
     """
     spark = raw.sparkSession
-    runs = run_numbers(raw)
-    raw = tables.materialize(raw, "by_run", by=spec.FETCH_BATCH)
+    done = set(tables.batch_names(spark, staging_path))
+    runs = [run for run in run_numbers(raw) if str(run) not in done]
+    if runs:
+        rows = raw.where(F.col(spec.FETCH_BATCH).isin(runs) & parse_long("collision_id").isNotNull())
+        staged = stage_records(rows, by=[spec.FETCH_BATCH])
+        staged = Staged(*(tables.materialize(df, "by_run", by=spec.FETCH_BATCH) for df in (staged.rows, staged.rejects)))
     for run in runs:
-        extract_run(raw, run, staging_path, rejects_path)
+        append_run(staged, run, staging_path, rejects_path)
     return read_staging(spark, staging_path)
 
 
