@@ -108,13 +108,32 @@ def infer_missing_boroughs(staging: DataFrame) -> DataFrame:
 FOLLOW_MINUTES = 120
 FOLLOW_DISTANCE = 10_000
 
+# Cells and time slots in which accidents meet; wider ones need fewer entries, but compare more pairs.
+WIDE = 2 * FOLLOW_DISTANCE
+LONG = 2 * FOLLOW_MINUTES
+
+
+def _steps(value: Column, width: int) -> Column:
+    return F.floor(value / F.lit(width))
+
+
+def _reached(c: str, back: int, ahead: int, width: int) -> Column:
+    return F.explode(F.sequence(_steps(F.col(c) - back, width), _steps(F.col(c) + ahead, width)))
+
+
+def reached_cells(events: DataFrame) -> DataFrame:
+    """``events`` once per cell (``y``, ``x``) and time slot (``t``) in which an accident can follow."""
+    events = events.withColumn("y", _reached("_lat", FOLLOW_DISTANCE, FOLLOW_DISTANCE, WIDE))
+    events = events.withColumn("x", _reached("_lon", FOLLOW_DISTANCE, FOLLOW_DISTANCE, WIDE))
+    return events.withColumn("t", _reached("_minute", -1, FOLLOW_MINUTES, LONG))
+
 
 def follow_on_crashes(staging: DataFrame) -> DataFrame:
     """Accidents within two hours after and 0.01 degrees of an earlier one.
 
     Accidents at the same place and minute are one event with a count. Events meet by
-    map cell and two-hour slot: an earlier event is entered in its own and the next
-    slot, and in the nine cells around it. So each pair meets once.
+    map cell and time slot: an earlier event is entered wherever it can be followed, a
+    later one only where it is. So each pair meets once.
     """
     minute = F.unix_date("crash_date") * 1440 + F.substring("crash_time", 1, 2).cast("int") * 60 + F.substring("crash_time", 4, 2).cast("int")
     millionths = [(F.col(c) * 1_000_000).cast("bigint").alias(n) for c, n in (("_lat", "lat"), ("_lon", "lon"))]
@@ -122,14 +141,8 @@ def follow_on_crashes(staging: DataFrame) -> DataFrame:
     event = ["lat", "lon", "minute"]
     events = materialize(crashes.groupBy(*event).agg(F.count(F.lit(1)).alias("n"), F.min("collision_id").alias("first")), "events")
 
-    def cell(c: str) -> Column:
-        return F.floor(F.col(c) / F.lit(FOLLOW_DISTANCE))
-
-    slot = F.floor(F.col("minute") / F.lit(FOLLOW_MINUTES))
-    earlier = events.select(*[F.col(c).alias(f"_{c}") for c in event], "n", "first", cell("lat").alias("y"), cell("lon").alias("x"), slot.alias("t"))
-    earlier = earlier.withColumn("y", F.explode(F.sequence(F.col("y") - 1, F.col("y") + 1)))
-    earlier = earlier.withColumn("x", F.explode(F.sequence(F.col("x") - 1, F.col("x") + 1))).withColumn("t", F.explode(F.array("t", F.col("t") + 1)))
-    later = events.select(*event, cell("lat").alias("y"), cell("lon").alias("x"), slot.alias("t"))
+    earlier = reached_cells(events.select(*[F.col(c).alias(f"_{c}") for c in event], "n", "first"))
+    later = events.select(*event, _steps(F.col("lat"), WIDE).alias("y"), _steps(F.col("lon"), WIDE).alias("x"), _steps(F.col("minute"), LONG).alias("t"))
     near = (
         (F.col("minute") - F.col("_minute")).between(1, FOLLOW_MINUTES)
         & (F.abs(F.col("lat") - F.col("_lat")) <= FOLLOW_DISTANCE)
