@@ -132,11 +132,11 @@ def fact_build(staging: DataFrame, key_map: DataFrame, start: int = 0, keep: Seq
 
     ``keep`` names columns of staging that follow those of the fact.
 
-    Rows are numbered before their labels are looked up, so that sorting them
-    doesn't run the lookups twice.
+    Staged rows are numbered first: they are narrower than facts with their hashed
+    keys, and sorting them doesn't run the lookups twice.
     """
-    numbered = consecutive_keys(_unlabelled(staging, keep), ["collision_id"], "accident_id", start=start)
-    return slot_lookup(numbered, key_map, keep=["accident_id", *UNLABELLED, *keep]).select(*spec.FACT_COLUMNS, *keep)
+    numbered = consecutive_keys(staging.select(*keep, *spec.STAGING_COLUMNS), ["collision_id"], "accident_id", start=start)
+    return fact_rows(numbered, key_map, keep=["accident_id", *keep]).select(*spec.FACT_COLUMNS, *keep)
 
 
 __all__ = [

@@ -45,6 +45,7 @@ from collistar.operators.reports import (
 )
 from collistar.plans.staging import (
     REJECT_COLUMNS,
+    STAGING_SCHEMA,
     assert_unique,
     read_rejects,
     read_staging,
@@ -83,9 +84,8 @@ class Warehouse:
         ``batch`` labels the delivery; each call publishes under a name of its own,
         so later rows of the same run are appended too, and each reject once.
         """
-        staged = stage_records(raw, materialize_versions=True)
-        existing = self.staging()
-        new_rows = staged.staging.join(existing.select("collision_id"), "collision_id", "left_anti")
+        staged = stage_records(raw)
+        new_rows = tables.rows_not_in(staged.staging, self.path("staging"), "collision_id", STAGING_SCHEMA)
         tables.append_new_rows(staged.rejects.select(*REJECT_COLUMNS), self.path("rejects"), batch)
         tables.publish_batch(new_rows, self.path("staging"), tables.new_batch_name(batch), check=assert_unique)
 
@@ -166,8 +166,10 @@ class Warehouse:
         fact = self.fact()
         staged = self.staging()
         if fact is not None:
-            staged = staged.join(fact.select("collision_id"), "collision_id", "left_anti")
-        staged = tables.materialize(staged, "to_load")
+            # Most files are loaded as a whole; only the others are read for their rows.
+            files = tables.files_with_keys_not_in(staged, fact, "collision_id")
+            staged = spark.read.schema(STAGING_SCHEMA).parquet(*files) if files else spark.createDataFrame([], STAGING_SCHEMA)
+            staged = tables.materialize(staged.join(fact.select("collision_id"), "collision_id", "left_anti"), "to_load")
         key_map = keys_from_labels(corrections, labels)
         for name, dim, key in (
             ("dim_timestamps", time_dimension(staged), "timestamp_id"),
@@ -179,8 +181,6 @@ class Warehouse:
             tables.publish_batch(new, self.path(name), batch)
         start = 0 if fact is None else (fact.agg(F.max("accident_id")).collect()[0][0] or 0)
         new_facts = fact_build(staged, key_map, start)
-        if fact is not None:
-            new_facts = new_facts.join(fact.select("collision_id"), "collision_id", "left_anti")
         tables.publish_batch(new_facts.select(*spec.FACT_COLUMNS), self.path("fact_accidents"), batch)
         return self.fact()
 
@@ -247,15 +247,15 @@ def incremental_star_load(
     Before each load the corrections are merged with the rows staged so far.
     """
     wh = Warehouse(staged_runs.sparkSession, root)
-    for batch, rows in (("1", staged_runs.where(F.col(spec.FETCH_BATCH) <= split_run)), ("2", staged_runs)):
+    first = F.col(spec.FETCH_BATCH) <= split_run
+    for batch, rows in (("1", staged_runs.where(first)), ("2", staged_runs.where(~first))):
         load_staged(wh, rows, given_corrections, given_labels, batch)
     return wh.fact()
 
 
 def load_staged(wh: Warehouse, rows: DataFrame, given_corrections: DataFrame, given_labels: DataFrame, batch: str) -> None:
     """Adds the staged ``rows`` that the warehouse lacks, refreshes its corrections and loads their facts."""
-    existing = wh.staging()
-    new_rows = rows.select(*spec.STAGING_COLUMNS).join(existing.select("collision_id"), "collision_id", "left_anti")
+    new_rows = tables.rows_not_in(rows.select(*spec.STAGING_COLUMNS), wh.path("staging"), "collision_id", STAGING_SCHEMA)
     tables.publish_batch(new_rows, wh.path("staging"), batch)
     wh.load(wh.refresh_corrections(given_corrections), given_labels, batch)
 
