@@ -4,6 +4,8 @@ Keys are computed from the row itself, so the fact can carry them without a
 lookup join and a rerun gives the same keys: the time key is the number
 ``yyyyMMddHH``, the coordinate key packs both rounded coordinates into one long,
 and the address key is a hash of an unambiguous encoding of its five fields.
+
+``first`` names a column of staging; each row then has its smallest value too.
 """
 
 from __future__ import annotations
@@ -14,6 +16,12 @@ from pyspark.sql import functions as F
 from collistar import spec
 
 
+def _distinct(rows: DataFrame, first: str | None) -> DataFrame:
+    if first is None:
+        return rows.distinct()
+    return rows.groupBy(*[c for c in rows.columns if c != first]).agg(F.min(first).alias(first))
+
+
 def crash_hour() -> Column:
     return F.substring("crash_time", 1, 2).cast("int")
 
@@ -29,19 +37,20 @@ def timestamp_key() -> Column:
     ).cast("bigint")
 
 
-def time_dimension(staging: DataFrame) -> DataFrame:
+def time_dimension(staging: DataFrame, first: str | None = None) -> DataFrame:
     """One row per crash hour: key, hour, day, month, year and the hour as timestamp_ntz.
 
     The timestamp is built from its parts, so no session time zone shifts it.
     """
     d = F.col("crash_date")
-    hours = staging.select(
+    hours = _distinct(staging.select(
         timestamp_key().alias("timestamp_id"),
         crash_hour().alias("hour"),
         F.dayofmonth(d).alias("day"),
         F.month(d).alias("month"),
         F.year(d).alias("year"),
-    ).distinct()
+        *([first] if first else []),
+    ), first)
     return hours.withColumn(
         "date_obj",
         F.make_timestamp_ntz(F.col("year"), F.col("month"), F.col("day"), F.col("hour"), F.lit(0), F.lit(0)),
@@ -74,18 +83,15 @@ def with_rounded_position(staging: DataFrame) -> DataFrame:
     )
 
 
-def coordinate_dimension(staging: DataFrame) -> DataFrame:
+def coordinate_dimension(staging: DataFrame, first: str | None = None) -> DataFrame:
     """Distinct crash positions rounded to six decimals, keyed by their packed value."""
-    return (
-        with_rounded_position(staging)
-        .where(F.col("coordinate_id").isNotNull())
-        .select(
-            F.col("coordinate_id").alias("coordinates_id"),
-            F.col("_lat").alias("latitude"),
-            F.col("_lon").alias("longitude"),
-        )
-        .distinct()
-    )
+    placed = with_rounded_position(staging).where(F.col("coordinate_id").isNotNull())
+    return _distinct(placed.select(
+        F.col("coordinate_id").alias("coordinates_id"),
+        F.col("_lat").alias("latitude"),
+        F.col("_lon").alias("longitude"),
+        *([first] if first else []),
+    ), first)
 
 
 ADDRESS_FIELDS = ["borough", "zip_code", *spec.STREETS]
@@ -109,11 +115,9 @@ def address_key(fields: dict[str, Column]) -> Column:
     return F.sha2(F.concat(*parts), 256)
 
 
-def address_dimension(staging: DataFrame) -> DataFrame:
+def address_dimension(staging: DataFrame, first: str | None = None) -> DataFrame:
     """Distinct (borough, zip code text, on, cross, off street), keyed by content hash."""
     fields = address_columns()
-    return (
-        staging.select(*[fields[n].alias(n) for n in ADDRESS_FIELDS])
-        .distinct()
-        .select(address_key({n: F.col(n) for n in ADDRESS_FIELDS}).alias("address_id"), *ADDRESS_FIELDS)
-    )
+    extra = [first] if first else []
+    addresses = _distinct(staging.select(*[fields[n].alias(n) for n in ADDRESS_FIELDS], *extra), first)
+    return addresses.select(address_key({n: F.col(n) for n in ADDRESS_FIELDS}).alias("address_id"), *ADDRESS_FIELDS, *extra)

@@ -26,7 +26,7 @@ from collistar.operators.dimensions import address_dimension, coordinate_dimensi
 from collistar.operators.facts import FACTOR_KEYS, SLOT_KEYS, VEHICLE_KEYS, fact_build, fact_measures, fact_rows
 from collistar.operators.keys import consecutive_keys
 from collistar.plans import stored_cubes
-from collistar.plans.staging import REJECT_COLUMNS, REJECT_SCHEMA, STAGING_SCHEMA, row_digest, stage_records
+from collistar.plans.staging import REJECT_COLUMNS, REJECT_SCHEMA, STAGING_SCHEMA, raw_digest, row_digest, stage_records
 from collistar.plans.star import Star, keys_from_labels
 from collistar.sources.store import IDS_PER_PART, Draft, Snapshot, Store
 from collistar.sources.tables import materialize, temporary_tables
@@ -41,9 +41,11 @@ def changed_rows(target: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _add_dimension_rows(draft: Draft, name: str, rows: DataFrame, key: str) -> None:
-    # The few new keys go to the stored ones, not the other way round.
-    known = draft.read(name).select(key).join(rows.select(key), key, "left_semi")
-    draft.append(name, rows.join(known, key, "left_anti"))
+    if draft.ranges(name):
+        # The few new keys go to the stored ones, not the other way round.
+        known = draft.read(name).select(key).join(rows.select(key), key, "left_semi")
+        rows = rows.join(known, key, "left_anti")
+    draft.append(name, rows)
 
 
 def _add_dimensions(draft: Draft, rows: DataFrame) -> None:
@@ -96,12 +98,16 @@ def load_rows(draft: Draft, rows: DataFrame) -> DataFrame:
 def load_first_rows(draft: Draft, staging: DataFrame) -> None:
     """Fills the empty tables in ``draft``, whose corrections list all labels of ``staging``.
 
-    Rows are moved once, when they are numbered in collision_id order; staging and
-    facts are then written in that order.
+    Rows are moved and written once, in collision_id order, as the staging table; their
+    numbers and facts are worked out from its files.
     """
-    numbered = consecutive_keys(staging, [ID], "accident_id")
+
+    def store(ordered: DataFrame) -> DataFrame:
+        draft.append("staging", ordered, in_order=True)
+        return draft.read("staging", schema=ordered.schema)
+
+    numbered = consecutive_keys(staging.select(*spec.STAGING_COLUMNS), [ID], "accident_id", store=store)
     _add_dimensions(draft, staging)
-    draft.append("staging", numbered.select(*spec.STAGING_COLUMNS), in_order=True)
     keys = keys_from_labels(draft.read("corrections"), draft.read("dim_labels"))
     draft.append("fact_accidents", fact_rows(numbered, keys, keep=["accident_id"]).select(*spec.FACT_COLUMNS), in_order=True)
     if draft.has("cubes"):
@@ -229,12 +235,6 @@ def start_runs(store: Store, corrections: DataFrame, width: int = IDS_PER_PART)
     draft.publish()
 
 
-def _first_runs(dimension: DataFrame, facts: DataFrame, key: str, fact_key: str | None = None) -> DataFrame:
-    """``dimension`` with the run whose facts use each row first."""
-    first = facts.groupBy(F.col(fact_key or key).alias(key)).agg(F.min(spec.FETCH_BATCH).alias(spec.FETCH_BATCH))
-    return dimension.join(first, key).select(*dimension.columns, spec.FETCH_BATCH)
-
-
 def _new_labels(draft: Draft, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Correction lines for labels that no line lists, and new keys, both with the run that used the label first."""
     lines = first_uses(rows, spec.FETCH_BATCH).join(draft.read("corrections").select(GROUP, "original"), [GROUP, "original"], "left_anti")
@@ -264,8 +264,9 @@ def run_syncs(store: Store, raw: DataFrame) -> None:
         return
     raw = raw.where(number.isNotNull() if mark is None else number > mark)
     with temporary_tables(store.spark):
-        staged = stage_records(raw, by=[spec.FETCH_BATCH], materialize_versions=True)
-        highest = dict(staged.rows.groupBy(spec.FETCH_BATCH).agg(F.max(ID)).collect())  # one row per run
+        staged = stage_records(raw, by=[spec.FETCH_BATCH])
+        rows = materialize(staged.rows, "rows")
+        highest = dict(rows.groupBy(spec.FETCH_BATCH).agg(F.max(ID)).collect())  # one row per run
         marks = {}
         for run in runs:
             marks[run] = mark
@@ -275,26 +276,35 @@ def run_syncs(store: Store, raw: DataFrame) -> None:
         def above(df: DataFrame) -> DataFrame:
             return df.join(table, spec.FETCH_BATCH).where(F.col("_mark").isNull() | (parse_long(F.col(ID).cast("string")) > F.col("_mark"))).drop("_mark")
 
-        rows = materialize(above(staged.rows), "rows")
+        rows = above(rows)
         lines, labels = _new_labels(draft, rows)
-        keys = keys_from_labels(draft.read("corrections").unionByName(lines.drop(spec.FETCH_BATCH)), draft.read("dim_labels").unionByName(labels.drop(spec.FETCH_BATCH)))
-        facts = fact_build(rows, keys, sum(e["staged"] for e in log.values()), keep=[spec.FETCH_BATCH])
-        used = materialize(facts, "facts")
         tables = {
-            "staging": rows,
-            "rejects": above(staged.rejects).select(*REJECT_COLUMNS, spec.FETCH_BATCH),
+            "rejects": materialize(above(staged.rejects).select(*REJECT_COLUMNS, spec.FETCH_BATCH), "rejects"),
             "corrections": lines,
             "dim_labels": labels,
-            "dim_timestamps": _first_runs(time_dimension(rows), used, "timestamp_id"),
-            "dim_addresses": _first_runs(address_dimension(rows), used, "address_id"),
-            "dim_coordinates": _first_runs(coordinate_dimension(rows), used, "coordinates_id", "coordinate_id"),
         }
-        for name, key in (("dim_timestamps", "timestamp_id"), ("dim_addresses", "address_id"), ("dim_coordinates", "coordinates_id")):
-            tables[name] = tables[name].join(draft.read(name).select(key), key, "left_anti").select(*tables[name].columns)
-        tables["fact_accidents"] = used
+        dimensions = {"dim_timestamps": time_dimension, "dim_addresses": address_dimension, "dim_coordinates": coordinate_dimension}
+        for name, dimension in dimensions.items():
+            stored = draft.read(name)
+            new = dimension(rows, first=spec.FETCH_BATCH).select(*stored.columns, spec.FETCH_BATCH)
+            key = stored.columns[0]
+            tables[name] = new.join(stored.select(key), key, "left_anti") if draft.ranges(name) else new
         written = {name: draft.write(name, df, by=spec.FETCH_BATCH) for name, df in tables.items()}
-        fetched = dict(above(raw).distinct().groupBy(spec.FETCH_BATCH).count().collect())
-        counts = {name: dict(df.groupBy(spec.FETCH_BATCH).count().collect()) for name, df in tables.items() if name in ("rejects", "corrections", "fact_accidents")}
+
+        def write_staging(ordered: DataFrame) -> DataFrame:
+            written["staging"] = draft.write("staging", ordered.withColumn("_run", F.col(spec.FETCH_BATCH)), by="_run", in_order=True)
+            return draft.read_written(written["staging"], ordered.schema)
+
+        # A run's ids are above those of the runs before it, so rows in id order are in the order of runs too.
+        start = sum(e["staged"] for e in log.values())
+        numbered = consecutive_keys(rows.select(spec.FETCH_BATCH, *spec.STAGING_COLUMNS), [ID], "accident_id", start=start, store=write_staging)
+        keys = keys_from_labels(draft.read("corrections").unionByName(lines.drop(spec.FETCH_BATCH)), draft.read("dim_labels").unionByName(labels.drop(spec.FETCH_BATCH)))
+        facts = fact_rows(numbered, keys, keep=["accident_id", spec.FETCH_BATCH]).select(*spec.FACT_COLUMNS, spec.FETCH_BATCH)
+        written["fact_accidents"] = draft.write("fact_accidents", facts, by=spec.FETCH_BATCH, in_order=True)
+        # Repeated rows are told by digest, so that the rows themselves aren't shuffled.
+        fetched = dict(above(raw).select(spec.FETCH_BATCH, *raw_digest()).distinct().groupBy(spec.FETCH_BATCH).count().collect())
+        counted = {"rejects": tables["rejects"], "corrections": lines, "fact_accidents": rows}
+        counts = {name: dict(df.groupBy(spec.FETCH_BATCH).count().collect()) for name, df in counted.items()}
     total = sum(e["staged"] for e in log.values())
     for run in runs:
         draft = store.draft()

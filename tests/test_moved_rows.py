@@ -1,6 +1,7 @@
 """Rows of ids that came once are not shuffled to choose versions; repeated ones are chosen by either join."""
 
 import datetime as dt
+import tempfile
 
 import pytest
 
@@ -8,6 +9,10 @@ from collistar import spec
 from collistar.operators.versions import Deliveries, choose_versions
 from collistar.plans.staging import stage_records
 from collistar.plans.sync import newest_versions
+from collistar.operators.places import reached_cells
+from collistar.plans import stored_star
+from collistar.sources import tables
+from collistar.sources.store import Draft, Store
 from tests.rows import raw_frame, raw_row
 
 
@@ -41,3 +46,44 @@ def test_newest_rows_and_conflicts_of_repeated_ids(spark, limit):
     assert chosen[1] == (None, 1, False) and chosen[2] == ("new", 3, False) and chosen[3][2] and len(chosen) == 3
     assert sorted(r.borough for r in found.conflicts().collect()) == ["a", "b"]
     assert choose_versions(raw_frame(spark, rows)).count() == 3
+
+
+@pytest.mark.parametrize("load", ["first load", "sync runs"])
+def test_rows_are_dealt_out_once(spark, monkeypatch, load):
+    dealt, write = [], Draft.write
+
+    def watched(self, name, df, by=None, in_order=False):
+        if name in ("staging", "fact_accidents") and not in_order:
+            dealt.append(name)
+        return write(self, name, df, by, in_order)
+
+    monkeypatch.setattr(Draft, "write", watched)
+    raw = raw_frame(spark, [raw_row(collision_id=str(i), fetch_batch=i // 5) for i in range(20)])
+    lines = spark.createDataFrame([], "slot_group string, line_no bigint, original string, corrected string")
+    store = Store(spark, tempfile.mkdtemp(prefix="dealt-"))
+    if load == "first load":
+        stored_star.store_star(store, stage_records(raw).staging, lines, width=7)
+    else:
+        stored_star.start_runs(store, lines, width=7)
+        stored_star.run_syncs(store, raw)
+    assert dealt == []
+    for name in ("staging", "fact_accidents"):
+        assert sorted(r[0] for r in store.snapshot().read(name).select("collision_id").collect()) == list(range(20))
+    facts = store.snapshot().read("fact_accidents").select("collision_id", "accident_id")
+    assert {tuple(r) for r in facts.collect()} == {(i, i + 1) for i in range(20)}
+
+
+def test_only_files_with_missing_keys_are_found(spark):
+    root = tempfile.mkdtemp(prefix="files-")
+    for batch, first in (("1", 0), ("2", 10)):
+        tables.publish_batch(spark.range(first, first + 10).coalesce(1), f"{root}/t", batch)
+    stored = tables.read_batches(spark, f"{root}/t", spark.range(1).schema)
+    files = tables.files_with_keys_not_in(stored, spark.range(12), "id")
+    assert len(files) == 1 and "batch=2" in files[0]
+    assert tables.files_with_keys_not_in(stored, spark.range(20), "id") == []
+    assert tables.rows_not_in(stored, f"{root}/none", "id", stored.schema) is stored
+
+
+def test_an_accident_is_entered_in_few_cells(spark):
+    events = spark.range(1000).selectExpr("id * 7919 - 4000000 AS _lat", "-id * 6007 AS _lon", "id * 37 AS _minute")
+    assert reached_cells(events).count() <= 1000 * 8
