@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from collistar.operators.corrections import GROUP
 from collistar.operators.olap import COUNT, cube_counts
 from collistar.sources.store import Draft, Snapshot
+from collistar.sources.tables import materialize
 
 CUBES = {
     "cube_time_borough": ["year", "month", "borough"],
@@ -36,7 +37,8 @@ def create(draft: Draft) -> None:
 def _described(draft: Draft, facts: DataFrame, amount: int) -> DataFrame:
     """Facts with everything that a cube groups by; ``amount`` is what each adds to a count."""
     labels = draft.read("dim_labels")
-    out = facts.join(draft.read("dim_timestamps"), "timestamp_id").join(draft.read("dim_addresses").select("address_id", "borough"), "address_id")
+    hours = F.broadcast(draft.read("dim_timestamps"))  # one row per hour of the calendar at most
+    out = facts.join(hours, "timestamp_id").join(draft.read("dim_addresses").select("address_id", "borough"), "address_id")
     for group, key, name in (("vehicle", "vehicle1_id", "vehicle_type"), ("factor", "contributing_factor1_id", "contributing_factor")):
         named = labels.where(F.col(GROUP) == group).select(F.col("label_id").alias(key), F.col("label").alias(name))
         out = out.join(named, key, "left")
@@ -49,6 +51,7 @@ def count_changes(draft: Draft, new: DataFrame, replaced: DataFrame) -> None:
     Only a cube's grand total stays at 0.
     """
     rows = _described(draft, new, 1).unionByName(_described(draft, replaced, -1))
+    rows = materialize(rows.groupBy(*_TYPES).agg(F.sum("amount").alias("amount")), "cells")  # all cubes read these few rows
     cells = []
     for name, dims in CUBES.items():
         known = reduce(lambda a, b: a & b, [F.col(d).isNotNull() for d in dims])
