@@ -6,13 +6,14 @@ import tempfile
 import pytest
 
 from collistar import spec
-from collistar.operators.versions import Deliveries, choose_versions
+from collistar.operators.versions import Deliveries, choose_versions, with_parsed_id
 from collistar.plans.staging import stage_records
 from collistar.plans.sync import newest_versions
 from collistar.operators.places import reached_cells
-from collistar.plans import stored_star
+from collistar.plans import stored_cubes, stored_star
 from collistar.sources import tables
 from collistar.sources.store import Draft, Store
+from collistar.streaming.staging_stream import newest_rows
 from tests.rows import raw_frame, raw_row
 
 
@@ -29,6 +30,11 @@ def test_rows_that_came_once_stay_where_they_are(spark):
     assert exchanged_columns(newest_versions(staged.rows)) == 0
 
 
+def test_streamed_rows_that_came_once_stay_where_they_are(spark):
+    arrived = with_parsed_id(raw_frame(spark, [raw_row(collision_id=str(i)) for i in range(20)]))
+    assert exchanged_columns(newest_rows(arrived)) == 0 and newest_rows(arrived).count() == 20
+
+
 @pytest.mark.parametrize("limit", [0, 10])
 def test_newest_rows_and_conflicts_of_repeated_ids(spark, limit):
     at = lambda day: dt.datetime(2021, 3, day)
@@ -87,3 +93,19 @@ def test_only_files_with_missing_keys_are_found(spark):
 def test_an_accident_is_entered_in_few_cells(spark):
     events = spark.range(1000).selectExpr("id * 7919 - 4000000 AS _lat", "-id * 6007 AS _lon", "id * 37 AS _minute")
     assert reached_cells(events).count() <= 1000 * 8
+
+
+def test_facts_are_not_moved_to_find_their_hour(spark, monkeypatch):
+    facts = spark.createDataFrame([(1, "a", None, None)], "timestamp_id bigint, address_id string, vehicle1_id bigint, contributing_factor1_id bigint")
+    stored = {
+        "dim_labels": "slot_group string, label_id bigint, label string",
+        "dim_timestamps": "timestamp_id bigint, year int, month int, day int, hour int",
+        "dim_addresses": "address_id string, borough string",
+    }
+    monkeypatch.setattr(Draft, "read", lambda self, name: spark.createDataFrame([], stored[name]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = stored_cubes._described(Store(spark, tempfile.mkdtemp(prefix="cubes-")).draft(), facts, 1)
+        assert "hashpartitioning(timestamp_id" not in rows._jdf.queryExecution().sparkPlan().toString() + rows._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
