@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from collistar import spec
 from collistar.operators.corrections import (
     GROUP,
     apply_corrections,
@@ -23,6 +24,7 @@ from collistar.operators.corrections import (
 )
 from collistar.operators.dimensions import address_dimension, coordinate_dimension, time_dimension
 from collistar.operators.facts import fact_build, fact_measures, fact_rows
+from collistar.operators.keys import consecutive_keys
 from collistar.sources import tables
 
 
@@ -79,6 +81,16 @@ class Star:
         """The numbered fact (accident_id in collision_id order)."""
         return fact_build(self.staging, self.key_map)
 
+    def facts_not_in(self, stored: DataFrame) -> DataFrame:
+        """The rows of ``fact`` whose collision_id ``stored`` lacks.
+
+        Only ids are numbered and compared; a fact is worked out once it is known to be missing.
+        """
+        numbers = consecutive_keys(self.staging.select("collision_id"), ["collision_id"], "accident_id")
+        missing = numbers.join(stored.select("collision_id"), "collision_id", "left_anti")
+        rows = self.staging.join(missing, "collision_id")
+        return fact_rows(rows, self.key_map, keep=["accident_id"]).select(*spec.FACT_COLUMNS)
+
     def factor_dimension(self) -> DataFrame:
         return self.labels.where(F.col(GROUP) == "factor").select(
             F.col("label_id").alias("contributing_factor_id"), F.col("label").alias("contributing_factor")
@@ -137,7 +149,7 @@ STAR_TABLES = ("dim_labels", "dim_timestamps", "dim_addresses", "dim_coordinates
 
 def write_dimensions(star: Star, root: str, batch: str = "0") -> None:
     """Publish the rows of the label, time, address and coordinate dimensions not yet stored."""
-    spark = star.facts.sparkSession
+    spark = star.staging.sparkSession
     for name, dim, key in (
         ("dim_labels", star.labels.select(GROUP, "label_id", "label"), [GROUP, "label_id"]),
         ("dim_timestamps", star.time, ["timestamp_id"]),
@@ -150,19 +162,19 @@ def write_dimensions(star: Star, root: str, batch: str = "0") -> None:
         tables.publish_batch(new, path, batch)
 
 
-def append_facts(spark: SparkSession, fact: DataFrame, root: str, batch: str) -> DataFrame:
+def append_facts(spark: SparkSession, star: Star, root: str, batch: str) -> DataFrame:
     """Append the facts whose collision_id is not yet in the fact table."""
     path = f"{root}/fact_accidents"
-    existing = tables.read_batches(spark, path, fact.schema)
-    missing = fact.join(existing.select("collision_id"), "collision_id", "left_anti").select(*fact.columns)
-    tables.publish_batch(missing, path, f"{batch}.{len(tables.batch_names(spark, path))}")
-    return tables.read_batches(spark, path, fact.schema)
+    written = len(tables.batch_names(spark, path))
+    missing = star.facts_not_in(tables.read_batches(spark, path, star.staging.select("collision_id").schema)) if written else star.fact
+    tables.publish_batch(missing, path, f"{batch}.{written}")
+    return tables.read_batches(spark, path, missing.schema)
 
 
 def write_star(spark: SparkSession, star: Star, root: str, batch: str = "0") -> DataFrame:
     """Dimensions first, then the fact; returns the fact table read back."""
     write_dimensions(star, root, batch)
-    return append_facts(spark, star.fact, root, batch)
+    return append_facts(spark, star, root, batch)
 
 
 def read_star_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
@@ -173,8 +185,6 @@ def _star_sql() -> str:
     """DuckDB CTEs after ``staging``: ``corr``, ``slots``, ``vocab``, ``merged``,
     ``labels`` (g, label, label_id), ``keymap`` (g, original, label_id) and a wide
     ``fact`` carrying the fact columns plus its time parts and address fields."""
-    from collistar import spec
-
     slot_selects = " UNION ALL ".join(
         f"SELECT '{g}' AS g, {c} AS v FROM staging" for g, cols in spec.GROUPS.items() for c in cols
     )

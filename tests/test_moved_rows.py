@@ -8,6 +8,7 @@ import pytest
 from collistar import spec
 from collistar.operators.versions import Deliveries, choose_versions, with_parsed_id
 from collistar.plans.staging import stage_records
+from collistar.plans.star import load_star, write_star
 from collistar.plans.sync import newest_versions
 from collistar.operators.places import reached_cells
 from collistar.plans import stored_cubes, stored_star
@@ -109,3 +110,25 @@ def test_facts_are_not_moved_to_find_their_hour(spark, monkeypatch):
         assert "hashpartitioning(timestamp_id" not in rows._jdf.queryExecution().sparkPlan().toString() + rows._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_resumed_load_works_out_missing_facts_only(spark, monkeypatch):
+    staging = stage_records(raw_frame(spark, [raw_row(collision_id=str(i)) for i in range(20)])).staging
+    lines = spark.createDataFrame([], "slot_group string, line_no bigint, original string, corrected string")
+    root, plans, publish = tempfile.mkdtemp(prefix="resumed-"), [], tables.publish_batch
+    load_star(staging, lines).fact.where("collision_id % 3 = 0").write.parquet(f"{root}/fact_accidents/batch=stopped")
+
+    def watched(df, table, batch, check=None):
+        if table.endswith("fact_accidents"):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return publish(df, table, batch, check)
+
+    monkeypatch.setattr(tables, "publish_batch", watched)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        facts = write_star(spark, load_star(staging, lines), root, "again").select("collision_id", "accident_id").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(map(tuple, facts)) == [(i, i + 1) for i in range(20)]
+    # Facts get their address keys after the last shuffle, not before it.
+    assert 0 < plans[0].index("sha2(") < plans[0].index("Exchange hashpartitioning(collision_id")
