@@ -29,7 +29,7 @@ from collistar.plans import stored_cubes
 from collistar.plans.staging import REJECT_COLUMNS, REJECT_SCHEMA, STAGING_SCHEMA, raw_digest, row_digest, stage_records
 from collistar.plans.star import Star, keys_from_labels
 from collistar.sources.store import IDS_PER_PART, Draft, Snapshot, Store
-from collistar.sources.tables import materialize, temporary_tables
+from collistar.sources.tables import materialize, shared_keys, temporary_tables
 
 ID = "collision_id"
 
@@ -120,7 +120,7 @@ def load_facts(draft: Draft, rows: DataFrame) -> DataFrame:
     keys = keys_from_labels(draft.read("corrections"), draft.read("dim_labels"))
     facts = draft.read("fact_accidents")
     highest = facts.agg(F.max("accident_id")).first()[0] or 0
-    replaced = materialize(facts.join(rows.select(ID), ID, "left_semi"), "replaced")
+    replaced = materialize(facts.join(shared_keys(facts, rows, ID), ID, "left_semi"), "replaced")
     new = fact_build(rows.join(replaced.select(ID), ID, "left_anti"), keys, highest)
     if not replaced.isEmpty():
         updated = fact_rows(rows.join(replaced.select(ID), ID, "left_semi"), keys).join(replaced.select(ID, "accident_id"), ID)

@@ -132,3 +132,24 @@ def test_a_resumed_load_works_out_missing_facts_only(spark, monkeypatch):
     assert sorted(map(tuple, facts)) == [(i, i + 1) for i in range(20)]
     # Facts get their address keys after the last shuffle, not before it.
     assert 0 < plans[0].index("sha2(") < plans[0].index("Exchange hashpartitioning(collision_id")
+
+
+def test_stored_rows_stay_where_they_are_while_others_are_replaced(spark, monkeypatch):
+    plans, rewrite = [], Draft.rewrite
+
+    def watched(self, name, ranges, df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return rewrite(self, name, ranges, df)
+
+    monkeypatch.setattr(Draft, "rewrite", watched)
+    draft = Store(spark, tempfile.mkdtemp(prefix="merged-")).draft()
+    rows = spark.range(20).selectExpr("id", "'old' AS v")
+    draft.create("t", rows.schema, "id", 10)
+    draft.append("t", rows)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        draft.merge("t", spark.range(18, 22).selectExpr("id", "'new' AS v"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+    assert sorted(map(tuple, draft.read("t").collect())) == [(i, "new" if i >= 18 else "old") for i in range(22)]
