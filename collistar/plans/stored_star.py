@@ -28,7 +28,7 @@ from collistar.operators.keys import consecutive_keys
 from collistar.plans import stored_cubes
 from collistar.plans.staging import REJECT_COLUMNS, REJECT_SCHEMA, STAGING_SCHEMA, raw_digest, row_digest, stage_records
 from collistar.plans.star import Star, keys_from_labels
-from collistar.sources.store import IDS_PER_PART, Draft, Snapshot, Store
+from collistar.sources.store import IDS_PER_PART, RANGE, Draft, Snapshot, Store
 from collistar.sources.tables import materialize, shared_keys, temporary_tables
 
 ID = "collision_id"
@@ -104,9 +104,10 @@ def load_first_rows(draft: Draft, staging: DataFrame) -> None:
 
     def store(ordered: DataFrame) -> DataFrame:
         draft.append("staging", ordered, in_order=True)
-        return draft.read("staging", schema=ordered.schema)
+        return draft.read("staging", schema=ordered.drop(RANGE).schema)
 
-    numbered = consecutive_keys(staging.select(*spec.STAGING_COLUMNS), [ID], "accident_id", store=store)
+    ranged = draft.with_range("staging", staging.select(*spec.STAGING_COLUMNS))
+    numbered = consecutive_keys(ranged, [RANGE, ID], "accident_id", store=store, rows=staging.count())
     _add_dimensions(draft, staging)
     keys = keys_from_labels(draft.read("corrections"), draft.read("dim_labels"))
     draft.append("fact_accidents", fact_rows(numbered, keys, keep=["accident_id"]).select(*spec.FACT_COLUMNS), in_order=True)
@@ -292,12 +293,14 @@ def run_syncs(store: Store, raw: DataFrame) -> None:
         written = {name: draft.write(name, df, by=spec.FETCH_BATCH) for name, df in tables.items()}
 
         def write_staging(ordered: DataFrame) -> DataFrame:
-            written["staging"] = draft.write("staging", ordered.withColumn("_run", F.col(spec.FETCH_BATCH)), by="_run", in_order=True)
-            return draft.read_written(written["staging"], ordered.schema)
+            written["staging"] = draft.write("staging", ordered, by="_run", in_order=True)
+            return draft.read_written(written["staging"], ordered.drop("_run", RANGE).schema)
 
         # A run's ids are above those of the runs before it, so rows in id order are in the order of runs too.
         start = sum(e["staged"] for e in log.values())
-        numbered = consecutive_keys(rows.select(spec.FETCH_BATCH, *spec.STAGING_COLUMNS), [ID], "accident_id", start=start, store=write_staging)
+        ranged = draft.with_range("staging", rows.select(spec.FETCH_BATCH, *spec.STAGING_COLUMNS, F.col(spec.FETCH_BATCH).alias("_run")))
+        new = sum(n for _, n in rows.groupBy(spec.FETCH_BATCH).count().collect())  # one row per run
+        numbered = consecutive_keys(ranged, ["_run", RANGE, ID], "accident_id", start=start, store=write_staging, rows=rows.count())
         keys = keys_from_labels(draft.read("corrections").unionByName(lines.drop(spec.FETCH_BATCH)), draft.read("dim_labels").unionByName(labels.drop(spec.FETCH_BATCH)))
         facts = fact_rows(numbered, keys, keep=["accident_id", spec.FETCH_BATCH]).select(*spec.FACT_COLUMNS, spec.FETCH_BATCH)
         written["fact_accidents"] = draft.write("fact_accidents", facts, by=spec.FETCH_BATCH, in_order=True)

@@ -25,7 +25,8 @@ from collistar.sources.tables import COMPRESSION, _fs, shared_keys
 IDS_PER_PART = 4_000_000
 
 WHOLE = "all"
-_RANGE = "id_range"
+RANGE = "id_range"
+_NULL = "__HIVE_DEFAULT_PARTITION__"  # how Spark names the folder of rows without a value
 
 
 class SnapshotConflict(RuntimeError):
@@ -71,22 +72,24 @@ class Draft(Snapshot):
         the result has the ranges of each of its values. Rows that belong together
         can so be listed one value after the other (:meth:`add`). ``in_order`` says that
         tasks read the rows in id order, so that they needn't be dealt out by range.
+        Rows that :meth:`with_range` has marked are written as they come, so they must be
+        sorted by ``by``, range and id; a second sort would hold them in memory twice.
         """
         table = self.state["tables"][name]
         folder = f"data/{name}/{uuid.uuid4().hex}"
         path = f"{self.store.root}/{folder}"
-        levels = [*([by] if by else []), *([_RANGE] if table["key"] else [])]
+        levels = [*([by] if by else []), *([RANGE] if table["key"] else [])]
         if not levels:
             df.write.parquet(path, compression=COMPRESSION)
             self.store.written.add(folder)
             return {WHOLE: [folder]}
-        if table["key"]:
-            df = df.withColumn(_RANGE, self.range_of(name))
-        order = [*levels, *([table["key"]] if table["key"] else [])]
-        dealt = df if in_order else df.repartition(*levels)
-        dealt.sortWithinPartitions(*order).write.partitionBy(*levels).parquet(path, compression=COMPRESSION)
+        if RANGE not in df.columns:
+            df = self.with_range(name, df) if table["key"] else df
+            dealt = df if in_order else df.hint("rebalance", *levels)
+            df = dealt.sortWithinPartitions(*levels, *([table["key"]] if table["key"] else []))
+        df.write.partitionBy(*levels).parquet(path, compression=COMPRESSION)
         outer = self._values(folder, levels[0])
-        inner = {value: self._values(at, _RANGE) if by and table["key"] else {WHOLE: at} for value, at in outer.items()}
+        inner = {value: self._values(at, RANGE) if by and table["key"] else {WHOLE: at} for value, at in outer.items()}
         self.store.written.update(f for parts in inner.values() for f in parts.values())
         if by is None:
             return {value: [at] for value, at in outer.items()}
@@ -102,7 +105,8 @@ class Draft(Snapshot):
         """The folders that a partitioned write made for each value of ``column``."""
         fs, at = _fs(self.store.spark, f"{self.store.root}/{folder}")
         names = sorted(s.getPath().getName() for s in fs.listStatus(at))
-        return {n.split("=", 1)[1]: f"{folder}/{n}" for n in names if n.startswith(f"{column}=")}
+        values = {n.split("=", 1)[1]: f"{folder}/{n}" for n in names if n.startswith(f"{column}=")}
+        return {WHOLE if column == RANGE and value == _NULL else value: at for value, at in values.items()}
 
     def add(self, name: str, parts: dict[str, list[str]]) -> None:
         """Lists written folders with the others of ``name``."""
@@ -111,8 +115,15 @@ class Draft(Snapshot):
 
     def range_of(self, name: str):
         """The range of a row of ``name``; rows without an id share one."""
+        return F.coalesce(self._range_number(name).cast("string"), F.lit(WHOLE))
+
+    def _range_number(self, name: str):
         table = self.state["tables"][name]
-        return F.coalesce(F.floor(F.col(table["key"]) / F.lit(table["width"])).cast("string"), F.lit(WHOLE))
+        return F.floor(F.col(table["key"]) / F.lit(table["width"]))
+
+    def with_range(self, name: str, df: DataFrame) -> DataFrame:
+        """``df`` with the number of each row's range as a last column, which grows with the id and isn't stored."""
+        return df.withColumn(RANGE, self._range_number(name))
 
     def create(self, name: str, schema: T.StructType, key: str | None = None, width: int = IDS_PER_PART) -> None:
         """An empty table, cut by ranges of ``key`` if one is given; an existing one is emptied."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from collistar.operators.keys import consecutive_keys
+from collistar.operators.keys import ROWS_PER_TASK, consecutive_keys, in_ranges
 
 
 def test_keys_follow_order_for_any_partitioning(spark):
@@ -19,3 +19,9 @@ def test_keys_restart_within_groups_with_column_start(spark):
     got = consecutive_keys(df, [F.col("k")], "key", start="s", within=["g"]).collect()
     for r in got:
         assert r["key"] == r["s"] + r["k"]
+
+
+def test_many_rows_are_sorted_in_more_tasks(spark):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = in_ranges(spark.range(10_000), [F.col("id")], rows=3 * usual * ROWS_PER_TASK).select(F.spark_partition_id()).distinct().count()
+    assert tasks == 3 * usual

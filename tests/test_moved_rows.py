@@ -80,6 +80,39 @@ def test_rows_are_dealt_out_once(spark, monkeypatch, load):
     assert {tuple(r) for r in facts.collect()} == {(i, i + 1) for i in range(20)}
 
 
+@pytest.mark.parametrize("load", ["first load", "sync runs"])
+def test_staged_rows_are_sorted_once(spark, monkeypatch, load):
+    frame = type(spark.range(1))
+    sorts, sort = [], frame.sortWithinPartitions
+
+    def watched(self, *columns, **options):
+        if "on_street_name" in self.columns and "collision_id" in self.columns:
+            sorts.append(columns)
+        return sort(self, *columns, **options)
+
+    monkeypatch.setattr(frame, "sortWithinPartitions", watched)
+    raw = raw_frame(spark, [raw_row(collision_id=str(i), fetch_batch=(i + 20) // 50) for i in range(-20, 120)])
+    lines = spark.createDataFrame([], "slot_group string, line_no bigint, original string, corrected string")
+    store = Store(spark, tempfile.mkdtemp(prefix="sorted-"))
+    if load == "first load":
+        stored_star.store_star(store, stage_records(raw).staging, lines, width=7)
+    else:
+        stored_star.start_runs(store, lines, width=7)
+        stored_star.run_syncs(store, raw)
+    assert len(sorts) == 1
+    facts = store.snapshot().read("fact_accidents").select("collision_id", "accident_id")
+    assert {tuple(r) for r in facts.collect()} == {(i, i + 21) for i in range(-20, 120)}
+
+
+def test_rows_without_an_id_share_a_range(spark):
+    draft = Store(spark, tempfile.mkdtemp(prefix="ranges-")).draft()
+    draft.create("t", spark.createDataFrame([], "id bigint, v string").schema, "id", 10)
+    draft.append("t", spark.createDataFrame([(None, "a"), (3, "b"), (-3, "c"), (25, "d")], "id bigint, v string"))
+    assert sorted(draft.ranges("t")) == ["-1", "0", "2", "all"]
+    assert draft.merge("t", spark.createDataFrame([(25, "e")], "id bigint, v string")) == ["2"]
+    assert sorted(r.v for r in draft.read("t").collect()) == ["a", "b", "c", "e"]
+
+
 def test_only_files_with_missing_keys_are_found(spark):
     root = tempfile.mkdtemp(prefix="files-")
     for batch, first in (("1", 0), ("2", 10)):
