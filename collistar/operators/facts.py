@@ -127,15 +127,16 @@ def fact_rows(staging: DataFrame, key_map: DataFrame, broadcast_limit: int = BRO
     return slot_lookup(_unlabelled(staging, keep), key_map, keep=[*keep, *UNLABELLED], broadcast_limit=broadcast_limit)
 
 
-def fact_build(staging: DataFrame, key_map: DataFrame, start: int = 0, keep: Sequence[str] = ()) -> DataFrame:
+def fact_build(staging: DataFrame, key_map: DataFrame, start: int = 0, keep: Sequence[str] = (), rows: int = 0) -> DataFrame:
     """The accident fact: one row per staged row, numbered in collision_id order after ``start``.
 
-    ``keep`` names columns of staging that follow those of the fact.
+    ``keep`` names columns of staging that follow those of the fact, and ``rows`` is the
+    number of staged rows if it is known, see :func:`consecutive_keys`.
 
     Staged rows are numbered first: they are narrower than facts with their hashed
     keys, and sorting them doesn't run the lookups twice.
     """
-    numbered = consecutive_keys(staging.select(*keep, *spec.STAGING_COLUMNS), ["collision_id"], "accident_id", start=start)
+    numbered = consecutive_keys(staging.select(*keep, *spec.STAGING_COLUMNS), ["collision_id"], "accident_id", start=start, rows=rows)
     return fact_rows(numbered, key_map, keep=["accident_id", *keep]).select(*spec.FACT_COLUMNS, *keep)
 
 

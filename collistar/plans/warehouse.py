@@ -180,7 +180,7 @@ class Warehouse:
             new = dim if stored_dim is None else dim.join(stored_dim.select(key), key, "left_anti")
             tables.publish_batch(new, self.path(name), batch)
         start = 0 if fact is None else (fact.agg(F.max("accident_id")).collect()[0][0] or 0)
-        new_facts = fact_build(staged, key_map, start)
+        new_facts = fact_build(staged, key_map, start, rows=staged.count())
         tables.publish_batch(new_facts.select(*spec.FACT_COLUMNS), self.path("fact_accidents"), batch)
         return self.fact()
 

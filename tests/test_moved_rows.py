@@ -11,7 +11,7 @@ from collistar.plans.staging import stage_records
 from collistar.plans.star import load_star, write_star
 from collistar.plans.sync import newest_versions
 from collistar.operators.places import reached_cells
-from collistar.plans import stored_cubes, stored_star
+from collistar.plans import stored_cubes, stored_star, warehouse
 from collistar.sources import tables
 from collistar.sources.store import Draft, Store
 from collistar.streaming.staging_stream import newest_rows
@@ -104,6 +104,22 @@ def test_staged_rows_are_sorted_once(spark, monkeypatch, load):
     assert {tuple(r) for r in facts.collect()} == {(i, i + 21) for i in range(-20, 120)}
 
 
+def test_a_warehouse_load_tells_how_many_rows_it_sorts(spark, monkeypatch):
+    told, build = [], warehouse.fact_build
+
+    def watched(*args, **options):
+        told.append(options.get("rows"))
+        return build(*args, **options)
+
+    monkeypatch.setattr(warehouse, "fact_build", watched)
+    staging = stage_records(raw_frame(spark, [raw_row(collision_id=str(i)) for i in range(20)])).staging
+    lines = spark.createDataFrame([], "slot_group string, line_no bigint, original string, corrected string")
+    wh = warehouse.Warehouse(spark, tempfile.mkdtemp(prefix="told-"))
+    warehouse.load_staged(wh, staging, lines, None, "1")
+    assert told == [20]
+    assert {tuple(r) for r in wh.fact().select("collision_id", "accident_id").collect()} == {(i, i + 1) for i in range(20)}
+
+
 def test_rows_without_an_id_share_a_range(spark):
     draft = Store(spark, tempfile.mkdtemp(prefix="ranges-")).draft()
     draft.create("t", spark.createDataFrame([], "id bigint, v string").schema, "id", 10)
